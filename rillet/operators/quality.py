@@ -38,19 +38,21 @@ def event_rules(cols: dict[str, Column], settings: Settings,
 
 
 def stage_events(bronze: DataFrame, settings: Settings | None = None,
-                 loaded_at: Column | None = None) -> DataFrame:
+                 loaded_at: Column | None = None, raw_columns: tuple[str, ...] = ()) -> DataFrame:
     """Every conformed row with its ordered list of failed dimensions (empty = valid).
 
     The checks read the title before NFC normalization: normalization never
     adds, removes or alters C0 control characters and never turns a value NULL,
     so the verdict is the same, and jobs that only count verdicts skip the
-    normalization entirely.
+    normalization entirely.  `raw_columns` adds bronze columns as stored,
+    named `raw_<name>`.
     """
     settings = settings or Settings()
     cols = conformed_columns(bronze, settings, loaded_at)
     check_cols = dict(cols, title=F.col("title"))
     reasons = checks.failure_reasons(event_rules(check_cols, settings))
-    return bronze.select(*[c.alias(n) for n, c in cols.items()], reasons.alias(REASONS))
+    raw = [F.col(f"`{c}`").alias(f"raw_{c}") for c in raw_columns]
+    return bronze.select(*[c.alias(n) for n, c in cols.items()], reasons.alias(REASONS), *raw)
 
 
 def is_valid(reasons: Column | str = REASONS) -> Column:

@@ -33,10 +33,18 @@ def dedup_valid(valid_staged: DataFrame) -> DataFrame:
                               nulls_last_key("_ingested_at", "meta_offset"))
 
 
+def kept_valid(staged: DataFrame) -> DataFrame:
+    """Passing staged rows, first arrival per event id, with every staged column."""
+    return dedup_valid(route_valid(staged))
+
+
 def valid_events(staged: DataFrame) -> DataFrame:
     """The valid table's rows (not written): passing rows, first arrival per event id."""
-    kept = dedup_valid(route_valid(staged))
-    return conform_schema(kept, schemas.VALID)
+    return conform_schema(kept_valid(staged), schemas.VALID)
+
+
+def valid_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return valid_events(staged_events(spark, tables_dir))
 
 
 def rejected_events(staged: DataFrame) -> DataFrame:

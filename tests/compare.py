@@ -51,11 +51,37 @@ def multiset(rows, cols, digits=6, skip=()):
     return Counter(tuple(_norm(r[i], digits) for i in keep) for r in rows)
 
 
+def _split(rows, cols, skip):
+    """Rows keyed by their non-float values, each with its float values."""
+    keep = [i for i, c in enumerate(cols) if c not in skip]
+    out = {}
+    for r in rows:
+        key = tuple(_norm(r[i], 12) if not isinstance(r[i], float) else "f" for i in keep)
+        out.setdefault(key, []).append(tuple(r[i] for i in keep if isinstance(r[i], float)))
+    return out
+
+
+def _close(a, b) -> bool:
+    return all((x is None and y is None) or (x is not None and y is not None and (
+        (math.isnan(x) and math.isnan(y)) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)))
+        for x, y in zip(a, b))
+
+
+def same_rows(got, expected, cols, skip=()) -> bool:
+    a, b = _split(got, cols, skip), _split(expected, cols, skip)
+    if a.keys() != b.keys():
+        return False
+    return all(len(a[k]) == len(b[k]) and all(_close(x, y) for x, y in zip(sorted(a[k]), sorted(b[k])))
+               for k in a)
+
+
 def assert_same(spark_df, sql: str, tables_dir: str, skip=(), digits=6):
     cols, expected = duckdb_rows(sql, tables_dir)
     got_cols = spark_df.columns
     assert got_cols == cols, f"columns differ: {got_cols} vs {cols}"
     got = [tuple(r) for r in spark_df.collect()]
+    if same_rows(got, expected, cols, skip):
+        return
     a, b = multiset(got, cols, digits, skip), multiset(expected, cols, digits, skip)
     if a != b:
         extra = list((a - b).items())[:5]

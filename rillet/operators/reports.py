@@ -16,11 +16,11 @@ from rillet.operators.percentiles import exact_percentiles
 from rillet.operators.quality import REASONS, is_valid
 from rillet.operators.topk import top_k_per_group
 
-ONE = F.lit(1)
+
 
 
 def _count() -> Column:
-    return F.count(ONE)
+    return F.count(F.lit(1))
 
 
 def _ratio(num: str, den: str) -> Column:

@@ -37,12 +37,12 @@ def _norm(v, digits: int):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return _norm(v.asDict(), digits)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
@@ -57,6 +57,7 @@ def _split(rows, cols, skip):
     out = {}
     for r in rows:
         key = tuple(_norm(r[i], 12) if not isinstance(r[i], float) else "f" for i in keep)
+        key = tuple(repr(k) for k in key)
         out.setdefault(key, []).append(tuple(r[i] for i in keep if isinstance(r[i], float)))
     return out
 

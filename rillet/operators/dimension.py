@@ -24,12 +24,20 @@ def type_snapshot(raw: DataFrame, loaded_at: Column | None = None) -> DataFrame:
                             schemas.non_nullable(schemas.DIMENSION))
 
 
+def _attribute_order() -> list[Column]:
+    """Tie-break on the attributes (ascending, NULLs last) so the choice is repeatable."""
+    out = []
+    for c in ATTRIBUTES:
+        out += [F.col(c).isNull(), F.col(c)]
+    return out
+
+
 def dimension_current(dim: DataFrame) -> DataFrame:
     """Newest row per wiki code; rows without a fetch time rank below any time."""
     fetched = F.col("_snapshot_fetched_at")
     row = F.struct(*ATTRIBUTES, "_snapshot_fetched_at")
-    newest = dim.groupBy("wiki_code").agg(
-        F.max_by(row, F.struct(fetched.isNotNull(), fetched)).alias("_row"))
+    order = F.struct(fetched.isNull(), -F.unix_micros(fetched), *_attribute_order())
+    newest = dim.groupBy("wiki_code").agg(F.min_by(row, order).alias("_row"))
     return newest.select("wiki_code", *[F.col(f"_row.{c}").alias(c)
                                         for c in ATTRIBUTES + ["_snapshot_fetched_at"]])
 
@@ -38,7 +46,8 @@ def dimension_history(dim: DataFrame) -> DataFrame:
     """One interval per run of unchanged attributes across snapshots, per wiki code."""
     rows = (dim.filter(F.col("_snapshot_fetched_at").isNotNull())
             .select("wiki_code", *ATTRIBUTES, "_snapshot_fetched_at").distinct())
-    w = Window.partitionBy("wiki_code").orderBy("_snapshot_fetched_at")
+    w = Window.partitionBy("wiki_code").orderBy(
+        "_snapshot_fetched_at", *[F.col(c).asc_nulls_last() for c in ATTRIBUTES])
     attrs = F.struct(*ATTRIBUTES)
     starts = rows.withColumn("_prev", F.lag(attrs).over(w)).filter(
         F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(attrs))

@@ -68,7 +68,8 @@ DIMENSION_CTE_SQL = f"""
 dim AS (SELECT wiki_code, language_name, project_type, is_closed, {_TS} AS _snapshot_fetched_at
         FROM wiki_snapshot),
 dim_ranked AS (SELECT *, row_number() OVER (PARTITION BY wiki_code
-                 ORDER BY _snapshot_fetched_at DESC NULLS LAST, language_name, project_type, is_closed) AS rn
+                 ORDER BY _snapshot_fetched_at DESC NULLS LAST, language_name NULLS LAST,
+                          project_type NULLS LAST, is_closed NULLS LAST) AS rn
                FROM dim),
 cur AS (SELECT * EXCLUDE (rn) FROM dim_ranked WHERE rn = 1)
 """
@@ -77,10 +78,12 @@ DIMENSION_HISTORY_SQL = "WITH " + DIMENSION_CTE_SQL + """
 , d AS (SELECT DISTINCT * FROM dim WHERE _snapshot_fetched_at IS NOT NULL),
 m AS (SELECT *, lag(struct_pack(language_name, project_type, is_closed)) OVER w AS prev,
              row_number() OVER w AS pos
-      FROM d WINDOW w AS (PARTITION BY wiki_code ORDER BY _snapshot_fetched_at)),
+      FROM d WINDOW w AS (PARTITION BY wiki_code ORDER BY _snapshot_fetched_at, language_name NULLS LAST,
+                          project_type NULLS LAST, is_closed NULLS LAST)),
 s AS (SELECT * FROM m WHERE pos = 1 OR prev IS DISTINCT FROM struct_pack(language_name, project_type, is_closed))
 SELECT wiki_code, language_name, project_type, is_closed, _snapshot_fetched_at AS valid_from,
-       lead(_snapshot_fetched_at) OVER (PARTITION BY wiki_code ORDER BY _snapshot_fetched_at) AS valid_to
+       lead(_snapshot_fetched_at) OVER (PARTITION BY wiki_code ORDER BY _snapshot_fetched_at,
+         language_name NULLS LAST, project_type NULLS LAST, is_closed NULLS LAST) AS valid_to
 FROM s
 """
 SNAPSHOT_QUALITY_SQL = f"""

@@ -27,10 +27,20 @@ def staged_events(spark: SparkSession, tables_dir: str, settings: Settings | Non
     return stage_events(bronze(spark, tables_dir), settings or resolve(spark))
 
 
+# After ingest time and offset, rows of one event id are ordered by these
+# columns so the kept row never depends on input order (copies that differ
+# only there are rare; identical copies are interchangeable anyway).
+TIE_BREAK_COLUMNS = ["_bronze_loaded_at", "id", "type", "title", "user", "bot", "wiki",
+                     "timestamp", "server_url", "_producer_instance", "_extra_fields",
+                     "_schema_version", "meta_uri", "meta_request_id", "meta_id", "meta_dt",
+                     "meta_domain", "meta_stream", "meta_topic", "meta_partition",
+                     "length_old", "length_new", "dt", "hour"]
+
+
 def dedup_valid(valid_staged: DataFrame) -> DataFrame:
     """One row per event id: earliest ingest, then smallest offset, NULLs last."""
     return keep_first_per_key(valid_staged, ["_event_id"],
-                              nulls_last_key("_ingested_at", "meta_offset"))
+                              nulls_last_key("_ingested_at", "meta_offset", *TIE_BREAK_COLUMNS))
 
 
 def kept_valid(staged: DataFrame) -> DataFrame:
@@ -193,7 +203,16 @@ staged AS (
 ),
 valid_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY _event_id
-                               ORDER BY _ingested_at NULLS LAST, meta_offset NULLS LAST) AS rn
+                               ORDER BY _ingested_at NULLS LAST, meta_offset NULLS LAST,
+                                 _bronze_loaded_at NULLS LAST, id NULLS LAST, type NULLS LAST,
+                                 title NULLS LAST, "user" NULLS LAST, bot NULLS LAST,
+                                 wiki NULLS LAST, "timestamp" NULLS LAST, server_url NULLS LAST,
+                                 _producer_instance NULLS LAST, _extra_fields NULLS LAST,
+                                 _schema_version NULLS LAST, meta_uri NULLS LAST,
+                                 meta_request_id NULLS LAST, meta_id NULLS LAST, meta_dt NULLS LAST,
+                                 meta_domain NULLS LAST, meta_stream NULLS LAST, meta_topic NULLS LAST,
+                                 meta_partition NULLS LAST, length_old NULLS LAST,
+                                 length_new NULLS LAST, dt NULLS LAST, hour NULLS LAST) AS rn
   FROM staged WHERE len(_dq_failure_reasons) = 0
 ),
 valid AS (SELECT * EXCLUDE (rn, _dq_failure_reasons) FROM valid_ranked WHERE rn = 1),

@@ -61,8 +61,8 @@ def bronze_stream(spark: SparkSession, bronze_path: str, glob: str | None = None
 
 
 def run_valid_stream(spark: SparkSession, bronze_path: str, paths: FlowPaths, settings: Settings,
-                     glob: str | None = None) -> None:
-    staged = stage_events(bronze_stream(spark, bronze_path, glob), settings)
+                     glob: str | None = None, max_files: int | None = None) -> None:
+    staged = stage_events(bronze_stream(spark, bronze_path, glob, max_files), settings)
     run(append_to_table(valid_stream(staged, settings), paths.valid,
                         paths.checkpoint("valid"), partition_by=["dt"]))
 

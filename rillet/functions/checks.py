@@ -79,15 +79,20 @@ def failure_reasons(rules: dict[str, list[Column]]) -> Column:
     in the order of DIMENSIONS, then any others in the order given.
     """
     order = [d for d in DIMENSIONS if d in rules] + [d for d in rules if d not in DIMENSIONS]
-    slots = [F.when(F.coalesce(any_of(*rules[d]), F.lit(False)), F.lit(d)) for d in order]
-    return F.array_compact(F.array(*slots))
+    # concat of one-element or empty arrays keeps the expression code-generated
+    # (array_compact is a lambda-based function that Spark interprets row by row).
+    none = F.array().cast("array<string>")
+    slots = [F.when(F.coalesce(any_of(*rules[d]), F.lit(False)), F.array(F.lit(d))).otherwise(none)
+             for d in order]
+    return F.concat(*slots)
 
 
 def add_reason(reasons: Column | str, dimension: str, violated: Column) -> Column:
     """Add a dimension to a reasons list when violated, keeping dimension order."""
     r = _c(reasons)
-    with_it = F.array_compact(F.array(*[
-        F.when(F.array_contains(r, F.lit(d)) | F.lit(d == dimension), F.lit(d))
+    none = F.array().cast("array<string>")
+    with_it = F.concat(*[
+        F.when(F.array_contains(r, F.lit(d)) | F.lit(d == dimension), F.array(F.lit(d))).otherwise(none)
         for d in DIMENSIONS
-    ]))
+    ])
     return F.when(F.coalesce(violated, F.lit(False)), with_it).otherwise(r)

@@ -26,6 +26,12 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# The common complete form (seconds and zone present) casts directly.
+FULL_ISO_TIMESTAMP_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+)
+
+
 def parse_iso_timestamp(col: Column | str) -> Column:
     """Parse timestamp text by the accepted form; any other text gives NULL."""
     c = _c(col)
@@ -37,7 +43,8 @@ def parse_iso_timestamp(col: Column | str) -> Column:
         F.when(seconds == "", F.lit(":00")).otherwise(seconds),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
-    return F.when(c.rlike(p), canonical.try_cast("timestamp"))
+    return (F.when(c.rlike(FULL_ISO_TIMESTAMP_PATTERN), c.try_cast("timestamp"))
+            .when(c.rlike(p), canonical.try_cast("timestamp")))
 
 
 def epoch_seconds_to_timestamp(col: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import checks
-from rillet.operators.shape import conformed_columns
+from rillet.operators.shape import conformed_columns, with_parsed_clocks
 from rillet.settings import Settings
 
 REASONS = "_dq_failure_reasons"
@@ -52,7 +52,8 @@ def stage_events(bronze: DataFrame, settings: Settings | None = None,
     check_cols = dict(cols, title=F.col("title"))
     reasons = checks.failure_reasons(event_rules(check_cols, settings))
     raw = [F.col(f"`{c}`").alias(f"raw_{c}") for c in raw_columns]
-    return bronze.select(*[c.alias(n) for n, c in cols.items()], reasons.alias(REASONS), *raw)
+    return with_parsed_clocks(bronze).select(*[c.alias(n) for n, c in cols.items()],
+                                             reasons.alias(REASONS), *raw)
 
 
 def is_valid(reasons: Column | str = REASONS) -> Column:

@@ -40,13 +40,26 @@ def late_flag(latency: Column, threshold_seconds: int) -> Column:
     return F.coalesce(latency > F.lit(int(threshold_seconds)), F.lit(False))
 
 
+PARSED = ("_p_meta_dt", "_p_ingested_at")
+
+
+def with_parsed_clocks(bronze: DataFrame) -> DataFrame:
+    """Bronze plus the two text clocks parsed once, as `_p_meta_dt` and `_p_ingested_at`.
+
+    Parsing is the costliest step of conforming; giving it its own projection
+    keeps it from being repeated in every column derived from a clock.
+    """
+    return bronze.select("*", parse_iso_timestamp(F.col("meta").getField("dt")).alias(PARSED[0]),
+                         parse_iso_timestamp(F.col("_ingested_at")).alias(PARSED[1]))
+
+
 def conformed_columns(bronze: DataFrame, settings: Settings,
                       loaded_at: Column | None = None) -> dict[str, Column]:
-    """Conformed event columns, in output order, as expressions over bronze columns."""
+    """Conformed event columns, in output order, over `with_parsed_clocks(bronze)`."""
     meta = {f: F.col("meta").getField(f) for f in META_FIELDS}
     length = {f: F.col("length").getField(f) for f in LENGTH_FIELDS}
-    meta_dt = parse_iso_timestamp(meta["dt"])
-    ingested = parse_iso_timestamp(F.col("_ingested_at"))
+    meta_dt = F.col(PARSED[0])
+    ingested = F.col(PARSED[1])
     latency = ingestion_latency(ingested, meta_dt)
     cols = {
         "id": F.col("id"),
@@ -79,4 +92,4 @@ def conform_events(bronze: DataFrame, settings: Settings | None = None,
                    loaded_at: Column | None = None) -> DataFrame:
     """Bronze rows shaped for checking; one output row per input row."""
     cols = conformed_columns(bronze, settings or Settings(), loaded_at)
-    return bronze.select(*[c.alias(n) for n, c in cols.items()])
+    return with_parsed_clocks(bronze).select(*[c.alias(n) for n, c in cols.items()])

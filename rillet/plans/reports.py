@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rillet.functions import checks
 from rillet.operators import reports as R
 from rillet.operators.quality import event_rules, is_valid, route_valid, stage_events
-from rillet.operators.shape import conformed_columns
+from rillet.operators.shape import conformed_columns, with_parsed_clocks
 from rillet.plans.silver import (
     STAGED_EVENTS_SQL,
     bronze,
@@ -157,7 +157,7 @@ def partition_hour_check_job(spark, tables_dir):
 def threshold_what_if_job(spark, tables_dir, tolerances=(0, 300, 3600), late_thresholds=(60, 600, 3600)):
     """Rows affected and rejected under alternative future and late thresholds, in one pass."""
     settings = resolve(spark)
-    src = bronze(spark, tables_dir)
+    src = with_parsed_clocks(bronze(spark, tables_dir))
     cols = dict(conformed_columns(src, settings), title=F.col("title"))
 
     def rejected(tolerance: int):

@@ -1,20 +1,68 @@
-"""Exact percentiles per group by linear interpolation between ranks."""
+"""Exact percentiles per group by linear interpolation between ranks.
+
+Values are range-partitioned and sorted on (group, value), so a hot group is
+split across many tasks instead of being held in one aggregation buffer.
+Each row's rank inside its group is its position within its sorted partition
+plus the rows of that group in earlier partitions (a small per-partition
+count table).  Only the rows at the ranks a quantile needs are kept.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Row position inside a partition occupies the low 33 bits of
+# monotonically_increasing_id; the partition index is above them.
+_POSITION_BITS = 33
+
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
-                      quantiles: dict[str, float]) -> DataFrame:
-    """Per group, the q-quantile of the non-NULL values as a double.
+                      quantiles: dict[str, float], partitions: int | None = None) -> DataFrame:
+    """Per group with at least one non-NULL value, the q-quantile as a double.
 
-    Values are sorted ascending and q is read at 0-based position q*(n-1),
-    interpolating linearly between neighbours (Spark's `percentile`).
-    NULL when the group has no values.
+    Values sorted ascending are read at 0-based position q*(n-1), interpolating
+    linearly between the two neighbouring ranks.
     """
-    qs = list(quantiles.items())
-    agg = F.percentile(F.col(value_col).cast("double"), [q for _, q in qs])
-    out = df.groupBy(*group_cols).agg(agg.alias("_p"))
-    return out.select(*group_cols, *[F.col("_p")[i].alias(name) for i, (name, _) in enumerate(qs)])
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in group_cols]
+    values = df.select(*keys, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ordered = (values.repartitionByRange(parts, *keys, "_v")
+               .sortWithinPartitions(*keys, "_v")
+               .withColumn("_id", F.monotonically_increasing_id()))
+    located = ordered.select(*group_cols, "_v",
+                             F.shiftright("_id", _POSITION_BITS).alias("_part"),
+                             F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"))
+    # One row per (group, partition): bounded by the partition count per group.
+    pieces = located.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_cnt"),
+                                                       F.min("_pos").alias("_first"))
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group_cols)
+    pieces = pieces.select(*group_cols, "_part", "_first",
+                           F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
+                           F.sum("_cnt").over(whole).alias("_n"))
+    # Ranks each quantile reads, per group.
+    wanted = []
+    for name, q in quantiles.items():
+        pos = F.lit(float(q)) * (F.col("_n") - 1)
+        wanted.append(F.struct(F.lit(name).alias("_q"), pos.alias("_at")))
+    # NULL is a group of its own, so the join compares group keys NULL-safely.
+    a, b = located.alias("a"), pieces.alias("b")
+    cond = F.col("a._part") == F.col("b._part")
+    for c in group_cols:
+        cond = cond & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+    ranked = (a.join(b, cond)
+              .select(*[F.col(f"a.{c}").alias(c) for c in group_cols], "a._v", "b._n",
+                      F.array(*wanted).alias("_wanted"),
+                      (F.col("b._offset") + F.col("a._pos") - F.col("b._first")).alias("_rank")))
+    picks = (ranked.select(*group_cols, "_v", "_rank", F.explode("_wanted").alias("w"))
+             .filter((F.col("_rank") == F.floor("w._at")) | (F.col("_rank") == F.ceil("w._at")))
+             .select(*group_cols, F.col("w._q").alias("_q"), F.col("w._at").alias("_at"), "_rank", "_v"))
+    low = F.min_by("_v", "_rank")
+    high = F.max_by("_v", "_rank")
+    frac = F.col("_at") - F.floor("_at")
+    per_q = picks.groupBy(*group_cols, "_q", "_at").agg(low.alias("_lo"), high.alias("_hi"))
+    per_q = per_q.select(*group_cols, "_q", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("_val"))
+    out = per_q.groupBy(*group_cols).pivot("_q", list(quantiles)).agg(F.first("_val"))
+    return out.select(*group_cols, *[F.col(n).cast("double").alias(n) for n in quantiles])

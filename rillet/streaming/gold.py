@@ -40,24 +40,41 @@ def sliding_windows(valid: DataFrame, delay: str, length: str = "60 minutes",
                       F.col("w.end").alias("window_end"), "events", "bot_events")
 
 
-def editor_sessions(valid: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def editor_sessions(valid: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
     """Runs of an editor's rows on a wiki, split where the next row is `gap` or more later.
 
-    session_end is the last row's time plus the gap.  Batch form; the stream
-    below recomputes the sessions of the editors each micro-batch touched.
+    session_end is the last row's time plus the gap.  Rows are ordered within
+    (wiki, user, time bucket) windows, so one very active editor is spread over
+    many tasks; the previous row across a bucket boundary and the running
+    session count come from small per-bucket tables.
     """
-    rows = valid.filter(F.col("user").isNotNull()).select("wiki", "user", "meta_dt", "title")
-    w = Window.partitionBy("wiki", "user").orderBy("meta_dt")
-    gap_us = F.lit(gap_seconds * 1_000_000)
-    prev = F.lag(F.unix_micros("meta_dt")).over(w)
-    starts = rows.withColumn("_new", F.when(prev.isNull() | (F.unix_micros("meta_dt") - prev >= gap_us), 1)
-                             .otherwise(0))
-    numbered = starts.withColumn("_session", F.sum("_new").over(w))
-    out = numbered.groupBy("wiki", "user", "_session").agg(
-        F.min("meta_dt").alias("session_start"), F.max("meta_dt").alias("_last"),
+    keys = ["wiki", "user"]
+    gap = F.lit(gap_seconds * 1_000_000)
+    rows = (valid.filter(F.col("user").isNotNull())
+            .select(*keys, "title", F.unix_micros("meta_dt").alias("_t"))
+            .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000))))
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_t")
+    rows = rows.withColumn("_prev", F.lag("_t").over(in_bucket))
+    # Per (editor, bucket): last time and earliest time; the first row of a
+    # bucket compares with the last row of the editor's previous bucket.
+    buckets = rows.groupBy(*keys, "_b").agg(F.max("_t").alias("_last"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_b")
+    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(by_bucket))
+    rows = rows.join(buckets.select(*keys, "_b", "_prev_last"), [*keys, "_b"])
+    prev = F.coalesce("_prev", "_prev_last")
+    rows = rows.withColumn("_new", F.when(prev.isNull() | (F.col("_t") - prev >= gap), 1).otherwise(0))
+    rows = rows.withColumn("_local", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = rows.groupBy(*keys, "_b").agg(F.sum("_new").alias("_starts"))
+    starts = starts.withColumn(
+        "_before", F.coalesce(F.sum("_starts").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0)))
+    numbered = rows.join(starts.select(*keys, "_b", "_before"), [*keys, "_b"]).withColumn(
+        "_session", F.col("_before") + F.col("_local"))
+    out = numbered.groupBy(*keys, "_session").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_lastt"),
         F.count(F.lit(1)).alias("events"), F.count_distinct("title").alias("pages"))
-    return out.select("wiki", "user", "session_start",
-                      F.timestamp_micros(F.unix_micros("_last") + gap_us).alias("session_end"),
+    return out.select(*keys, F.timestamp_micros("_first").alias("session_start"),
+                      F.timestamp_micros(F.col("_lastt") + gap).alias("session_end"),
                       "events", "pages")
 
 

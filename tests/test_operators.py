@@ -41,3 +41,25 @@ def test_top_k_matches_sorting(spark):
         for i, (n, k) in enumerate(ranked, 1):
             expected[(g, i)] = (k, n)
     assert got == expected
+
+
+def test_sessions_cross_bucket_boundaries(spark):
+    import datetime as dt
+
+    from rillet.streaming.gold import editor_sessions
+
+    base = dt.datetime(2026, 3, 5, 9, 50, tzinfo=dt.timezone.utc)
+    minutes = [0, 20, 45, 74, 75, 200, 229, 260]  # made-up edit times of one editor
+    rows = [("w", "u", f"p{m % 3}", base + dt.timedelta(minutes=m)) for m in minutes]
+    rows += [("w", "v", "p", base), ("w", None, "p", base)]
+    df = spark.createDataFrame(rows, "wiki string, user string, title string, meta_dt timestamp")
+    got = sorted((r.user, r.session_start, r.session_end, r.events, r.pages)
+                 for r in editor_sessions(df, gap_seconds=1800, bucket_seconds=3600).collect())
+    b = base.replace(tzinfo=None)
+
+    def at(m):
+        return b + dt.timedelta(minutes=m)
+
+    # Gaps: 20, 25, 29, 1 min (one session); 125 min; 29 min; 31 min (new session).
+    assert got == [("u", at(0), at(105), 5, 2), ("u", at(200), at(259), 2, 2),
+                   ("u", at(260), at(290), 1, 1), ("v", at(0), at(30), 1, 1)]

@@ -21,7 +21,8 @@ def change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _utc(moment: _dt.datetime):
-    return F.to_utc_timestamp(F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")), "UTC")
+    """A naive datetime read as UTC, independent of the session time zone."""
+    return F.lit(moment.strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
 
 
 def state_as_of_job(spark, tables_dir, as_of: _dt.datetime = AUDIT_TIME):

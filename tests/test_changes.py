@@ -36,7 +36,7 @@ def _state(df):
 
 
 def _at(t):
-    return F.to_utc_timestamp(F.lit(t.strftime("%Y-%m-%d %H:%M:%S")), "UTC")
+    return F.lit(t.strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
 
 
 def test_states(log):

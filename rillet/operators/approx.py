@@ -45,11 +45,12 @@ def heavy_hitter_pages(valid: DataFrame, share: float = 0.001) -> DataFrame:
     """Pages holding at least `share` of all rows, with their counts.
 
     Counts are combined per page on the map side before the shuffle, so a hot
-    page costs one partial count per task; only the pages over the bar leave
-    the aggregation.
+    page costs one partial count per task.  The page counts are computed once
+    and kept (a reliable checkpoint); the total is their sum.
     """
-    total = valid.count()
-    pages = valid.groupBy("wiki", "title").agg(F.count(F.lit(1)).alias("est_events"))
+    pages = (valid.groupBy("wiki", "title").agg(F.count(F.lit(1)).alias("est_events"))
+             .checkpoint(eager=True))
+    total = pages.agg(F.sum("est_events")).first()[0] or 0
     return pages.filter(F.col("est_events") >= F.lit(share * total))
 
 

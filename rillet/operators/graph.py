@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Iterations between reliable checkpoints; the rounds in between are persisted.
+CHECKPOINT_EVERY = 4
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Cut lineage between iterations with a reliable checkpoint."""
     return df.checkpoint(eager=True)
 
 
+def _keep(df: DataFrame, round_no: int) -> DataFrame:
+    """Materialize one round: a reliable checkpoint every few rounds, else persist."""
+    if round_no % CHECKPOINT_EVERY == 0:
+        return _cut(df)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def connected_components(memberships: DataFrame, node: str = "node",
                          group: str = "group") -> DataFrame:
     """Components of the graph linking nodes that share a group.
@@ -20,15 +31,21 @@ def connected_components(memberships: DataFrame, node: str = "node",
     each node the smallest label of its groups, until no label changes.  A
     component's label is its smallest node.  Returns node, component, size.
     """
-    edges = _cut(memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
-    labels = _cut(edges.select("n").distinct().withColumn("label", F.col("n")))
+    pairs = _cut(memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
+    # A group with one node links nothing; only shared groups enter the rounds.
+    shared = pairs.groupBy("g").agg(F.count(F.lit(1)).alias("_k")).filter("_k > 1").select("g")
+    edges = _cut(pairs.join(shared, "g", "left_semi"))
+    labels = _cut(pairs.select("n").distinct().withColumn("label", F.col("n")))
+    round_no = 0
     while True:
-        group_min = (edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl")))
+        round_no += 1
+        group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         node_min = edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("nl"))
-        updated = _cut(labels.join(node_min, "n", "left").select(
+        updated = _keep(labels.join(node_min, "n", "left").select(
             "n", F.least("label", F.coalesce("nl", "label")).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed")))
+            (F.col("nl") < F.col("label")).alias("_changed")), round_no)
         changed = updated.filter("_changed").limit(1).count()
+        labels.unpersist()
         labels = updated.select("n", "label")
         if changed == 0:
             break

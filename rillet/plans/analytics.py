@@ -10,6 +10,7 @@ from rillet.operators.quality import route_rejected
 from rillet.plans.changes import change_log
 from rillet.plans.silver import STAGED_EVENTS_SQL, staged_events, valid_from_bronze
 from rillet.schemas import CHANGE_DATA_COLUMNS
+from rillet.workspace import shared_root
 
 
 def approx_unique_editors_job(spark, tables_dir):
@@ -29,6 +30,7 @@ def approx_latency_percentiles_job(spark, tables_dir):
 
 def heavy_hitter_pages_job(spark, tables_dir):
     """Pages holding at least a thousandth of all valid activity."""
+    shared_root(spark)
     return approx.heavy_hitter_pages(valid_from_bronze(spark, tables_dir))
 
 
@@ -39,6 +41,7 @@ def rejected_audit_sample_job(spark, tables_dir):
 
 def co_editor_components_job(spark, tables_dir):
     """Communities of human editors who changed the same page on the same day."""
+    shared_root(spark)
     valid = valid_from_bronze(spark, tables_dir)
     humans = valid.filter(F.col("user").isNotNull() & ~F.coalesce(F.col("bot"), F.lit(False)))
     page_day = F.when(F.col("title").isNotNull(), F.struct("wiki", "title", "dt"))
@@ -70,6 +73,7 @@ def page_moves(changes: DataFrame) -> DataFrame:
 
 def page_move_resolution_job(spark, tables_dir):
     """Each moved title followed through chains of moves to its final name."""
+    shared_root(spark)
     chains = graph.follow_chains(page_moves(change_log(spark, tables_dir)), ["wiki"])
     return chains.select("wiki", F.col("start").alias("title"), F.col("final").alias("final_title"),
                          F.col("hops").cast("int").alias("hops"))

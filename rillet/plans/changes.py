@@ -175,3 +175,16 @@ SELECT CASE WHEN len(reasons) = 0 THEN 'valid' ELSE 'rejected' END, _event_id, i
        bot, wiki, "timestamp", meta_dt, length_old, length_new, dt, reasons
 FROM checked
 """
+
+
+def apply_changes_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The silver tables after streaming the change log through the correction flow."""
+    from rillet.streaming.corrections import current_tables, run_corrections
+    from rillet.workspace import new_run_dir
+
+    root = new_run_dir(spark, "corrections")
+    run_corrections(spark, tables_dir, root, resolve(spark), glob=f"{CHANGE_TABLE}.parquet")
+    return current_tables(spark, silver_tables(spark, tables_dir), root)
+
+
+APPLY_CHANGES_STREAM_SQL = APPLY_CHANGES_SQL

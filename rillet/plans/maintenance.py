@@ -22,6 +22,7 @@ from rillet.plans.silver import (
 from rillet.operators.quality import stage_events
 from rillet.sources.landing import to_bronze
 from rillet.sources.tables import read_table, table_path
+from rillet.streaming.sinks import register_table
 from rillet.workspace import new_run_dir, shared_root
 
 VALID_TABLE = "rillet_silver_valid"
@@ -30,9 +31,8 @@ REJECTED_TABLE = "rillet_silver_rejected"
 
 def _point_table(spark: SparkSession, name: str, location: str) -> None:
     """Point a catalog table at a freshly written folder (the old folder stays as it was)."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
-    spark.catalog.recoverPartitions(name)
+    register_table(spark, name, location, "Silver change events rebuilt from all of bronze",
+                   {"layer": "silver", "rebuilt": "full_refresh"})
 
 
 def full_refresh(spark: SparkSession, staged: DataFrame, root: str) -> dict[str, str]:

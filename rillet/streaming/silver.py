@@ -18,7 +18,7 @@ from rillet import schemas
 from rillet.operators.quality import route_rejected, route_valid, stage_events
 from rillet.operators.schema import conform_schema, enforce_not_null
 from rillet.settings import Settings
-from rillet.streaming.sinks import append_to_table, read_stream, run
+from rillet.streaming.sinks import append_to_table, read_stream, register_table, run
 
 
 def dedup_within_watermark(valid_staged: DataFrame, delay: str,
@@ -67,15 +67,39 @@ def run_valid_stream(spark: SparkSession, bronze_path: str, paths: FlowPaths, se
                         paths.checkpoint("valid"), partition_by=["dt"]))
 
 
+def observed_counts(staged: DataFrame, name: str) -> DataFrame:
+    """Attach per-micro-batch row counts (staged, valid, rejected) to a stream's progress."""
+    ok = F.size("_dq_failure_reasons") == 0
+    return staged.observe(name, F.count(F.lit(1)).alias("staged_rows"),
+                          F.count_if(ok).alias("valid_rows"), F.count_if(~ok).alias("rejected_rows"))
+
+
 def run_flow(spark: SparkSession, bronze_path: str, paths: FlowPaths, settings: Settings,
-             glob: str | None = None, max_files: int | None = None) -> None:
-    """Start both branches of the flow and wait until they consume the available input."""
-    staged_v = stage_events(bronze_stream(spark, bronze_path, glob, max_files), settings)
+             glob: str | None = None, max_files: int | None = None) -> list[dict]:
+    """Start both branches of the flow and wait until they consume the available input.
+
+    Returns the observed counts of each micro-batch of the valid branch.
+    """
+    staged_v = observed_counts(
+        stage_events(bronze_stream(spark, bronze_path, glob, max_files), settings), "staged")
     staged_r = stage_events(bronze_stream(spark, bronze_path, glob, max_files), settings)
-    run(append_to_table(valid_stream(staged_v, settings), paths.valid, paths.checkpoint("valid"),
-                        partition_by=["dt"]),
-        append_to_table(rejected_stream(staged_r), paths.rejected, paths.checkpoint("rejected"),
-                        partition_by=["dt"]))
+    valid_q = append_to_table(valid_stream(staged_v, settings), paths.valid,
+                              paths.checkpoint("valid"), partition_by=["dt"])
+    rejected_q = append_to_table(rejected_stream(staged_r), paths.rejected,
+                                 paths.checkpoint("rejected"), partition_by=["dt"])
+    run(valid_q, rejected_q)
+    return [p["observedMetrics"]["staged"] for p in valid_q.recentProgress
+            if p.get("observedMetrics", {}).get("staged")]
+
+
+def register_flow_tables(spark: SparkSession, paths: FlowPaths, prefix: str = "rillet") -> None:
+    """Name the flow's tables in the catalog, tagged with their layer."""
+    register_table(spark, f"{prefix}_silver_valid", paths.valid,
+                   "Valid change events: passed every check, first arrival per event id",
+                   {"layer": "silver", "quality": "validated"})
+    register_table(spark, f"{prefix}_silver_rejected", paths.rejected,
+                   "Change events failing a quality check, with their reasons",
+                   {"layer": "silver", "quality": "rejected"})
 
 
 def read_table_rows(spark: SparkSession, path: str, schema) -> DataFrame:

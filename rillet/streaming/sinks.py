@@ -36,6 +36,20 @@ def append_to_table(df: DataFrame, path: str, checkpoint: str,
     return w.start(path)
 
 
+def register_table(spark: SparkSession, name: str, path: str, comment: str,
+                   properties: dict[str, str] | None = None) -> None:
+    """Name a written Parquet folder in the catalog with a comment and layer properties.
+
+    The folder's data is never touched; re-registering points the name at `path`.
+    """
+    props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' COMMENT '{comment}'"
+              + (f" TBLPROPERTIES ({props})" if props else ""))
+    if spark.table(name).columns and "dt" in spark.table(name).columns:
+        spark.catalog.recoverPartitions(name)
+
+
 def upsert_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
                      available_now: bool = True) -> StreamingQuery:
     """Keep a keyed result current: each micro-batch's updated rows land in their own

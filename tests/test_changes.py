@@ -92,3 +92,33 @@ def test_apply_changes_rechecks_and_is_idempotent(spark, log):
     assert got == {"a": ("valid", []), "b": ("valid", []), "c": ("rejected", ["validity"])}
     twice = C.apply_changes(once, changes, Settings())
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_streamed_corrections_match_batch_merge(spark, log):
+    import os
+    import tempfile
+    import time
+
+    import pyarrow.parquet as pq
+
+    from rillet.streaming.corrections import current_tables, run_corrections
+
+    root = tempfile.mkdtemp(prefix="rillet-corr-")
+    src = f"{root}/changes"
+    os.makedirs(src)
+    cols = ["_event_id", *schemas.CHANGE_DATA_COLUMNS]
+    start = C.state_as_of(log, _at(T1)).select(
+        F.lit("valid").alias("_table"), *cols, F.array().cast("array<string>").alias("_dq_failure_reasons"))
+    # The newer versions land first; version 1 arrives late in a second batch.
+    newer, older = log.filter("_version > 1"), log.filter("_version = 1")
+    for i, part in enumerate([newer, older]):
+        path = f"{src}/part-{i}.parquet"
+        pq.write_table(part.toArrow(), path)
+        os.utime(path, (time.time() - 100 + i, time.time() - 100 + i))
+        run_corrections(spark, src, f"{root}/out", Settings())
+    streamed = current_tables(spark, start, f"{root}/out")
+    batch = C.apply_changes(start, log, Settings())
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
+    # Replaying with no new files changes nothing.
+    run_corrections(spark, src, f"{root}/out", Settings())
+    assert current_tables(spark, start, f"{root}/out").count() == streamed.count()

@@ -57,6 +57,7 @@ JOBS = [
     ("changes", "correction_report_job", "CORRECTION_REPORT_SQL"),
     ("changes", "deleted_events_job", "DELETED_EVENTS_SQL"),
     ("changes", "apply_changes_job", "APPLY_CHANGES_SQL"),
+    ("changes", "apply_changes_stream_job", "APPLY_CHANGES_STREAM_SQL"),
     ("maintenance", "silver_full_refresh_job", "SILVER_FULL_REFRESH_SQL"),
     ("maintenance", "compact_files_job", "COMPACT_FILES_SQL"),
     ("maintenance", "cluster_files_job", "CLUSTER_FILES_SQL"),

@@ -110,3 +110,17 @@ def test_streaming_valid_matches_batch_keys(spark, sf0001):
     stream_keys = {r[0] for r in streams.silver_valid_stream_job(spark, sf0001).select("_event_id").collect()}
     batch_keys = {r[0] for r in silver.valid_from_bronze(spark, sf0001).select("_event_id").collect()}
     assert stream_keys == batch_keys
+
+
+def test_flow_reports_counts_and_registers_tables(spark):
+    root = tempfile.mkdtemp(prefix="rillet-flow-")
+    rows = [event("a", "10:00"), event("b", "10:05", type="Edit"), event("c", "10:10")]
+    _write_file(spark, f"{root}/bronze", 0, rows)
+    paths = S.FlowPaths(f"{root}/out")
+    metrics = S.run_flow(spark, f"{root}/bronze", paths, Settings())
+    assert sum(m["staged_rows"] for m in metrics) == 3
+    assert sum(m["rejected_rows"] for m in metrics) == 1
+    S.register_flow_tables(spark, paths, prefix="flowtest")
+    assert spark.table("flowtest_silver_valid").count() == 2
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES flowtest_silver_rejected").collect()}
+    assert props.get("layer") == "silver"

@@ -1,7 +1,7 @@
 """Declared schemas of the stored tables.
 
-Column names, order, types and nullability here are the table contracts that
-writers enforce and the dry run reports.
+Column names, order, types and nullability here define the stored tables;
+writers enforce them and the dry run reports them.
 """
 
 from __future__ import annotations

@@ -12,22 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.workspace import materialize
+
 # Row position inside a partition occupies the low 33 bits of
 # monotonically_increasing_id; the partition index is above them.
 _POSITION_BITS = 33
 
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
-                      quantiles: dict[str, float], partitions: int | None = None) -> DataFrame:
+                      quantiles: dict[str, float], partitions: int | None = None,
+                      stats: bool = False) -> DataFrame:
     """Per group with at least one non-NULL value, the q-quantile as a double.
 
     Values sorted ascending are read at 0-based position q*(n-1), interpolating
-    linearly between the two neighbouring ranks.
+    linearly between the two neighbouring ranks.  With `stats`, also n, min_s,
+    mean_s and max_s of the values.  The (group, value) pairs are materialized
+    once, so the input is computed a single time.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols]
-    values = df.select(*keys, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    values = materialize(df.select(*keys, F.col(value_col).cast("double").alias("_v"))
+                         .filter(F.col("_v").isNotNull()))
     ordered = (values.repartitionByRange(parts, *keys, "_v")
                .sortWithinPartitions(*keys, "_v")
                .withColumn("_id", F.monotonically_increasing_id()))
@@ -65,4 +71,16 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     per_q = picks.groupBy(*group_cols, "_q", "_at").agg(low.alias("_lo"), high.alias("_hi"))
     per_q = per_q.select(*group_cols, "_q", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("_val"))
     out = per_q.groupBy(*group_cols).pivot("_q", list(quantiles)).agg(F.first("_val"))
-    return out.select(*group_cols, *[F.col(n).cast("double").alias(n) for n in quantiles])
+    out = out.select(*group_cols, *[F.col(n).cast("double").alias(n) for n in quantiles])
+    if not stats:
+        return out
+    summary = values.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_v").alias("min_s"), F.avg("_v").alias("mean_s"),
+        F.max("_v").alias("max_s"))
+    a, b = summary.alias("a"), out.alias("b")
+    cond = None
+    for c in group_cols:
+        eq = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+        cond = eq if cond is None else cond & eq
+    return a.join(b, cond).select(*[F.col(f"a.{c}").alias(c) for c in group_cols], "a.n", "a.min_s",
+                                  "a.mean_s", "a.max_s", *[F.col(f"b.{n}") for n in quantiles])

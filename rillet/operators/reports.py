@@ -15,6 +15,7 @@ from rillet.functions.time import parse_iso_timestamp, seconds_between, truncate
 from rillet.operators.percentiles import exact_percentiles
 from rillet.operators.quality import REASONS, is_valid
 from rillet.operators.topk import top_k_per_group
+from rillet.workspace import materialize
 
 
 
@@ -51,11 +52,8 @@ def late_arrival_rate(valid: DataFrame) -> DataFrame:
 def processing_latency(kept_valid: DataFrame) -> DataFrame:
     """Delay from publication to bronze load of the kept row, per wiki."""
     delays = kept_valid.select("wiki", seconds_between("_bronze_loaded_at", "meta_dt").alias("d"))
-    stats = delays.groupBy("wiki").agg(_count().alias("n"), F.min("d").alias("min_s"),
-                                       F.avg("d").alias("mean_s"), F.max("d").alias("max_s"))
-    pct = exact_percentiles(delays, ["wiki"], "d", {"p50_s": 0.5, "p95_s": 0.95})
-    return (stats.join(pct, "wiki")
-            .select("wiki", "n", "min_s", "mean_s", "p50_s", "p95_s", "max_s"))
+    out = exact_percentiles(delays, ["wiki"], "d", {"p50_s": 0.5, "p95_s": 0.95}, stats=True)
+    return out.select("wiki", "n", "min_s", "mean_s", "p50_s", "p95_s", "max_s")
 
 
 def edits_per_wiki_hour(valid: DataFrame) -> DataFrame:
@@ -244,7 +242,13 @@ def _delay_seconds(delay: str) -> int:
     return int(n) * scale[unit.rstrip("s")]
 
 
+def _narrow(valid_staged: DataFrame) -> DataFrame:
+    """The columns the watermark reports read, computed once."""
+    return materialize(valid_staged.select("_event_id", "wiki", "meta_dt", "_bronze_loaded_at"))
+
+
 def watermark_lag(valid_staged: DataFrame, delay: str = "2 hours") -> DataFrame:
+    valid_staged = _narrow(valid_staged)
     batches = _batches(valid_staged, _delay_seconds(delay))
     behind = (valid_staged.join(batches.select("batch_loaded_at", "watermark"),
                                 valid_staged["_bronze_loaded_at"] == F.col("batch_loaded_at"))
@@ -257,6 +261,7 @@ def watermark_lag(valid_staged: DataFrame, delay: str = "2 hours") -> DataFrame:
 
 
 def watermark_lost_rows(valid_staged: DataFrame, delay: str = "2 hours") -> DataFrame:
+    valid_staged = _narrow(valid_staged)
     batches = _batches(valid_staged, _delay_seconds(delay)).select("batch_loaded_at", "watermark")
     rows = (valid_staged.join(batches, valid_staged["_bronze_loaded_at"] == F.col("batch_loaded_at"))
             .withColumn("_behind", F.coalesce(F.col("meta_dt") <= F.col("watermark"), F.lit(False))))

@@ -36,3 +36,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job; never reused."""
     return f"{shared_root(spark)}/rillet/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute `df` once and keep it in the shared checkpoint folder.
+
+    Used where a job reads the same intermediate rows more than once; it cuts
+    the lineage so the scan, normalization and shuffles above it never rerun.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

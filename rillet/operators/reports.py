@@ -289,3 +289,22 @@ def partition_hour_check(staged: DataFrame) -> DataFrame:
     return rows.select("_event_id", "id", "wiki", "timestamp", "hour",
                        expected.alias("expected_hour"),
                        checks.add_reason(REASONS, "consistency", F.lit(True)).alias(REASONS))
+
+
+def dedup_survivor_audit(valid_staged: DataFrame, kept: DataFrame) -> DataFrame:
+    """For each event id with several passing copies: how many, how far apart they
+    arrived, how many differ in content, and which copy the valid table kept."""
+    content = F.struct(*[c for c in ["id", "type", "title", "user", "bot", "wiki", "timestamp",
+                                     "meta_dt", "length_old", "length_new", "dt"]])
+    copies = valid_staged.groupBy("_event_id").agg(
+        _count().alias("copies"), F.count_distinct(content).alias("distinct_contents"),
+        F.min("_ingested_at").alias("first_ingested"), F.max("_ingested_at").alias("last_ingested"),
+        F.count_distinct("_bronze_loaded_at").alias("load_batches")).filter(F.col("copies") >= 2)
+    chosen = kept.select("_event_id", F.col("_ingested_at").alias("kept_ingested_at"),
+                         F.col("meta_offset").alias("kept_offset"),
+                         F.col("_bronze_loaded_at").alias("kept_loaded_at"))
+    out = copies.join(chosen, "_event_id")
+    return out.select("_event_id", "copies", "distinct_contents", "load_batches",
+                      "first_ingested", "last_ingested",
+                      seconds_between("last_ingested", "first_ingested").alias("span_seconds"),
+                      "kept_ingested_at", "kept_offset", "kept_loaded_at")

@@ -154,6 +154,12 @@ def partition_hour_check_job(spark, tables_dir):
     return R.partition_hour_check(staged_events(spark, tables_dir))
 
 
+def dedup_survivor_audit_job(spark, tables_dir):
+    """Repeated passing events: copies, arrival spread, differing contents and the kept copy."""
+    staged = staged_events(spark, tables_dir)
+    return R.dedup_survivor_audit(route_valid(staged), kept_valid(staged))
+
+
 def threshold_what_if_job(spark, tables_dir, tolerances=(0, 300, 3600), late_thresholds=(60, 600, 3600)):
     """Rows affected and rejected under alternative future and late thresholds, in one pass."""
     settings = resolve(spark)
@@ -399,3 +405,16 @@ SELECT setting, CAST(value AS BIGINT) AS value,
     AS rejected_rows
 FROM t
 """
+DEDUP_SURVIVOR_AUDIT_SQL = _W + """
+, c AS (SELECT _event_id, count(*) AS copies,
+               count(DISTINCT (id, type, title, "user", bot, wiki, "timestamp", meta_dt, length_old,
+                               length_new, dt)) AS distinct_contents,
+               min(_ingested_at) AS first_ingested, max(_ingested_at) AS last_ingested,
+               count(DISTINCT _bronze_loaded_at) AS load_batches
+        FROM staged WHERE len(_dq_failure_reasons) = 0 GROUP BY _event_id HAVING count(*) >= 2)
+SELECT c._event_id, copies, distinct_contents, load_batches, first_ingested, last_ingested,
+       (epoch_us(last_ingested) - epoch_us(first_ingested)) / 1000000.0 AS span_seconds,
+       v._ingested_at AS kept_ingested_at, v.meta_offset AS kept_offset,
+       v._bronze_loaded_at AS kept_loaded_at
+FROM c JOIN valid v USING (_event_id)
+"""

@@ -33,3 +33,21 @@ def test_date_filter_prunes_written_partitions(spark, sf0001):
     written = silver.silver_rejected_job(spark, sf0001)
     plan = _plan(written.filter(F.col("dt") >= F.lit("2026-03-09").cast("date")))
     assert "PartitionFilters: [isnotnull(dt" in plan
+
+
+def test_dry_run_reports_declared_schemas_without_writing(spark, sf0001):
+    from rillet.plans import maintenance
+
+    rows = maintenance.dry_run_schemas_job(spark, sf0001).collect()
+    per_table = {}
+    for r in rows:
+        per_table.setdefault(r.table_name, []).append(r)
+    assert {t: len(v) for t, v in per_table.items()} == {"bronze": 19, "dimension": 6, "valid": 29,
+                                                         "rejected": 30}
+    not_null = {(r.table_name, r.column_name) for r in rows if not r.nullable}
+    assert not_null == {("bronze", "_bronze_loaded_at"), ("dimension", "wiki_code"),
+                        ("dimension", "_bronze_loaded_at"), ("valid", "meta_dt"),
+                        ("valid", "_is_late_arrival"), ("valid", "_silver_loaded_at"),
+                        ("rejected", "_is_late_arrival"), ("rejected", "_silver_loaded_at"),
+                        ("rejected", "_dq_failure_reasons")}
+    assert [r.position for r in per_table["valid"]] == list(range(1, 30))

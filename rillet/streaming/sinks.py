@@ -10,9 +10,23 @@ from pyspark.sql.streaming import StreamingQuery
 BATCH_COL = "_batch_id"
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, spilling) rather than in
+    executor memory, unless the session already names a different provider.
+    A restarted query keeps the provider its checkpoint recorded."""
+    current = spark.conf.get(STATE_PROVIDER_KEY, "") or ""
+    if current == "" or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Parquet files under `path` as an append-only stream with a declared schema."""
+    prefer_rocksdb_state(spark)
     r = spark.readStream.schema(schema)
     if glob:
         r = r.option("pathGlobFilter", glob)

@@ -18,6 +18,7 @@ from rillet.plans.silver import (
 )
 from rillet.settings import resolve
 from rillet.sources.tables import read_written, write_table
+from rillet.streaming.sinks import register_table
 from rillet.workspace import new_run_dir
 
 
@@ -25,11 +26,14 @@ def _valid(spark, tables_dir):
     return valid_from_bronze(spark, tables_dir)
 
 
-def edit_summary_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Edits per wiki and day; refreshes the stored summary table on each run."""
+def edit_summary_job(spark: SparkSession, tables_dir: str,
+                     table: str = "rillet_gold_edit_summary") -> DataFrame:
+    """Edits per wiki and day; each run writes a new summary and repoints the table."""
     summary = R.edit_summary(_valid(spark, tables_dir))
-    path = target or new_run_dir(spark, "edit_summary")
-    write_table(summary, path, mode="overwrite")
+    path = new_run_dir(spark, "edit_summary")
+    write_table(summary, path)
+    register_table(spark, table, path, "Edits per wiki and day from valid events",
+                   {"layer": "gold"})
     return read_written(spark, path, summary.columns)
 
 

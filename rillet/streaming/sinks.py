@@ -57,10 +57,13 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str,
     The folder's data is never touched; re-registering points the name at `path`.
     """
     props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; not replacing it")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' COMMENT '{comment}'"
               + (f" TBLPROPERTIES ({props})" if props else ""))
-    if spark.table(name).columns and "dt" in spark.table(name).columns:
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
 
 

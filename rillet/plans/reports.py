@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions import checks
 from rillet.operators import reports as R
-from rillet.operators.quality import event_rules, is_valid, route_valid, stage_events
+from rillet.operators.quality import event_rules, route_valid, stage_events
 from rillet.operators.shape import conformed_columns, with_parsed_clocks
 from rillet.plans.silver import (
     STAGED_EVENTS_SQL,

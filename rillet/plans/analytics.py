@@ -13,25 +13,30 @@ from rillet.schemas import CHANGE_DATA_COLUMNS
 from rillet.workspace import shared_root
 
 
+# Columns of valid rows the editor profiles read.
+PROFILE_COLUMNS = ["user", "type", "meta_dt", "dt", "wiki", "title", "length_old", "length_new", "bot"]
+
+
 def approx_unique_editors_job(spark, tables_dir):
     """Estimated distinct editors per wiki and day (HyperLogLog++)."""
-    return approx.approx_unique_editors(valid_from_bronze(spark, tables_dir))
+    return approx.approx_unique_editors(valid_from_bronze(spark, tables_dir, ["wiki", "dt", "user"]))
 
 
 def approx_distinct_pages_job(spark, tables_dir):
     """Estimated distinct pages per wiki over the whole period."""
-    return approx.approx_distinct_pages(valid_from_bronze(spark, tables_dir))
+    return approx.approx_distinct_pages(valid_from_bronze(spark, tables_dir, ["wiki", "title"]))
 
 
 def approx_latency_percentiles_job(spark, tables_dir):
     """Sketch-based ingestion-latency percentiles per wiki."""
-    return approx.approx_latency_percentiles(valid_from_bronze(spark, tables_dir))
+    return approx.approx_latency_percentiles(
+        valid_from_bronze(spark, tables_dir, ["wiki", "_ingestion_latency_seconds"]))
 
 
 def heavy_hitter_pages_job(spark, tables_dir):
     """Pages holding at least a thousandth of all valid activity."""
     shared_root(spark)
-    return approx.heavy_hitter_pages(valid_from_bronze(spark, tables_dir))
+    return approx.heavy_hitter_pages(valid_from_bronze(spark, tables_dir, ["wiki", "title"]))
 
 
 def rejected_audit_sample_job(spark, tables_dir):
@@ -42,7 +47,7 @@ def rejected_audit_sample_job(spark, tables_dir):
 def co_editor_components_job(spark, tables_dir):
     """Communities of human editors who changed the same page on the same day."""
     shared_root(spark)
-    valid = valid_from_bronze(spark, tables_dir)
+    valid = valid_from_bronze(spark, tables_dir, ["user", "bot", "wiki", "title", "dt"])
     humans = valid.filter(F.col("user").isNotNull() & ~F.coalesce(F.col("bot"), F.lit(False)))
     page_day = F.when(F.col("title").isNotNull(), F.struct("wiki", "title", "dt"))
     memberships = humans.select(F.col("user").alias("node"), page_day.alias("group"))
@@ -81,17 +86,17 @@ def page_move_resolution_job(spark, tables_dir):
 
 def bot_classifier_job(spark, tables_dir):
     """Bot-likeness score for every editor with at least five valid rows."""
-    return models.bot_classifier(valid_from_bronze(spark, tables_dir))
+    return models.bot_classifier(valid_from_bronze(spark, tables_dir, PROFILE_COLUMNS))
 
 
 def editor_clusters_job(spark, tables_dir):
     """Behaviour groups of editors by activity profile."""
-    return models.editor_clusters(valid_from_bronze(spark, tables_dir))
+    return models.editor_clusters(valid_from_bronze(spark, tables_dir, PROFILE_COLUMNS))
 
 
 def edit_volume_forecast_job(spark, tables_dir):
     """Next-day valid edit forecast per wiki."""
-    return models.edit_volume_forecast(valid_from_bronze(spark, tables_dir))
+    return models.edit_volume_forecast(valid_from_bronze(spark, tables_dir, ["type", "wiki", "dt"]))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -36,7 +36,7 @@ def snapshot_quality_job(spark, tables_dir):
 
 
 def enriched_valid(spark, tables_dir):
-    return D.enrich_with_dimension(valid_from_bronze(spark, tables_dir),
+    return D.enrich_with_dimension(valid_from_bronze(spark, tables_dir, ["_event_id", "wiki", "dt"]),
                                    current_dimension(spark, tables_dir))
 
 

@@ -22,14 +22,15 @@ from rillet.streaming.sinks import register_table
 from rillet.workspace import new_run_dir
 
 
-def _valid(spark, tables_dir):
-    return valid_from_bronze(spark, tables_dir)
+def _valid(spark, tables_dir, columns):
+    """The kept valid rows, only the columns a report reads."""
+    return valid_from_bronze(spark, tables_dir, columns)
 
 
 def edit_summary_job(spark: SparkSession, tables_dir: str,
                      table: str = "rillet_gold_edit_summary") -> DataFrame:
     """Edits per wiki and day; each run writes a new summary and repoints the table."""
-    summary = R.edit_summary(_valid(spark, tables_dir))
+    summary = R.edit_summary(_valid(spark, tables_dir, ["type", "wiki", "dt", "user", "length_old", "length_new"]))
     path = new_run_dir(spark, "edit_summary")
     write_table(summary, path)
     register_table(spark, table, path, "Edits per wiki and day from valid events",
@@ -39,7 +40,7 @@ def edit_summary_job(spark: SparkSession, tables_dir: str,
 
 def late_arrival_rate_job(spark, tables_dir):
     """Share of valid rows flagged late, per wiki and partition date."""
-    return R.late_arrival_rate(_valid(spark, tables_dir))
+    return R.late_arrival_rate(_valid(spark, tables_dir, ["wiki", "dt", "_is_late_arrival"]))
 
 
 def processing_latency_job(spark, tables_dir):
@@ -49,42 +50,44 @@ def processing_latency_job(spark, tables_dir):
 
 def edits_per_wiki_hour_job(spark, tables_dir):
     """Hourly activity per wiki from valid rows."""
-    return R.edits_per_wiki_hour(_valid(spark, tables_dir))
+    return R.edits_per_wiki_hour(_valid(spark, tables_dir, ["wiki", "meta_dt", "type", "bot", "user"]))
 
 
 def top_pages_per_day_job(spark, tables_dir):
     """Ten most changed pages per day."""
-    return R.top_pages_per_day(_valid(spark, tables_dir))
+    return R.top_pages_per_day(_valid(spark, tables_dir, ["dt", "wiki", "title"]))
 
 
 def most_active_editors_job(spark, tables_dir):
     """Five editors with the most edits per wiki."""
-    return R.most_active_editors(_valid(spark, tables_dir))
+    return R.most_active_editors(_valid(spark, tables_dir, ["type", "user", "wiki"]))
 
 
 def bot_share_by_wiki_day_job(spark, tables_dir):
     """Share of valid activity made by bots per wiki and day."""
-    return R.bot_share_by_wiki_day(_valid(spark, tables_dir))
+    return R.bot_share_by_wiki_day(_valid(spark, tables_dir, ["wiki", "dt", "bot"]))
 
 
 def new_pages_per_day_job(spark, tables_dir):
     """Page creations per wiki and day."""
-    return R.new_pages_per_day(_valid(spark, tables_dir))
+    return R.new_pages_per_day(_valid(spark, tables_dir, ["type", "wiki", "dt", "title", "length_old"]))
 
 
 def page_change_totals_job(spark, tables_dir):
     """Per page edit count, net size change and first/last event."""
-    return R.page_change_totals(_valid(spark, tables_dir))
+    return R.page_change_totals(
+        _valid(spark, tables_dir, ["type", "wiki", "title", "length_old", "length_new", "timestamp"]))
 
 
 def editor_daily_activity_job(spark, tables_dir):
     """Per editor and day: events, wikis, bytes added and removed."""
-    return R.editor_daily_activity(_valid(spark, tables_dir))
+    return R.editor_daily_activity(
+        _valid(spark, tables_dir, ["user", "dt", "wiki", "length_old", "length_new"]))
 
 
 def new_editors_per_day_job(spark, tables_dir):
     """Editors making their first valid change on a wiki, per day."""
-    return R.new_editors_per_day(_valid(spark, tables_dir))
+    return R.new_editors_per_day(_valid(spark, tables_dir, ["user", "dt", "wiki"]))
 
 
 def quality_scorecard_job(spark, tables_dir):

@@ -14,7 +14,7 @@ from rillet.operators.schema import conform_schema, enforce_not_null
 from rillet.operators.shape import conform_events
 from rillet.settings import Settings, resolve
 from rillet.sources.tables import read_table, read_written, write_table
-from rillet.workspace import new_run_dir
+from rillet.workspace import materialize, new_run_dir
 
 BRONZE_TABLE = "change_events"
 
@@ -53,8 +53,42 @@ def valid_events(staged: DataFrame) -> DataFrame:
     return conform_schema(kept_valid(staged), schemas.VALID)
 
 
-def valid_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_events(staged_events(spark, tables_dir))
+def valid_from_bronze(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid-table rows derived from bronze; with `columns`, only those columns."""
+    staged = staged_events(spark, tables_dir)
+    if columns is None:
+        return valid_events(staged)
+    return kept_valid_columns(staged, columns)
+
+
+def kept_valid_columns(staged: DataFrame, columns: list[str]) -> DataFrame:
+    """`columns` of each event's kept valid row, reading only what they need.
+
+    Each event's rows are ordered by ingest time and offset; the kept row's
+    values are taken from a narrow projection when all rows tied at the front
+    agree on `columns` (always so when tied rows are identical copies).  Events
+    whose tied rows disagree fall back to the full-row order of `dedup_valid`,
+    so the result equals projecting the full valid table.
+    """
+    cols = [c for c in columns if c != "_event_id"]
+    valid = route_valid(staged)
+    ing, off = F.col("_ingested_at"), F.col("meta_offset")
+    first = F.struct(ing.isNull(), ing, off.isNull(), off)
+    last = F.struct(ing.isNotNull(), -F.unix_micros(ing), off.isNotNull(), -off)
+    values = F.struct(*[F.col(f"`{c}`") for c in cols])
+    narrow = materialize(valid.select("_event_id", first.alias("_first"), last.alias("_last"),
+                                      values.alias("_v"))
+                         .groupBy("_event_id")
+                         .agg(F.min_by("_v", F.struct("_first", "_v")).alias("_lo"),
+                              F.max_by("_v", F.struct("_last", "_v")).alias("_hi")))
+    agree = F.col("_lo").eqNullSafe(F.col("_hi"))
+    settled = narrow.filter(agree).select("_event_id", "_lo.*")
+    unsettled = narrow.filter(~agree).select("_event_id")
+    if unsettled.limit(1).count() == 0:
+        return settled.select("_event_id", *cols) if "_event_id" in columns else settled.select(*cols)
+    rest = dedup_valid(valid.join(unsettled, "_event_id", "left_semi")).select("_event_id", *cols)
+    out = settled.select("_event_id", *cols).unionByName(rest)
+    return out if "_event_id" in columns else out.select(*cols)
 
 
 def rejected_events(staged: DataFrame) -> DataFrame:

@@ -44,20 +44,27 @@ PARSED = ("_p_meta_dt", "_p_ingested_at")
 
 
 def with_parsed_clocks(bronze: DataFrame) -> DataFrame:
-    """Bronze plus the two text clocks parsed once, as `_p_meta_dt` and `_p_ingested_at`.
+    """Bronze with its structs flattened (`_m_<field>`, `_l_<field>`) and the two text
+    clocks parsed once, as `_p_meta_dt` and `_p_ingested_at`.
 
     Parsing is the costliest step of conforming; giving it its own projection
-    keeps it from being repeated in every column derived from a clock.
+    keeps it from being repeated in every column derived from a clock.  The
+    structs are flattened here so a job reading few fields reads only those
+    nested fields from Parquet.
     """
-    return bronze.select("*", parse_iso_timestamp(F.col("meta").getField("dt")).alias(PARSED[0]),
+    keep = [F.col(f"`{c}`") for c in bronze.columns if c not in ("meta", "length")]
+    flat = ([F.col("meta").getField(f).alias(f"_m_{f}") for f in META_FIELDS]
+            + [F.col("length").getField(f).alias(f"_l_{f}") for f in LENGTH_FIELDS])
+    return bronze.select(*keep, *flat,
+                         parse_iso_timestamp(F.col("meta").getField("dt")).alias(PARSED[0]),
                          parse_iso_timestamp(F.col("_ingested_at")).alias(PARSED[1]))
 
 
 def conformed_columns(bronze: DataFrame, settings: Settings,
                       loaded_at: Column | None = None) -> dict[str, Column]:
     """Conformed event columns, in output order, over `with_parsed_clocks(bronze)`."""
-    meta = {f: F.col("meta").getField(f) for f in META_FIELDS}
-    length = {f: F.col("length").getField(f) for f in LENGTH_FIELDS}
+    meta = {f: F.col(f"_m_{f}") for f in META_FIELDS}
+    length = {f: F.col(f"_l_{f}") for f in LENGTH_FIELDS}
     meta_dt = F.col(PARSED[0])
     ingested = F.col(PARSED[1])
     latency = ingestion_latency(ingested, meta_dt)

@@ -51,3 +51,17 @@ def test_dry_run_reports_declared_schemas_without_writing(spark, sf0001):
                         ("rejected", "_is_late_arrival"), ("rejected", "_silver_loaded_at"),
                         ("rejected", "_dq_failure_reasons")}
     assert [r.position for r in per_table["valid"]] == list(range(1, 30))
+
+
+def test_kept_rows_for_a_report_read_only_needed_fields(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from rillet.operators.quality import route_valid
+
+    staged = route_valid(silver.staged_events(spark, sf0001))
+    ing, off = F.col("_ingested_at"), F.col("meta_offset")
+    narrow = staged.select("_event_id", F.struct(ing, off).alias("k"), "wiki", "dt")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = _plan(narrow)
+    assert "meta:struct<dt:string,offset:bigint>" in plan
+    assert "ArrowEvalPython" not in plan and "_extra_fields" not in plan

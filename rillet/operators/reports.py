@@ -308,3 +308,15 @@ def dedup_survivor_audit(valid_staged: DataFrame, kept: DataFrame) -> DataFrame:
                       "first_ingested", "last_ingested",
                       seconds_between("last_ingested", "first_ingested").alias("span_seconds"),
                       "kept_ingested_at", "kept_offset", "kept_loaded_at")
+
+
+def schema_version_mix(staged: DataFrame) -> DataFrame:
+    """Per landing date and producer schema version: rows, rejected rows, rejection
+    rate and the version's share of the day, to follow a producer rollout."""
+    per = staged.groupBy("dt", "_schema_version").agg(
+        _count().alias("rows"), F.count_if(~is_valid()).alias("rejected_rows"))
+    days = per.groupBy("dt").agg(F.sum("rows").alias("_day_rows")).alias("d")
+    joined = per.alias("p").join(days, F.col("p.dt").eqNullSafe(F.col("d.dt")))
+    return joined.select(F.col("p.dt").alias("dt"), "_schema_version", "rows", "rejected_rows",
+                         _ratio("rejected_rows", "rows").alias("rejection_rate"),
+                         _ratio("rows", "_day_rows").alias("day_share"))

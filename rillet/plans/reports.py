@@ -161,6 +161,11 @@ def partition_hour_check_job(spark, tables_dir):
     return R.partition_hour_check(staged_events(spark, tables_dir))
 
 
+def schema_version_mix_job(spark, tables_dir):
+    """Rows, rejects and day share per landing date and producer schema version."""
+    return R.schema_version_mix(staged_events(spark, tables_dir))
+
+
 def dedup_survivor_audit_job(spark, tables_dir):
     """Repeated passing events: copies, arrival spread, differing contents and the kept copy."""
     staged = staged_events(spark, tables_dir)
@@ -425,3 +430,12 @@ SELECT c._event_id, copies, distinct_contents, load_batches, first_ingested, las
        v._bronze_loaded_at AS kept_loaded_at
 FROM c JOIN valid v USING (_event_id)
 """
+SCHEMA_VERSION_MIX_SQL = _W + """
+, per AS (SELECT dt, _schema_version, count(*) AS rows,
+                 count(*) FILTER (WHERE len(_dq_failure_reasons) > 0) AS rejected_rows
+          FROM staged GROUP BY dt, _schema_version),
+days AS (SELECT dt, sum(rows) AS day_rows FROM per GROUP BY dt)
+SELECT per.dt, _schema_version, rows, rejected_rows, rejected_rows / rows AS rejection_rate,
+       rows / day_rows AS day_share
+FROM per JOIN days ON per.dt IS NOT DISTINCT FROM days.dt
+"""

@@ -45,6 +45,7 @@ JOBS = [
     ("reports", "partition_hour_check_job", "PARTITION_HOUR_CHECK_SQL"),
     ("reports", "threshold_what_if_job", "THRESHOLD_WHAT_IF_SQL"),
     ("reports", "dedup_survivor_audit_job", "DEDUP_SURVIVOR_AUDIT_SQL"),
+    ("reports", "schema_version_mix_job", "SCHEMA_VERSION_MIX_SQL"),
     ("dimension", "dimension_current_job", "DIMENSION_CURRENT_SQL"),
     ("dimension", "dimension_history_job", "DIMENSION_HISTORY_SQL"),
     ("dimension", "snapshot_quality_job", "SNAPSHOT_QUALITY_SQL"),

@@ -12,7 +12,7 @@ from rillet.operators.shape import conformed_columns, with_parsed_clocks
 from rillet.plans.silver import (
     STAGED_EVENTS_SQL,
     bronze,
-    kept_valid,
+    kept_valid_columns,
     staged_events,
     valid_from_bronze,
 )
@@ -45,7 +45,8 @@ def late_arrival_rate_job(spark, tables_dir):
 
 def processing_latency_job(spark, tables_dir):
     """Publication-to-load delay distribution of valid rows, per wiki."""
-    return R.processing_latency(kept_valid(staged_events(spark, tables_dir)))
+    kept = kept_valid_columns(staged_events(spark, tables_dir), ["wiki", "_bronze_loaded_at", "meta_dt"])
+    return R.processing_latency(kept)
 
 
 def edits_per_wiki_hour_job(spark, tables_dir):
@@ -93,7 +94,7 @@ def new_editors_per_day_job(spark, tables_dir):
 def quality_scorecard_job(spark, tables_dir):
     """Daily scorecard of staged, valid and rejected rows."""
     staged = staged_events(spark, tables_dir)
-    return R.quality_scorecard(staged, kept_valid(staged))
+    return R.quality_scorecard(staged, kept_valid_columns(staged, ["dt"]))
 
 
 def rejection_rate_by_wiki_hour_job(spark, tables_dir):
@@ -169,7 +170,8 @@ def schema_version_mix_job(spark, tables_dir):
 def dedup_survivor_audit_job(spark, tables_dir):
     """Repeated passing events: copies, arrival spread, differing contents and the kept copy."""
     staged = staged_events(spark, tables_dir)
-    return R.dedup_survivor_audit(route_valid(staged), kept_valid(staged))
+    kept = kept_valid_columns(staged, ["_event_id", "_ingested_at", "meta_offset", "_bronze_loaded_at"])
+    return R.dedup_survivor_audit(route_valid(staged), kept)
 
 
 def threshold_what_if_job(spark, tables_dir, tolerances=(0, 300, 3600), late_thresholds=(60, 600, 3600)):

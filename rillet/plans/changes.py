@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import changes as C
-from rillet.plans.silver import STAGED_EVENTS_SQL, rejected_events, staged_events, valid_events
+from rillet.plans.silver import STAGED_EVENTS_SQL, kept_valid_columns, rejected_events, staged_events
 from rillet.settings import resolve
 from rillet.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def silver_tables(spark, tables_dir) -> DataFrame:
     """Rows of both silver tables in the merge layout, valid rows with no reasons."""
     cols = ["_event_id", *C.DATA]
     staged = staged_events(spark, tables_dir)
-    valid = valid_events(staged).select(
+    valid = kept_valid_columns(staged, cols).select(
         F.lit("valid").alias("_table"), *cols,
         F.array().cast("array<string>").alias("_dq_failure_reasons"))
     rejected = rejected_events(staged).select(F.lit("rejected").alias("_table"), *cols,

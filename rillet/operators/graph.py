@@ -2,53 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Iterations between reliable checkpoints; the rounds in between are persisted.
-CHECKPOINT_EVERY = 4
+from rillet.workspace import materialize
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Cut lineage between iterations with a reliable checkpoint."""
-    return df.checkpoint(eager=True)
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
 
 
-def _keep(df: DataFrame, round_no: int) -> DataFrame:
-    """Materialize one round: a reliable checkpoint every few rounds, else persist."""
-    if round_no % CHECKPOINT_EVERY == 0:
-        return _cut(df)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def linked_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Components of an undirected graph given as an edge list.
+
+    Alternates two star contractions: every node first points its larger
+    neighbours, then its smaller ones, at its smallest neighbour.  Each round
+    keeps the components and at least halves long chains, so the number of
+    rounds grows with the logarithm of the longest path.  Returns node and
+    component (its smallest node) for every node that has an edge to another;
+    edges with a NULL end or from a node to itself link nothing.
+    """
+    stars = materialize(edges.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo"))
+                        .filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("hi") > F.col("lo")))
+                        .distinct())
+    state = _state(stars)
+    while state[0]:
+        both = stars.unionByName(stars.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        nearest = both.groupBy("hi").agg(F.min("lo").alias("_m"))
+        larger = (both.filter("lo > hi").join(nearest, "hi")
+                  .select(F.col("lo").alias("hi"), F.least("_m", "hi").alias("lo")).distinct())
+        lowest = larger.groupBy("hi").agg(F.min("lo").alias("_m"))
+        smaller = (larger.join(lowest, "hi").select(F.col("lo").alias("hi"), F.col("_m").alias("lo"))
+                   .filter("hi > lo").unionByName(lowest.select("hi", F.col("_m").alias("lo"))))
+        stars = materialize(smaller.distinct())
+        before, state = state, _state(stars)
+        if state == before:
+            break
+    return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+        stars.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())
 
 
 def connected_components(memberships: DataFrame, node: str = "node",
                          group: str = "group") -> DataFrame:
     """Components of the graph linking nodes that share a group.
 
-    The graph is kept bipartite (node - group) so no pairs within a group are
-    ever built: each round a group takes the smallest label of its nodes and
-    each node the smallest label of its groups, until no label changes.  A
-    component's label is its smallest node.  Returns node, component, size.
+    Pairs within a group are never built: each member is linked to the
+    smallest member of its group.  A component's label is its smallest node;
+    a node that shares no group is a component of its own.  Returns node,
+    component, size.
     """
-    pairs = _cut(memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
-    # A group with one node links nothing; only shared groups enter the rounds.
-    shared = pairs.groupBy("g").agg(F.count(F.lit(1)).alias("_k")).filter("_k > 1").select("g")
-    edges = _cut(pairs.join(shared, "g", "left_semi"))
-    labels = _cut(pairs.select("n").distinct().withColumn("label", F.col("n")))
-    round_no = 0
-    while True:
-        round_no += 1
-        group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        node_min = edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("nl"))
-        updated = _keep(labels.join(node_min, "n", "left").select(
-            "n", F.least("label", F.coalesce("nl", "label")).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed")), round_no)
-        changed = updated.filter("_changed").limit(1).count()
-        labels.unpersist()
-        labels = updated.select("n", "label")
-        if changed == 0:
-            break
+    pairs = materialize(memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
+    heads = pairs.groupBy("g").agg(F.min("n").alias("head"), F.count(F.lit(1)).alias("_k")).filter("_k > 1")
+    found = linked_components(pairs.join(heads, "g"), "n", "head")
+    labels = (pairs.select("n").distinct().join(found.withColumnRenamed("node", "n"), "n", "left")
+              .select("n", F.coalesce("component", "n").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("n").alias(node),
                                               F.col("label").alias("component"), "size")
@@ -63,14 +70,14 @@ def follow_chains(edges: DataFrame, keys: list[str]) -> DataFrame:
     Each round extends every unfinished walk by one hop; finished walks leave
     the loop, so the rounds equal the longest chain.
     """
-    e = _cut(edges.select(*keys, "src", "dst"))
+    e = materialize(edges.select(*keys, "src", "dst"))
     walks = e.select(*keys, F.col("src").alias("start"), F.col("dst").alias("cur"),
                      F.lit(1).alias("hops"), F.array("src", "dst").alias("seen"))
     done = None
     while True:
         nxt = walks.join(e.withColumnRenamed("src", "cur"), [*keys, "cur"], "left")
         stop = F.col("dst").isNull() | F.array_contains("seen", F.col("dst"))
-        step = _cut(nxt.withColumn("_stop", stop))
+        step = materialize(nxt.withColumn("_stop", stop))
         finished = step.filter("_stop").select(*keys, "start", F.col("cur").alias("final"), "hops")
         done = finished if done is None else done.unionByName(finished)
         walks = step.filter(~F.col("_stop")).select(

@@ -1,6 +1,6 @@
 """Packing of tokenized documents along a Hilbert curve.
 
-Every document gets a vector from its hashed words, projected to a few
+Every document gets a vector of its hashed character runs, projected to a few
 dimensions.  The curve visits similar vectors close together; documents are
 range-sorted by their place on it and cut one after another into sequences, so
 a training sequence holds related texts.
@@ -14,7 +14,6 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,24 +25,18 @@ BITS = 12
 BYTES_AT_ONCE = 8_000_000
 
 
-def _projected(word: str) -> bytes:
-    """The word's row of a random projection with entries -1 and 1."""
-    bits = xxhash.xxh32_intdigest(word)
-    return np.array([1 if bits >> 7 * k & 1 else -1 for k in range(DIMENSIONS)], np.int8).tobytes()
-
-
-@lru_cache(maxsize=1)
-def _projection() -> WordMemo:
-    return WordMemo(_projected)
+#: Rows of a random projection with entries -1 and 1, for each value of four hashed bits.
+_ROWS = 1 - 2 * (np.arange(1 << DIMENSIONS)[:, None] >> np.arange(DIMENSIONS) & 1)
 
 
 def text_vector(text: str | None) -> np.ndarray:
-    """Projected word counts, scaled to length 1; zeros for a text without words."""
-    words = (text or "").split()
-    if not words:
-        return np.zeros(DIMENSIONS)
-    rows = np.frombuffer(b"".join(map(_projection().__getitem__, words)), np.int8)
-    total = rows.reshape(-1, DIMENSIONS).sum(axis=0, dtype=np.int64)
+    """Projected counts of all runs of four bytes, scaled to length 1; zeros for shorter texts."""
+    data = (text or "").encode("utf-8", "surrogatepass")
+    counts = np.zeros(len(_ROWS), np.int64)
+    for offset in range(min(4, len(data) - 3)):
+        grams = np.frombuffer(data, "<u4", (len(data) - offset) // 4, offset)
+        counts += np.bincount(grams * np.uint32(0x9E3779B1) >> np.uint32(32 - DIMENSIONS), minlength=len(_ROWS))
+    total = counts @ _ROWS
     return total / max(float(np.sqrt((total ** 2).sum())), 1.0)
 
 

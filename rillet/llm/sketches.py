@@ -10,6 +10,8 @@ for the difference fails, and the two are compared again in larger ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ PARAGRAPH = r"[^\n]{120,400}?[.!?](?=\s)|[^\n]{1,400}"
 ROWS, COLUMNS = 3, 16
 CHECK_BITS = 24
 PEELING_ROUNDS = 12
-#: Digests for which a further part is added when a sketch was too small.
-DIGESTS_PER_PART = 10
-LARGEST = 40
+#: Digests of both versions for which a sketch has a further part.
+DIGESTS_PER_PART = 16
+DOUBLINGS = 12
 #: Neighbouring doc_ids that one task orders at once.
 IDS_AT_ONCE = 1024
 
@@ -46,6 +48,11 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(found, digest))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _cells(digests: Column) -> list[Column]:
     """For each cell, its digests combined."""
     def combined(row: int, column: int) -> Column:
@@ -62,8 +69,7 @@ def sketch(digests: Column, part: Column | None = None, parts: Column | None = N
         return F.array(*_cells(digests))
     own = F.when(parts == 1, digests).otherwise(F.filter(
         digests, lambda d: F.pmod(F.shiftright(d, CHECK_BITS + 4 * ROWS), parts) == part))
-    # The array of one element makes Spark work out the part's digests once for all cells.
-    return F.transform(F.array(own), lambda one: F.array(*_cells(one)))[0]
+    return _once(own, lambda one: F.array(*_cells(one)))
 
 
 def _peeled(difference: Column) -> Column:
@@ -76,7 +82,7 @@ def _peeled(difference: Column) -> Column:
 
         pure = F.array_distinct(F.filter(state["cells"], lambda c: (c != 0) & (
             _check(c) == c.bitwiseAND(F.lit((1 << CHECK_BITS) - 1)))))
-        return F.when(state["going"], F.transform(F.array(pure), take_out)[0]).otherwise(state)
+        return F.when(state["going"], _once(pure, take_out)).otherwise(state)
 
     start = F.struct(difference.alias("cells"), F.lit(0).alias("found"), F.lit(True).alias("going"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, peel, lambda state: F.when(
@@ -86,27 +92,33 @@ def _peeled(difference: Column) -> Column:
 def differing_paragraphs(a: Column, b: Column) -> Column:
     """How many digests are in only one of two arrays, by subtracting and peeling sketches.
 
-    The first attempt has one part; every failure doubles the parts, from one
-    part for DIGESTS_PER_PART digests on.
+    The sketches have a part for every DIGESTS_PER_PART digests.  A part that
+    fails is peeled again with eight times the cells; if that fails too, the
+    whole is, with twice the parts.
     """
     total = F.size(a) + F.size(b)
 
+    def peeled(part: Column, parts: Column) -> Column:
+        return _once(F.zip_with(sketch(a, part, parts), sketch(b, part, parts), lambda x, y: x.bitwiseXOR(y)), _peeled)
+
     def attempt(level: Column) -> Column:
-        parts = F.when(level == 0, 1).otherwise(F.ceil(total / DIGESTS_PER_PART) * F.pow(F.lit(2), level - 1)).cast("int")
-        return F.aggregate(
-            F.sequence(F.lit(0), parts - 1), F.lit(0),
-            # A part that fails ends the attempt: NULL stays NULL.
-            lambda found, part: F.when(found.isNotNull(), found + _peeled(F.zip_with(
-                sketch(a, part, parts), sketch(b, part, parts), lambda x, y: x.bitwiseXOR(y)))))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(LARGEST)), F.lit(None).cast("int"),
+        def add(found: Column, part: Column, parts: Column) -> Column:
+            larger = F.aggregate(F.sequence(F.lit(0), F.lit(7)), F.lit(0),
+                                 lambda n, k: n + peeled(part + k * parts, parts * 8))
+            return F.when(found.isNotNull(), found + F.coalesce(peeled(part, parts), larger))
+
+        parts = F.greatest(F.ceil(total / DIGESTS_PER_PART), F.lit(1)) * F.pow(F.lit(2), level)
+        return _once(parts.cast("int"), lambda n: F.aggregate(
+            F.sequence(F.lit(0), n - 1), F.lit(0), lambda found, part: add(found, part, n)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(DOUBLINGS)), F.lit(None).cast("int"),
                        lambda found, level: F.coalesce(found, attempt(level)))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Shared paragraphs over all paragraphs of two digest arrays; 1 for two empty ones."""
-    total, other = F.size(a) + F.size(b), differing_paragraphs(a, b)
-    return F.when(total == 0, 1.0).otherwise((total - other) / (total + other))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(_once(
+        differing_paragraphs(a, b), lambda other: (F.size(a) + F.size(b) - other) / (F.size(a) + F.size(b) + other)))
 
 
 def fingerprint(digests: Column) -> Column:

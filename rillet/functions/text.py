@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 
 # C0 control characters that make a title invalid: U+0000-U+0008, U+000B, U+000C,
 # U+000E-U+001F.  Tab, LF, CR, DEL and everything above pass.
-C0_CONTROL_PATTERN = "[\\x{00}-\\x{08}\\x{0B}\\x{0C}\\x{0E}-\\x{1F}]"
+C0_CONTROL_PATTERN = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
 
 # Anonymous editors show up as IPv4 dotted-decimal or IPv6 addresses.
-IPV4_PATTERN = r"^((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])$"
+IPV4_PATTERN = r"((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\z"
 IPV6_PATTERN = (
     r"^(([0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
     r"|([0-9A-Fa-f]{1,4}:){1,7}:"
@@ -21,7 +21,7 @@ IPV6_PATTERN = (
     r"|([0-9A-Fa-f]{1,4}:){1,3}(:[0-9A-Fa-f]{1,4}){1,4}"
     r"|([0-9A-Fa-f]{1,4}:){1,2}(:[0-9A-Fa-f]{1,4}){1,5}"
     r"|[0-9A-Fa-f]{1,4}:(:[0-9A-Fa-f]{1,4}){1,6}"
-    r"|:((:[0-9A-Fa-f]{1,4}){1,7}|:))$"
+    r"|:((:[0-9A-Fa-f]{1,4}){1,7}|:))\z"
 )
 
 
@@ -61,4 +61,6 @@ def has_c0_control(col: Column | str) -> Column:
 
 def is_ip_address(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(IPV4_PATTERN) | c.rlike(IPV6_PATTERN)
+    # An IPv4 address at the end of an IPv6 address stands for its last two groups.
+    groups = F.regexp_replace(c, ":" + IPV4_PATTERN, ":0:0")
+    return c.rlike("^" + IPV4_PATTERN) | groups.rlike(IPV6_PATTERN)

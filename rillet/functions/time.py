@@ -10,10 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted timestamp text: YYYY-MM-DD, T or space, hh:mm, optional :ss with an
-# optional fraction, optional Z or +hh:mm / -hh:mm (UTC when absent).
+# optional fraction, optional Z or +hh:mm / -hh:mm (UTC when absent).  Only \z is the
+# very end: $ would let a final line feed pass.
 ISO_TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(\.[0-9]+)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 # Epoch-second bounds of timestamps Spark can hold: 0001-01-01 00:00:00 and
@@ -28,7 +29,7 @@ def _c(col: Column | str) -> Column:
 
 # The common complete form (seconds and zone present) casts directly.
 FULL_ISO_TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 
@@ -55,11 +56,6 @@ def epoch_seconds_to_timestamp(col: Column | str) -> Column:
     return F.when(c.isNotNull(), F.timestamp_seconds(clamped))
 
 
-def whole_seconds(col: Column | str) -> Column:
-    """Whole epoch seconds of a timestamp (fraction dropped)."""
-    return F.unix_seconds(_c(col))
-
-
 def epoch_micros(col: Column | str) -> Column:
     return F.unix_micros(_c(col))
 

@@ -6,24 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def nulls_last_key(*cols: Column | str) -> Column:
-    """A struct ordering ascending by each column with NULLs after values."""
-    parts = []
-    for c in cols:
-        col = F.col(c) if isinstance(c, str) else c
-        parts += [col.isNull(), col]
-    return F.struct(*parts)
+def keep_first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the first by `order`, then by all other columns, NULLs last.
 
-
-def keep_first_per_key(df: DataFrame, keys: list[str], order: Column) -> DataFrame:
-    """One row per key: the row with the smallest `order`.
-
-    Expressed as a grouped `min_by` rather than a window so partial
-    aggregation collapses a hot key on the map side before the shuffle.
-    Rows tied on `order` are treated as interchangeable.
+    Expressed as a grouped minimum rather than a window, so partial aggregation
+    collapses a hot key on the map side before the shuffle.  The row compared is
+    also the row kept, so it is carried once.
     """
-    others = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(f"`{c}`") for c in others])
-    kept = df.groupBy(*keys).agg(F.min_by(row, order).alias("_kept"))
-    return kept.select(*[F.col(f"_kept.`{c}`").alias(c) if c in others else F.col(f"`{c}`")
-                         for c in df.columns])
+    rest = [*order, *[c for c in df.columns if c not in (*keys, *order)]]
+    row = F.struct(*[part for k, c in enumerate(rest) for part in (
+        F.col(f"`{c}`").isNull().alias(f"_null{k}"), F.col(f"`{c}`").alias(c))])
+    kept = df.groupBy(*keys).agg(F.min(row).alias("_kept"))
+    return kept.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_kept.`{c}`").alias(c) for c in df.columns])

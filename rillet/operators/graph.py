@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.workspace import materialize
@@ -26,14 +26,18 @@ def linked_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame
                         .filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("hi") > F.col("lo")))
                         .distinct())
     state = _state(stars)
+
+    def pair(hi: str, lo: str) -> Column:
+        return F.struct(F.col(hi).alias("hi"), F.col(lo).alias("lo"))
+
     while state[0]:
-        both = stars.unionByName(stars.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        both = stars.select(F.inline(F.array(pair("hi", "lo"), pair("lo", "hi"))))
         nearest = both.groupBy("hi").agg(F.min("lo").alias("_m"))
         larger = (both.filter("lo > hi").join(nearest, "hi")
                   .select(F.col("lo").alias("hi"), F.least("_m", "hi").alias("lo")).distinct())
         lowest = larger.groupBy("hi").agg(F.min("lo").alias("_m"))
-        smaller = (larger.join(lowest, "hi").select(F.col("lo").alias("hi"), F.col("_m").alias("lo"))
-                   .filter("hi > lo").unionByName(lowest.select("hi", F.col("_m").alias("lo"))))
+        smaller = (larger.join(lowest, "hi").select(F.inline(F.array(pair("lo", "_m"), pair("hi", "_m"))))
+                   .filter("hi > lo"))
         stars = materialize(smaller.distinct())
         before, state = state, _state(stars)
         if state == before:

@@ -44,6 +44,7 @@ def cluster_files(spark: SparkSession, source: str, target: str, keys: list[str]
     _check_target(source, target)
     files = max(1, math.ceil(stored_bytes(spark, source) / target_bytes))
     df = spark.read.parquet(source)
-    order = [F.col(k).asc_nulls_first() for k in keys]
+    # The hash splits rows that share all keys over several files.
+    order = [*[F.col(k).asc_nulls_first() for k in keys], F.xxhash64(*df.columns)]
     df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(target)
     return spark.read.parquet(target).select(*df.columns)

@@ -1,10 +1,10 @@
 """Exact percentiles per group by linear interpolation between ranks.
 
-Values are range-partitioned and sorted on (group, value), so a hot group is
-split across many tasks instead of being held in one aggregation buffer.
-Each row's rank inside its group is its position within its sorted partition
-plus the rows of that group in earlier partitions (a small per-partition
-count table).  Only the rows at the ranks a quantile needs are kept.
+Equal values are counted first, so a value that most rows share is one row.
+The counted values are range-partitioned on (group, value) and stored with
+their partition, which splits a hot group over many tasks.  A value's ranks are
+the running count within its partition plus the group's rows in earlier
+partitions (a small table).  Only the values a quantile needs are kept.
 """
 
 from __future__ import annotations
@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 
 from rillet.workspace import materialize
 
-# Row position inside a partition occupies the low 33 bits of
-# monotonically_increasing_id; the partition index is above them.
-_POSITION_BITS = 33
-
-
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
                       quantiles: dict[str, float], partitions: int | None = None,
                       stats: bool = False) -> DataFrame:
@@ -26,45 +21,35 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
 
     Values sorted ascending are read at 0-based position q*(n-1), interpolating
     linearly between the two neighbouring ranks.  With `stats`, also n, min_s,
-    mean_s and max_s of the values.  The (group, value) pairs are materialized
-    once, so the input is computed a single time.
+    mean_s and max_s of the values.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols]
-    values = materialize(df.select(*keys, F.col(value_col).cast("double").alias("_v"))
-                         .filter(F.col("_v").isNotNull()))
-    ordered = (values.repartitionByRange(parts, *keys, "_v")
-               .sortWithinPartitions(*keys, "_v")
-               .withColumn("_id", F.monotonically_increasing_id()))
-    located = ordered.select(*group_cols, "_v",
-                             F.shiftright("_id", _POSITION_BITS).alias("_part"),
-                             F.col("_id").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"))
+    counted = (df.select(*keys, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+               .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_cnt")))
+    # Stored with its partition: planned anew, the range borders could differ.
+    located = materialize(counted.repartitionByRange(parts, *keys, "_v").withColumn("_part", F.spark_partition_id()))
     # One row per (group, partition): bounded by the partition count per group.
-    pieces = located.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_cnt"),
-                                                       F.min("_pos").alias("_first"))
+    pieces = located.groupBy(*group_cols, "_part").agg(F.sum("_cnt").alias("_rows"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group_cols)
-    pieces = pieces.select(*group_cols, "_part", "_first",
-                           F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
-                           F.sum("_cnt").over(whole).alias("_n"))
-    # Ranks each quantile reads, per group.
-    wanted = []
-    for name, q in quantiles.items():
-        pos = F.lit(float(q)) * (F.col("_n") - 1)
-        wanted.append(F.struct(F.lit(name).alias("_q"), pos.alias("_at")))
+    pieces = pieces.select(*group_cols, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+                           F.sum("_rows").over(Window.partitionBy(*group_cols)).alias("_n"))
+    running = Window.partitionBy(*group_cols, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     # NULL is a group of its own, so the join compares group keys NULL-safely.
-    a, b = located.alias("a"), pieces.alias("b")
+    a, b = located.withColumn("_end", F.sum("_cnt").over(running)).alias("a"), pieces.alias("b")
     cond = F.col("a._part") == F.col("b._part")
     for c in group_cols:
         cond = cond & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-    ranked = (a.join(b, cond)
-              .select(*[F.col(f"a.{c}").alias(c) for c in group_cols], "a._v", "b._n",
-                      F.array(*wanted).alias("_wanted"),
-                      (F.col("b._offset") + F.col("a._pos") - F.col("b._first")).alias("_rank")))
-    picks = (ranked.select(*group_cols, "_v", "_rank", F.explode("_wanted").alias("w"))
-             .filter((F.col("_rank") == F.floor("w._at")) | (F.col("_rank") == F.ceil("w._at")))
-             .select(*group_cols, F.col("w._q").alias("_q"), F.col("w._at").alias("_at"), "_rank", "_v"))
+    # Ranks each quantile reads, per group.
+    wanted = [F.struct(F.lit(name).alias("_q"), (F.lit(float(q)) * (F.col("b._n") - 1)).alias("_at"))
+              for name, q in quantiles.items()]
+    end = F.col("b._offset") + F.col("a._end")
+    picks = (a.join(b, cond)
+             .select(*[F.col(f"a.{c}").alias(c) for c in group_cols], "a._v", end.alias("_end"),
+                     (end - F.col("a._cnt")).alias("_begin"), F.explode(F.array(*wanted)).alias("w"))
+             .select(*group_cols, "_v", "_begin", "_end", "w.*")
+             .withColumn("_rank", F.explode(F.array(F.floor("_at"), F.ceil("_at"))))
+             .filter((F.col("_rank") >= F.col("_begin")) & (F.col("_rank") < F.col("_end"))))
     low = F.min_by("_v", "_rank")
     high = F.max_by("_v", "_rank")
     frac = F.col("_at") - F.floor("_at")
@@ -74,9 +59,9 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     out = out.select(*group_cols, *[F.col(n).cast("double").alias(n) for n in quantiles])
     if not stats:
         return out
-    summary = values.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("min_s"), F.avg("_v").alias("mean_s"),
-        F.max("_v").alias("max_s"))
+    summary = located.groupBy(*group_cols).agg(
+        F.sum("_cnt").alias("n"), F.min("_v").alias("min_s"),
+        (F.sum(F.col("_v") * F.col("_cnt")) / F.sum("_cnt")).alias("mean_s"), F.max("_v").alias("max_s"))
     a, b = summary.alias("a"), out.alias("b")
     cond = None
     for c in group_cols:

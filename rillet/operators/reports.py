@@ -175,7 +175,7 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
 
 
 def retry_gap_report(bronze: DataFrame, delay_seconds: int = 7200) -> DataFrame:
-    whole_row = F.struct(*[F.col(f"`{c}`") for c in bronze.columns])
+    whole_row = F.xxhash64(*[F.col(f"`{c}`") for c in bronze.columns])
     ingested = parse_iso_timestamp("_ingested_at")
     out = (bronze.filter(F.col("_event_id").isNotNull()).groupBy("_event_id")
            .agg(_count().alias("copies"), F.count_distinct(whole_row).alias("distinct_copies"),
@@ -225,21 +225,20 @@ def rejection_spike_detector(staged: DataFrame, threshold: float = 3.0) -> DataF
 # ---------------------------------------------------------------- watermark health
 
 
-def _batches(valid_staged: DataFrame, delay_seconds: int) -> DataFrame:
+def _batches(valid_staged: DataFrame, delay: str) -> DataFrame:
     """Per load batch: rows, newest event time and the watermark it starts with."""
     per = valid_staged.groupBy(F.col("_bronze_loaded_at").alias("batch_loaded_at")).agg(
         _count().alias("rows"), F.max("meta_dt").alias("max_event_time"))
     # One row per load batch: bounded by the load schedule, not the data volume.
     earlier = Window.orderBy("batch_loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     newest_before = F.max("max_event_time").over(earlier)
-    watermark = F.timestamp_micros(F.unix_micros(newest_before) - F.lit(delay_seconds * 1_000_000))
+    watermark = F.timestamp_micros(F.unix_micros(newest_before) - _delay_micros(delay))
     return per.withColumn("watermark", watermark)
 
 
-def _delay_seconds(delay: str) -> int:
-    n, unit = delay.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
-    return int(n) * scale[unit.rstrip("s")]
+def _delay_micros(delay: str) -> Column:
+    """An interval in words, such as `1 day 2 hours`, in microseconds; a day has 24 hours."""
+    return F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL '{delay}'"))
 
 
 def _narrow(valid_staged: DataFrame) -> DataFrame:
@@ -249,7 +248,7 @@ def _narrow(valid_staged: DataFrame) -> DataFrame:
 
 def watermark_lag(valid_staged: DataFrame, delay: str = "2 hours") -> DataFrame:
     valid_staged = _narrow(valid_staged)
-    batches = _batches(valid_staged, _delay_seconds(delay))
+    batches = _batches(valid_staged, delay)
     behind = (valid_staged.join(batches.select("batch_loaded_at", "watermark"),
                                 valid_staged["_bronze_loaded_at"] == F.col("batch_loaded_at"))
               .filter(F.col("meta_dt") <= F.col("watermark"))
@@ -262,7 +261,7 @@ def watermark_lag(valid_staged: DataFrame, delay: str = "2 hours") -> DataFrame:
 
 def watermark_lost_rows(valid_staged: DataFrame, delay: str = "2 hours") -> DataFrame:
     valid_staged = _narrow(valid_staged)
-    batches = _batches(valid_staged, _delay_seconds(delay)).select("batch_loaded_at", "watermark")
+    batches = _batches(valid_staged, delay).select("batch_loaded_at", "watermark")
     rows = (valid_staged.join(batches, valid_staged["_bronze_loaded_at"] == F.col("batch_loaded_at"))
             .withColumn("_behind", F.coalesce(F.col("meta_dt") <= F.col("watermark"), F.lit(False))))
     survivors = (rows.groupBy("_event_id")

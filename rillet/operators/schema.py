@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text that converts to a BIGINT: an optional minus sign and digits.
-INTEGER_TEXT_PATTERN = r"^-?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^-?[0-9]+\z"
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

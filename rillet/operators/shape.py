@@ -13,17 +13,6 @@ META_FIELDS = ("uri", "request_id", "id", "dt", "domain", "stream", "topic", "pa
 LENGTH_FIELDS = ("old", "new")
 
 
-def flatten_struct_columns(struct: str, fields) -> list[Column]:
-    """`s.x` as `s_x` for each field; a NULL struct gives NULL fields."""
-    return [F.col(struct).getField(f).alias(f"{struct}_{f}") for f in fields]
-
-
-def flatten_structs(df: DataFrame, structs: dict[str, tuple[str, ...]]) -> DataFrame:
-    keep = [F.col(f"`{c}`") for c in df.columns if c not in structs]
-    flat = [c for s, fields in structs.items() for c in flatten_struct_columns(s, fields)]
-    return df.select(*keep, *flat)
-
-
 def truncated_seconds(ts: Column) -> Column:
     """Whole epoch seconds of a timestamp, truncated toward zero."""
     m = epoch_micros(ts)

@@ -29,10 +29,10 @@ VALID_TABLE = "rillet_silver_valid"
 REJECTED_TABLE = "rillet_silver_rejected"
 
 
-def _point_table(spark: SparkSession, name: str, location: str) -> None:
+def _point_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
     """Point a catalog table at a freshly written folder (the old folder stays as it was)."""
-    register_table(spark, name, location, "Silver change events rebuilt from all of bronze",
-                   {"layer": "silver", "rebuilt": "full_refresh"})
+    register_table(spark, name, location, "Silver change events rebuilt from all of bronze", schema,
+                   {"layer": "silver", "rebuilt": "full_refresh"}, ("dt",))
 
 
 def full_refresh(spark: SparkSession, staged: DataFrame, root: str) -> dict[str, str]:
@@ -45,8 +45,8 @@ def full_refresh(spark: SparkSession, staged: DataFrame, root: str) -> dict[str,
     paths = {"valid": f"{root}/valid-{run}", "rejected": f"{root}/rejected-{run}"}
     write_silver_table(spark, valid_events(staged), schemas.VALID, "valid", paths["valid"])
     write_silver_table(spark, rejected_events(staged), schemas.REJECTED, "rejected", paths["rejected"])
-    _point_table(spark, VALID_TABLE, paths["valid"])
-    _point_table(spark, REJECTED_TABLE, paths["rejected"])
+    _point_table(spark, VALID_TABLE, paths["valid"], schemas.VALID)
+    _point_table(spark, REJECTED_TABLE, paths["rejected"], schemas.REJECTED)
     return paths
 
 

@@ -33,9 +33,9 @@ def edit_summary_job(spark: SparkSession, tables_dir: str,
     summary = R.edit_summary(_valid(spark, tables_dir, ["type", "wiki", "dt", "user", "length_old", "length_new"]))
     path = new_run_dir(spark, "edit_summary")
     write_table(summary, path)
-    register_table(spark, table, path, "Edits per wiki and day from valid events",
+    register_table(spark, table, path, "Edits per wiki and day from valid events", summary.schema,
                    {"layer": "gold"})
-    return read_written(spark, path, summary.columns)
+    return read_written(spark, path, summary.schema)
 
 
 def late_arrival_rate_job(spark, tables_dir):

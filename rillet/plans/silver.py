@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet import schemas
-from rillet.operators.dedup import keep_first_per_key, nulls_last_key
+from rillet.operators.dedup import keep_first_per_key
 from rillet.operators.quality import REASONS, is_valid, route_rejected, route_valid, stage_events
 from rillet.operators.schema import conform_schema, enforce_not_null
 from rillet.operators.shape import conform_events
@@ -27,20 +27,17 @@ def staged_events(spark: SparkSession, tables_dir: str, settings: Settings | Non
     return stage_events(bronze(spark, tables_dir), settings or resolve(spark))
 
 
-# After ingest time and offset, rows of one event id are ordered by these
-# columns so the kept row never depends on input order (copies that differ
-# only there are rare; identical copies are interchangeable anyway).
-TIE_BREAK_COLUMNS = ["_bronze_loaded_at", "id", "type", "title", "user", "bot", "wiki",
-                     "timestamp", "server_url", "_producer_instance", "_extra_fields",
-                     "_schema_version", "meta_uri", "meta_request_id", "meta_id", "meta_dt",
-                     "meta_domain", "meta_stream", "meta_topic", "meta_partition",
-                     "length_old", "length_new", "dt", "hour"]
+# Rows of one event id come in this order; those still tied are copies of one
+# publication, told apart by their other columns only so that runs agree.
+FIRST_ARRIVAL = ["_ingested_at", "meta_offset", "_bronze_loaded_at", "id", "type", "title", "user", "bot", "wiki",
+                 "timestamp", "server_url", "_producer_instance", "_extra_fields", "_schema_version", "meta_uri",
+                 "meta_request_id", "meta_id", "meta_dt", "meta_domain", "meta_stream", "meta_topic", "meta_partition",
+                 "length_old", "length_new", "dt", "hour"]
 
 
 def dedup_valid(valid_staged: DataFrame) -> DataFrame:
     """One row per event id: earliest ingest, then smallest offset, NULLs last."""
-    return keep_first_per_key(valid_staged, ["_event_id"],
-                              nulls_last_key("_ingested_at", "meta_offset", *TIE_BREAK_COLUMNS))
+    return keep_first_per_key(valid_staged, ["_event_id"], [c for c in FIRST_ARRIVAL if c in valid_staged.columns])
 
 
 def kept_valid(staged: DataFrame) -> DataFrame:
@@ -101,7 +98,7 @@ def write_silver_table(spark: SparkSession, df: DataFrame, schema, name: str,
     path = path or new_run_dir(spark, name)
     checked = enforce_not_null(conform_schema(df, schema), schemas.non_nullable(schema))
     write_table(checked, path, partition_by=["dt"])
-    return read_written(spark, path, schema.names)
+    return read_written(spark, path, schema)
 
 
 # ---------------------------------------------------------------- jobs

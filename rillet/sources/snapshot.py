@@ -28,5 +28,5 @@ def refresh_dimension(spark: SparkSession, json_path: str, target: str,
     version = f"{target.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
     typed.write.parquet(version)
     register_table(spark, table, version, "Wiki reference data from the latest snapshot refresh",
-                   {"layer": "bronze", "refresh": "full"})
+                   schemas.DIMENSION, {"layer": "bronze", "refresh": "full"})
     return spark.table(table).select(*schemas.DIMENSION.names)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,6 +23,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.parquet(path)
 
 
-def read_written(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a written table back in its declared column order."""
-    return spark.read.parquet(path).select(*[f"`{c}`" for c in columns])
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a written table with its declared columns; a table without rows may hold no file."""
+    return spark.read.schema(schema).parquet(path).select(*[f"`{c}`" for c in schema.names])
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at `path`, or None if nothing was written there yet; other failures are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

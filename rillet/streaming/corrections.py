@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rillet import schemas
 from rillet.operators.changes import DATA, apply_changes
 from rillet.settings import Settings
+from rillet.sources.tables import read_if_written
 from rillet.streaming.sinks import BATCH_COL, read_stream, run
 
 OVERLAY_COLUMNS = ["_table", "_event_id", *DATA, "_dq_failure_reasons"]
@@ -66,9 +67,8 @@ def run_corrections(spark: SparkSession, changes_path: str, root: str,
 def current_tables(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
     """Base silver rows with the overlay applied: newest overlay row per touched key."""
     full = _overlay_schema().add(BATCH_COL, "long")
-    try:
-        overlay = spark.read.schema(full).parquet(f"{root}/overlay")
-    except Exception:
+    overlay = read_if_written(spark, f"{root}/overlay", full)
+    if overlay is None:
         return base
     newest = overlay.groupBy("_event_id").agg(
         F.max_by(F.struct(*OVERLAY_COLUMNS), BATCH_COL).alias("_row")).select("_row.*")

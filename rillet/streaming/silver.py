@@ -9,15 +9,19 @@ rejected copy never suppresses a later valid one.
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from rillet import schemas
 from rillet.operators.quality import route_rejected, route_valid, stage_events
 from rillet.operators.schema import conform_schema, enforce_not_null
 from rillet.settings import Settings
+from rillet.sources.tables import read_if_written
 from rillet.streaming.sinks import append_to_table, read_stream, register_table, run
 
 
@@ -74,40 +78,69 @@ def observed_counts(staged: DataFrame, name: str) -> DataFrame:
                           F.count_if(ok).alias("valid_rows"), F.count_if(~ok).alias("rejected_rows"))
 
 
+class BatchCounts(StreamingQueryListener):
+    """Collects a few numbers of every micro-batch of the streams that run meanwhile."""
+
+    def __init__(self):
+        self.rows: dict[str, list[dict]] = {}
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        for counts in progress.observedMetrics.values():
+            self.rows.setdefault(str(progress.runId), []).append({
+                "batch_id": progress.batchId, **counts.asDict(),
+                "dropped_rows": sum(s.numRowsDroppedByWatermark for s in progress.stateOperators)})
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
 def run_flow(spark: SparkSession, bronze_path: str, paths: FlowPaths, settings: Settings,
              glob: str | None = None, max_files: int | None = None) -> list[dict]:
     """Start both branches of the flow and wait until they consume the available input.
 
-    Returns the observed counts of each micro-batch of the valid branch.
+    Returns, for every micro-batch of the valid branch that had rows, its number,
+    the rows staged, valid and rejected, and those dropped behind the watermark.
     """
-    staged_v = observed_counts(
-        stage_events(bronze_stream(spark, bronze_path, glob, max_files), settings), "staged")
-    staged_r = stage_events(bronze_stream(spark, bronze_path, glob, max_files), settings)
-    valid_q = append_to_table(valid_stream(staged_v, settings), paths.valid,
-                              paths.checkpoint("valid"), partition_by=["dt"])
-    rejected_q = append_to_table(rejected_stream(staged_r), paths.rejected,
-                                 paths.checkpoint("rejected"), partition_by=["dt"])
-    run(valid_q, rejected_q)
-    return [p["observedMetrics"]["staged"] for p in valid_q.recentProgress
-            if p.get("observedMetrics", {}).get("staged")]
+    counts = BatchCounts()
+    spark.streams.addListener(counts)
+    try:
+        staged_v = observed_counts(
+            stage_events(bronze_stream(spark, bronze_path, glob, max_files), settings), "staged")
+        staged_r = stage_events(bronze_stream(spark, bronze_path, glob, max_files), settings)
+        valid_q = append_to_table(valid_stream(staged_v, settings), paths.valid,
+                                  paths.checkpoint("valid"), partition_by=["dt"])
+        rejected_q = append_to_table(rejected_stream(staged_r), paths.rejected,
+                                     paths.checkpoint("rejected"), partition_by=["dt"])
+        run(valid_q, rejected_q)
+        # Progress is reported behind the query; its end is reported last.
+        if not counts.ended[str(valid_q.runId)].wait(timeout=300):
+            raise RuntimeError("the stream's progress was not reported")
+    finally:
+        spark.streams.removeListener(counts)
+    return [r for r in counts.rows.get(str(valid_q.runId), []) if r["staged_rows"]]
 
 
 def register_flow_tables(spark: SparkSession, paths: FlowPaths, prefix: str = "rillet") -> None:
     """Name the flow's tables in the catalog, tagged with their layer."""
     register_table(spark, f"{prefix}_silver_valid", paths.valid,
-                   "Valid change events: passed every check, first arrival per event id",
-                   {"layer": "silver", "quality": "validated"})
+                   "Valid change events: passed every check, first arrival per event id", schemas.VALID,
+                   {"layer": "silver", "quality": "validated"}, ("dt",))
     register_table(spark, f"{prefix}_silver_rejected", paths.rejected,
-                   "Change events failing a quality check, with their reasons",
-                   {"layer": "silver", "quality": "rejected"})
+                   "Change events failing a quality check, with their reasons", schemas.REJECTED,
+                   {"layer": "silver", "quality": "rejected"}, ("dt",))
 
 
 def read_table_rows(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.names)
+    df = read_if_written(spark, path, schema)
+    return spark.createDataFrame([], schema) if df is None else df.select(*schema.names)
 
 
 def flow_output(spark: SparkSession, paths: FlowPaths) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.sources.tables import read_if_written
+
 BATCH_COL = "_batch_id"
 
 
@@ -50,21 +54,29 @@ def append_to_table(df: DataFrame, path: str, checkpoint: str,
     return w.start(path)
 
 
-def register_table(spark: SparkSession, name: str, path: str, comment: str,
-                   properties: dict[str, str] | None = None) -> None:
+def register_table(spark: SparkSession, name: str, path: str, comment: str, schema: T.StructType,
+                   properties: dict[str, str] | None = None, partition_by: tuple[str, ...] = ()) -> None:
     """Name a written Parquet folder in the catalog with a comment and layer properties.
 
-    The folder's data is never touched; re-registering points the name at `path`.
+    The folder's data is never touched.  Columns are declared, so a table without
+    rows can be named too.  An earlier entry of this name gives way only once
+    the new one is complete.
     """
-    props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is a managed table; not replacing it")
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a managed table; not replacing it")
+    fresh = f"{name}_{uuid.uuid4().hex[:8]}" if exists else name
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {fresh} ({columns}) USING parquet"
+              + (f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else "")
+              + f" LOCATION '{path}' COMMENT '{comment}'"
+              + (f" TBLPROPERTIES ({', '.join(f"'{k}' = '{v}'" for k, v in properties.items())})" if properties else ""))
+    # A folder that a stream writes lists its own files; only others have partitions to find.
+    if any(c.isPartition for c in spark.catalog.listColumns(fresh)):
+        spark.catalog.recoverPartitions(fresh)
+    if exists:
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' COMMENT '{comment}'"
-              + (f" TBLPROPERTIES ({props})" if props else ""))
-    if any(c.isPartition for c in spark.catalog.listColumns(name)):
-        spark.catalog.recoverPartitions(name)
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
 
 
 def upsert_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
@@ -86,9 +98,8 @@ def upsert_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Current rows of a changelog table: per key, the row of the newest batch."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
-    try:
-        log = spark.read.schema(full).parquet(path)
-    except Exception:
+    log = read_if_written(spark, path, full)
+    if log is None:
         return spark.createDataFrame([], schema)
     values = [c for c in schema.names if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
@@ -109,9 +120,8 @@ def read_latest_groups(spark: SparkSession, path: str, keys: list[str],
     """Current rows of a changelog whose batches rewrite whole groups: per group key,
     every row of the newest batch that wrote the group."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
-    try:
-        log = spark.read.schema(full).parquet(path)
-    except Exception:
+    log = read_if_written(spark, path, full)
+    if log is None:
         return spark.createDataFrame([], schema)
     newest = log.groupBy(*keys).agg(F.max(BATCH_COL).alias(BATCH_COL))
     return log.join(newest, [*keys, BATCH_COL], "left_semi").select(*schema.names)

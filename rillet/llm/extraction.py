@@ -49,6 +49,8 @@ FLOW = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "
 #: Below this entropy a node is boilerplate, if so many pages have it.
 IMPORTANCE = 0.5
 PAGES = 5
+#: Tasks that the pages of one host are spread over.
+SHARES = 32
 
 
 def _signature(tag: str, attributes: str) -> tuple[str, bool]:
@@ -169,6 +171,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     kept = [c for c in pages.columns if c not in ("text", "n_chars")]
     return (pages.withColumn("_host", site(F.col("url")))
-            .join(unimportant_paths(pages).withColumnRenamed("host", "_host"), "_host", "left")
+            .withColumn("_share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)))
+            .join(unimportant_paths(pages).select(F.col("host").alias("_host"), "unimportant", F.explode(
+                F.sequence(F.lit(0).cast("bigint"), F.lit(SHARES - 1).cast("bigint"))).alias("_share")), ["_host", "_share"], "left")
             .withColumn("text", extract("html", "unimportant"))
             .select(*kept, "text", F.length("text").cast("bigint").alias("n_chars")))

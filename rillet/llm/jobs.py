@@ -73,7 +73,7 @@ def personal_data_job(spark: SparkSession, tables: str) -> DataFrame:
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
     strict = F.filter("spans", lambda s: s["strict"])
-    counts = [F.size(F.filter(strict, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    counts = [F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
               for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))

@@ -53,7 +53,6 @@ LANDING_V2 = T.StructType(
     [f if f.name != "id" else T.StructField("id", S) for f in LANDING.fields if f.name != "bot"]
     + [T.StructField("comment", S), T.StructField("tags", T.ArrayType(S, True))]
 )
-LANDING_V2_WITH_PARTITION = T.StructType(LANDING_V2.fields + PARTITION.fields)
 
 BRONZE = T.StructType(
     _fields(LANDING_SPEC + ", dt date, hour int, _rescued_data string, _bronze_loaded_at timestamp",

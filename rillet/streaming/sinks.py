@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,14 +80,17 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str, sche
         spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
 
 
-def upsert_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
-                     available_now: bool = True) -> StreamingQuery:
-    """Keep a keyed result current: each micro-batch's updated rows land in their own
-    batch folder (a retried batch overwrites its own folder, so it is written once).
-    `read_latest` gives the current value per key."""
+def write_batches(df: DataFrame, path: str, checkpoint: str,
+                  rows: Callable[[DataFrame], DataFrame | None] = lambda batch: batch,
+                  output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
+    """Write what `rows` makes of each micro-batch to a folder of its own (None writes nothing).
 
+    A retried batch overwrites its own folder, so it is written once.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+        made = rows(batch)
+        if made is not None:
+            made.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
 
     w = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
          .foreachBatch(write_batch))
@@ -95,6 +99,15 @@ def upsert_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str
     return w.start()
 
 
+def upsert_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
+                     available_now: bool = True) -> StreamingQuery:
+    """Keep a keyed result current by appending each micro-batch's updated rows.
+
+    `read_latest` gives the current value per key.
+    """
+    return write_batches(df, path, checkpoint, output_mode=output_mode, available_now=available_now)
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Current rows of a changelog table: per key, the row of the newest batch."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])

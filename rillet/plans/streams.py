@@ -3,6 +3,8 @@ rows of the table it maintains."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from rillet.streaming.sinks import (
     read_latest,
     read_latest_groups,
     run,
+    run_windows,
     upsert_changelog,
 )
 from rillet.workspace import new_run_dir
@@ -48,6 +51,7 @@ def event_quality_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both silver tables written by one flow from one bronze stream."""
     paths = _flow(spark, "quality_flow")
     S.run_flow(spark, tables_dir, paths, resolve(spark), glob=BRONZE_GLOB)
+    S.register_flow_tables(spark, paths)
     return S.flow_output(spark, paths)
 
 
@@ -55,29 +59,20 @@ def _schema(spec: str) -> T.StructType:
     return T.StructType.fromDDL(spec)
 
 
-def _gold(spark, tables_dir, name, build, keys, spec):
+def _windows(spark: SparkSession, tables_dir: str, name: str, build: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     paths, settings = _valid_table(spark, tables_dir, name)
-    out = f"{paths.root}/{name}"
-    result = build(gold.valid_table_stream(spark, paths.valid), settings)
-    run(upsert_changelog(result, out, paths.checkpoint(name)))
-    return read_latest(spark, out, keys, _schema(spec))
+    windows = build(gold.valid_table_stream(spark, paths.valid), settings.dedup_watermark)
+    return run_windows(spark, windows, f"{paths.root}/{name}", paths.checkpoint(name))
 
 
-def wiki_hourly_window_stream_job(spark, tables_dir):
+def wiki_hourly_window_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tumbling one-hour event-time windows of valid activity per wiki."""
-    return _gold(spark, tables_dir, "hourly_windows",
-                 lambda v, s: gold.hourly_windows(v, s.dedup_watermark),
-                 ["wiki", "window_start"],
-                 "wiki string, window_start timestamp, window_end timestamp, events bigint, edits bigint")
+    return _windows(spark, tables_dir, "hourly_windows", gold.hourly_windows)
 
 
-def sliding_activity_stream_job(spark, tables_dir):
+def sliding_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-hour activity per wiki sliding every fifteen minutes."""
-    return _gold(spark, tables_dir, "sliding_windows",
-                 lambda v, s: gold.sliding_windows(v, s.dedup_watermark),
-                 ["wiki", "window_start"],
-                 "wiki string, window_start timestamp, window_end timestamp, events bigint, "
-                 "bot_events bigint")
+    return _windows(spark, tables_dir, "sliding_windows", gold.sliding_windows)
 
 
 def editor_sessions_stream_job(spark, tables_dir):
@@ -111,11 +106,8 @@ def rejection_alert_stream_job(spark, tables_dir):
     settings = resolve(spark)
     root = new_run_dir(spark, "rejection_alerts")
     staged = stage_events(S.bronze_stream(spark, tables_dir, BRONZE_GLOB), settings)
-    run(upsert_changelog(gold.rejection_windows(staged), f"{root}/windows",
-                         f"{root}/_checkpoints/windows"))
-    windows = read_latest(spark, f"{root}/windows", ["wiki", "window_start"],
-                          _schema("wiki string, window_start timestamp, rows bigint, rejected bigint"))
-    return gold.alerts(windows)
+    return run_windows(spark, gold.rejection_windows(staged), f"{root}/alerts", f"{root}/_checkpoints/alerts",
+                       gold.alerts)
 
 
 def late_arrivals_stream_job(spark, tables_dir):

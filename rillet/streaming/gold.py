@@ -1,14 +1,13 @@
 """Gold streams: event-time windows, sessions, enrichment, alerts and running totals.
 
-They read the valid table (or bronze) incrementally.  Aggregates run in
-update mode into a keyed changelog (see `sinks.upsert_changelog`), so the
-current result holds every window, including those the watermark has not yet
-closed; the watermark still bounds the state kept for open windows.
+They read the valid table (or bronze) incrementally.  Windows are appended once
+the watermark has passed them (see `sinks.run_windows`); running totals go to a
+keyed changelog (see `sinks.upsert_changelog`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet import schemas
@@ -22,22 +21,22 @@ def valid_table_stream(spark: SparkSession, valid_path: str) -> DataFrame:
     return read_stream(spark, valid_path, schemas.VALID).select(*schemas.VALID.names)
 
 
+def counted_windows(rows: DataFrame, total: str, part: str, condition: Column, time_col: str, delay: str,
+                    length: str, slide: str | None = None) -> DataFrame:
+    """Per wiki and time window, the number of rows as `total` and of those meeting `condition` as `part`."""
+    # A sum and not a second count: stored state names its columns by their function.
+    agg = (rows.withWatermark(time_col, delay).groupBy("wiki", F.window(time_col, length, slide).alias("w"))
+           .agg(F.count(F.lit(1)).alias(total), F.sum(F.when(condition, 1).otherwise(0)).alias(part)))
+    return agg.select("wiki", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), total, part)
+
+
 def hourly_windows(valid: DataFrame, delay: str) -> DataFrame:
-    agg = (valid.withWatermark("meta_dt", delay)
-           .groupBy("wiki", F.window("meta_dt", "1 hour").alias("w"))
-           .agg(F.count(F.lit(1)).alias("events"),
-                F.count_if(F.col("type") == "edit").alias("edits")))
-    return agg.select("wiki", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "events", "edits")
+    return counted_windows(valid, "events", "edits", F.col("type") == "edit", "meta_dt", delay, "1 hour")
 
 
 def sliding_windows(valid: DataFrame, delay: str, length: str = "60 minutes",
                     slide: str = "15 minutes") -> DataFrame:
-    agg = (valid.withWatermark("meta_dt", delay)
-           .groupBy("wiki", F.window("meta_dt", length, slide).alias("w"))
-           .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("bot")).alias("bot_events")))
-    return agg.select("wiki", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "events", "bot_events")
+    return counted_windows(valid, "events", "bot_events", F.col("bot"), "meta_dt", delay, length, slide)
 
 
 def editor_sessions(valid: DataFrame, gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
@@ -102,10 +101,7 @@ def enrich(valid: DataFrame, current_dimension: DataFrame) -> DataFrame:
 
 def rejection_windows(staged: DataFrame, delay: str = "10 minutes",
                       length: str = "5 minutes") -> DataFrame:
-    agg = (staged.withWatermark("_bronze_loaded_at", delay)
-           .groupBy("wiki", F.window("_bronze_loaded_at", length).alias("w"))
-           .agg(F.count(F.lit(1)).alias("rows"), F.count_if(~is_valid()).alias("rejected")))
-    return agg.select("wiki", F.col("w.start").alias("window_start"), "rows", "rejected")
+    return counted_windows(staged, "rows", "rejected", ~is_valid(), "_bronze_loaded_at", delay, length)
 
 
 def alerts(windows: DataFrame, min_rows: int = 20, share: float = 0.2) -> DataFrame:

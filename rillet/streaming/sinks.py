@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rillet.sources.tables import read_if_written
 
 BATCH_COL = "_batch_id"
+#: Batch that holds the windows still open when a run ended.
+CLOSING_BATCH = -1
 
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -108,6 +110,25 @@ def upsert_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str
     return write_batches(df, path, checkpoint, output_mode=output_mode, available_now=available_now)
 
 
+def run_windows(spark: SparkSession, windows: DataFrame, path: str, checkpoint: str,
+                rows: Callable[[DataFrame], DataFrame] = lambda windows: windows) -> DataFrame:
+    """Append what `rows` makes of each finished window, and return the table.
+
+    `windows` counts by one key and a window, as `gold.counted_windows` does.
+    When the input ends, the windows still open are read from the query's state
+    and stored as a closing batch.  The next run replaces that batch, so a window
+    that grows or finishes later is never stored twice.
+    """
+    run(write_batches(windows, path, checkpoint, rows))
+    key, start, end, *counts = windows.columns
+    still_open = (spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
+                  .toDF(key, "_window", *counts)
+                  .select(key, F.col("_window.start").alias(start), F.col("_window.end").alias(end), *counts))
+    closing = rows(still_open)
+    closing.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={CLOSING_BATCH}")
+    return spark.read.schema(closing.schema).parquet(path).select(*closing.columns)
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Current rows of a changelog table: per key, the row of the newest batch."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])

@@ -124,3 +124,23 @@ def test_flow_reports_counts_and_registers_tables(spark):
     assert spark.table("flowtest_silver_valid").count() == 2
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES flowtest_silver_rejected").collect()}
     assert props.get("layer") == "silver"
+
+
+def test_windows_are_appended_once_over_restarts(spark):
+    from rillet.streaming import gold
+    from rillet.streaming.sinks import run_windows
+
+    root = tempfile.mkdtemp(prefix="rillet-windows-")
+    arrivals = [["10:00", "10:30", "11:10"], ["11:20", "15:00"], ["15:30", "18:05"], []]
+    seen = []
+    for i, times in enumerate(arrivals):
+        if times:
+            _write_file(spark, f"{root}/bronze", i, [event(t, t, type="log" if t[3:] == "30" else "edit") for t in times])
+        staged = S.stage_events(S.bronze_stream(spark, f"{root}/bronze"), Settings())
+        out = run_windows(spark, gold.hourly_windows(staged, "2 hours"), f"{root}/out", f"{root}/ckpt")
+        seen += times
+        hours = {t[:2]: [u for u in seen if u[:2] == t[:2]] for t in seen}
+        want = sorted((int(h), len(own), sum(u[3:] != "30" for u in own)) for h, own in hours.items())
+        assert sorted((r.window_start.hour, r.events, r.edits) for r in out.collect()) == want
+    finished = spark.read.parquet(f"{root}/out").filter("_batch_id >= 0")
+    assert {r.window_start.hour for r in finished.collect()} == {10, 11, 15}

@@ -16,37 +16,27 @@ from rillet.plans.silver import (
     BRONZE_TABLE,
     STAGED_EVENTS_SQL,
     rejected_events,
-    staged_events,
     valid_events,
-    write_silver_table,
 )
+from rillet.settings import Settings, resolve
 from rillet.sources.landing import to_bronze
 from rillet.sources.tables import read_table, table_path
-from rillet.streaming.sinks import register_table
+from rillet.streaming.silver import FlowPaths, register_flow_tables, run_flow
 from rillet.workspace import new_run_dir, shared_root
 
-VALID_TABLE = "rillet_silver_valid"
-REJECTED_TABLE = "rillet_silver_rejected"
 
+def full_refresh(spark: SparkSession, bronze_path: str, root: str, settings: Settings,
+                 glob: str | None = None) -> FlowPaths:
+    """Rebuild both silver tables from all of bronze, then repoint the catalog tables.
 
-def _point_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
-    """Point a catalog table at a freshly written folder (the old folder stays as it was)."""
-    register_table(spark, name, location, "Silver change events rebuilt from all of bronze", schema,
-                   {"layer": "silver", "rebuilt": "full_refresh"}, ("dt",))
-
-
-def full_refresh(spark: SparkSession, staged: DataFrame, root: str) -> dict[str, str]:
-    """Rebuild both silver tables into new folders, then repoint the tables.
-
-    Nothing of the previous build or its stream state is reused; the catalog
-    tables move to the new folders only after both writes succeeded.
+    The flow runs into a new folder with new checkpoints, so nothing of the
+    previous build or its stream state is reused.  It takes all of bronze in one
+    micro-batch, which deduplicates events however far apart their copies are.
+    `run_flow` on the returned paths goes on with what arrives later.
     """
-    run = uuid.uuid4().hex[:12]
-    paths = {"valid": f"{root}/valid-{run}", "rejected": f"{root}/rejected-{run}"}
-    write_silver_table(spark, valid_events(staged), schemas.VALID, "valid", paths["valid"])
-    write_silver_table(spark, rejected_events(staged), schemas.REJECTED, "rejected", paths["rejected"])
-    _point_table(spark, VALID_TABLE, paths["valid"], schemas.VALID)
-    _point_table(spark, REJECTED_TABLE, paths["rejected"], schemas.REJECTED)
+    paths = FlowPaths(f"{root}/rebuilt-{uuid.uuid4().hex[:12]}")
+    run_flow(spark, bronze_path, paths, settings, glob)
+    register_flow_tables(spark, paths)
     return paths
 
 
@@ -59,8 +49,9 @@ def _rebuilt(spark: SparkSession, table: str, label: str) -> DataFrame:
 
 def silver_full_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the valid and rejected tables from all of bronze and report what was rebuilt."""
-    full_refresh(spark, staged_events(spark, tables_dir), f"{shared_root(spark)}/rillet/silver")
-    return _rebuilt(spark, VALID_TABLE, "valid").unionByName(_rebuilt(spark, REJECTED_TABLE, "rejected"))
+    full_refresh(spark, tables_dir, f"{shared_root(spark)}/rillet/silver", resolve(spark), f"{BRONZE_TABLE}.parquet")
+    return _rebuilt(spark, "rillet_silver_valid", "valid").unionByName(
+        _rebuilt(spark, "rillet_silver_rejected", "rejected"))
 
 
 def dry_run_schemas_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ from rillet.operators.percentiles import exact_percentiles
 from rillet.operators.reports import watermark_lag
 from rillet.operators.schema import enforce_not_null, strict_bigint
 from rillet.plans.maintenance import full_refresh
-from rillet.plans.silver import staged_events, valid_from_bronze
-from rillet.streaming.silver import FlowPaths, read_table_rows
+from rillet.plans.silver import valid_from_bronze
+from rillet.settings import Settings
+from rillet.streaming.silver import FlowPaths, read_table_rows, run_flow
+from tests.rows import bronze_df, bronze_row
 
 
 def test_text_must_end_with_the_pattern(spark):
@@ -26,12 +28,21 @@ def test_text_must_end_with_the_pattern(spark):
 
 
 @pytest.mark.parametrize("rejected", [True, False])
-def test_silver_tables_may_be_empty(spark, sf0001, tmp_path, rejected):
-    staged = staged_events(spark, sf0001).filter((F.size("_dq_failure_reasons") > 0) == rejected)
-    paths = full_refresh(spark, staged, str(tmp_path))
+def test_refreshed_tables_may_be_empty_and_go_on(spark, tmp_path, rejected):
+    def land(*keys):
+        rows = [bronze_row(_event_id=k, title=None if rejected else "t") for k in keys]
+        bronze_df(spark, rows).write.mode("append").parquet(bronze)
+
+    bronze = str(tmp_path / "bronze")
+    land("a", "b")
+    paths = full_refresh(spark, bronze, str(tmp_path), Settings())
     empty, full = ("valid", "rejected") if rejected else ("rejected", "valid")
-    assert spark.table(f"rillet_silver_{empty}").count() == 0 and spark.table(f"rillet_silver_{full}").count() > 0
-    assert read_table_rows(spark, paths[empty], schemas.TABLES[empty]).count() == 0
+    assert spark.table(f"rillet_silver_{empty}").count() == 0 and spark.table(f"rillet_silver_{full}").count() == 2
+    land("c")
+    run_flow(spark, bronze, paths, Settings())
+    kept = read_table_rows(spark, getattr(paths, full), schemas.TABLES[full])
+    assert sorted(r._event_id for r in kept.collect()) == ["a", "b", "c"]
+    assert read_table_rows(spark, getattr(paths, empty), schemas.TABLES[empty]).count() == 0
 
 
 def test_unreadable_table_is_an_error(spark, tmp_path):

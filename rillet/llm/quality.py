@@ -146,7 +146,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, fitted_per_class: int = FI
         yield pd.DataFrame({"feature": used, "bad": seen[0][used], "good": seen[1][used], "row": None})
         yield pd.DataFrame({"feature": [FEATURES], "bad": n[:1], "good": n[1:], "row": None})
 
-    found = materialize(docs.join(marked, "doc_id").select("text", "quality", "fitted")
+    # Labels grow with the documents, so they are never sent to every task.
+    found = materialize(docs.join(marked.hint("merge"), "doc_id").select("text", "quality", "fitted")
                         .mapInPandas(count, "feature int, bad bigint, good bigint, row binary"))
     sums = found.filter("feature >= 0").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     counts = np.full((2, FEATURES + 1), SMOOTHING)

@@ -1,10 +1,11 @@
 """Main text of web pages, with a style tree for each site.
 
-The pages of a host are merged into one tree whose nodes are the element paths
-of their text blocks.  A node whose text hardly varies from page to page is
-boilerplate: its importance is the entropy of its texts, from 0 (always the
-same) to 1 (never twice the same).  Branches of low importance are removed from
-each page, together with those whose element or name says what they are.
+The different pages of a host are merged into one tree whose nodes are the
+element paths of their text blocks, with the single texts as leaves.  A text's
+importance falls from 1, on one page only, to 0, on all pages that have its
+element; that of an element is the mean over its texts.  Texts of low importance
+are removed from each page, together with parts whose element or name says what
+they are.  A text that few pages have always stays.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ MAIN = {"article", "main"}
 FLOW = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre", "figure",
         "figcaption", "table", "thead", "tbody", "tr", "td", "th"}
 
-#: Below this entropy a node is boilerplate, if so many pages have it.
+#: Below this importance a text is boilerplate, if so many different pages have it.
 IMPORTANCE = 0.5
 PAGES = 5
 #: Tasks that the pages of one host are spread over.
@@ -123,14 +124,20 @@ def text_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     return blocks
 
 
-def main_text(html: str | None, unimportant: frozenset[str] = frozenset()) -> str:
-    """Blocks of the article joined by empty lines, without the site's unimportant paths.
-
-    A page without an article element is taken whole.
-    """
+def article_blocks(html: str | None) -> list[tuple[str, bool, str]]:
+    """The blocks inside article elements; a page without one is taken whole."""
     blocks = text_blocks(html)
-    inside = [b for b in blocks if any(step.split(".")[0] in MAIN for step in b[0].split("/"))]
-    return "\n\n".join(text for path, own, text in inside or blocks if own or path not in unimportant)
+    return [b for b in blocks if any(step.split(".")[0] in MAIN for step in b[0].split("/"))] or blocks
+
+
+def _digest(*parts: str) -> int:
+    return xxhash.xxh64_intdigest("\0".join(parts)) >> 1
+
+
+def main_text(html: str | None, unimportant: frozenset[int] = frozenset()) -> str:
+    """Blocks of the article joined by empty lines, without the site's unimportant texts."""
+    return "\n\n".join(text for path, own, text in article_blocks(html)
+                       if own or not unimportant or _digest(path, text) not in unimportant)
 
 
 def site(url: Column) -> Column:
@@ -139,22 +146,39 @@ def site(url: Column) -> Column:
     return F.when(host != "", host)
 
 
-def unimportant_paths(pages: DataFrame) -> DataFrame:
-    """For each host, the paths whose texts hardly vary over at least PAGES pages."""
-    def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def unimportant_texts(pages: DataFrame) -> DataFrame:
+    """For each host, the digests of texts that its pages repeat.
+
+    Pages with the same article are one page, and a text counts once a page.  The
+    more the texts of an element vary, the more pages must have one to remove it.
+    """
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(host, path, xxhash.xxh64_intdigest(text) >> 1) for host, html in zip(batch["host"], batch["html"])
-                    for path, own, text in text_blocks(html) if not own]
-            yield pd.DataFrame(rows, columns=["host", "path", "digest"])
+            rows = []
+            for host, html in zip(batch["host"], batch["html"]):
+                blocks = article_blocks(html)
+                texts = {(_digest(path), _digest(path, text)) for path, own, text in blocks if not own}
+                if texts:
+                    texts |= {(node, node) for node, _ in texts}  # counts the pages that have the element
+                    nodes, digests = zip(*texts)
+                    rows.append((host, _digest(*(part for path, _, text in blocks for part in (path, text))), nodes, digests))
+            yield pd.DataFrame(rows, columns=["host", "page", "nodes", "digests"])
 
     texts = (pages.select(site(F.col("url")).alias("host"), "html").filter("host IS NOT NULL")
-             .mapInPandas(nodes, "host string, path string, digest bigint")
-             .groupBy("host", "path", "digest").agg(F.count(F.lit(1)).alias("n")))
-    total = F.sum("n")
-    entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
-    return (texts.groupBy("host", "path").agg(total.alias("pages"), (entropy / F.log(total)).alias("importance"))
-            .filter((F.col("pages") >= PAGES) & (F.col("importance") < IMPORTANCE))
-            .groupBy("host").agg(F.collect_list("path").alias("unimportant")))
+             .mapInPandas(merged, "host string, page bigint, nodes array<bigint>, digests array<bigint>")
+             .dropDuplicates(["host", "page"])
+             .select("host", F.inline(F.arrays_zip(F.col("nodes").alias("node"), F.col("digests").alias("digest"))))
+             .groupBy("host", "node", "digest").agg(F.count(F.lit(1)).alias("n")))
+    single = F.col("digest") != F.col("node")
+    elements = texts.groupBy("host", "node").agg(
+        F.max(F.when(~single, F.col("n"))).alias("pages"),
+        (F.sum(F.when(single, F.col("n") * F.log("n"))) / F.sum(F.when(single, F.col("n")))).alias("repeated"),
+        F.collect_list(F.when(single & (F.col("n") >= PAGES), F.struct("digest", "n"))).alias("texts"))
+    importance = 1 - F.col("repeated") / F.log("pages")
+    return (elements.filter(F.size("texts") > 0)
+            .select("host", F.log("pages").alias("most"), importance.alias("importance"), F.inline("texts"))
+            .filter(1 - F.log("n") / F.col("most") < 1 - F.greatest("importance", F.lit(IMPORTANCE)))
+            .groupBy("host").agg(F.collect_list("digest").alias("unimportant")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -172,7 +196,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     kept = [c for c in pages.columns if c not in ("text", "n_chars")]
     return (pages.withColumn("_host", site(F.col("url")))
             .withColumn("_share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)))
-            .join(unimportant_paths(pages).select(F.col("host").alias("_host"), "unimportant", F.explode(
+            .join(unimportant_texts(pages).select(F.col("host").alias("_host"), "unimportant", F.explode(
                 F.sequence(F.lit(0).cast("bigint"), F.lit(SHARES - 1).cast("bigint"))).alias("_share")), ["_host", "_share"], "left")
             .withColumn("text", extract("html", "unimportant"))
             .select(*kept, "text", F.length("text").cast("bigint").alias("n_chars")))

@@ -90,6 +90,15 @@ def test_main_text_without_boilerplate(spark):
     assert [found[k].text for k in range(8)] == [f"Text number {k}" for k in range(8)]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<article><div><h1>{0}</h1>" + "".join(f"<p>{{0}} {k}</p>" for k in range(9)) + "<p>x</p>" * 9 + "</div></article>"
+    rows = [(k, f"http://h.example/{k}", page.format("copy" if k < 300 else f"page {k}")) for k in range(303)]
+    found = extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in found:
+        title = "copy" if r.page_id < 300 else f"page {r.page_id}"
+        assert r.text.split("\n\n") == [title, *(f"{title} {k}" for k in range(9)), *["x"] * 9]
+
+
 def test_pipeline_on_odd_documents(spark, documents, tmp_path):
     folder = str(tmp_path)
     docs = documents.drop("score", "fp")

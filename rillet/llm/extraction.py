@@ -43,13 +43,12 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
         "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 MAIN = {"article", "main"}
-#: Text elements; right below the article they are its own text, however often a site repeats it.
-FLOW = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre", "figure",
-        "figcaption", "table", "thead", "tbody", "tr", "td", "th"}
 
 #: Below this importance a text is boilerplate, if so many different pages have it.
 IMPORTANCE = 0.5
 PAGES = 5
+#: An article with a smaller share of important blocks is a copy.
+COPIED = 0.25
 #: Tasks that the pages of one host are spread over.
 SHARES = 32
 
@@ -64,13 +63,13 @@ def _signature(tag: str, attributes: str) -> tuple[str, bool]:
         not words.isdisjoint(ASIDE_NAMES) and tag not in ("html", "body") and tag not in MAIN)
 
 
-def text_blocks(html: str | None) -> list[tuple[str, bool, str]]:
-    """Blocks of a page in order: path, whether it is the article's own text, and text.
+def text_blocks(html: str | None) -> list[tuple[str, str]]:
+    """Blocks of a page in order: path and text.
 
     Blocks in named menus, headers, adverts and the like are left out.
     """
     html = html or ""
-    blocks: list[tuple[str, bool, str]] = []
+    blocks: list[tuple[str, str]] = []
     open_tags: list[tuple[str, str, bool]] = []
     parts: list[str] = []
     hidden, at = 0, 0
@@ -79,10 +78,7 @@ def text_blocks(html: str | None) -> list[tuple[str, bool, str]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            tags = [t for t, _, _ in open_tags]
-            top = next((k for k, t in enumerate(tags) if t in MAIN), None)
-            own = top is not None and all(t in FLOW or t in MAIN for t in tags[top:])
-            blocks.append(("/".join(s for _, s, _ in open_tags), own, text))
+            blocks.append(("/".join(s for _, s, _ in open_tags), text))
 
     def close(n: int) -> None:
         nonlocal hidden
@@ -124,10 +120,14 @@ def text_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     return blocks
 
 
-def article_blocks(html: str | None) -> list[tuple[str, bool, str]]:
+def _in_article(path: str) -> bool:
+    return any(step.split(".")[0] in MAIN for step in path.split("/"))
+
+
+def article_blocks(html: str | None) -> list[tuple[str, str]]:
     """The blocks inside article elements; a page without one is taken whole."""
     blocks = text_blocks(html)
-    return [b for b in blocks if any(step.split(".")[0] in MAIN for step in b[0].split("/"))] or blocks
+    return [b for b in blocks if _in_article(b[0])] or blocks
 
 
 def _digest(*parts: str) -> int:
@@ -135,9 +135,15 @@ def _digest(*parts: str) -> int:
 
 
 def main_text(html: str | None, unimportant: frozenset[int] = frozenset()) -> str:
-    """Blocks of the article joined by empty lines, without the site's unimportant texts."""
-    return "\n\n".join(text for path, own, text in article_blocks(html)
-                       if own or not unimportant or _digest(path, text) not in unimportant)
+    """Blocks of the article joined by empty lines, without the site's unimportant texts.
+
+    An article that would lose nearly all its blocks is an edited copy of others, and stays whole.
+    """
+    blocks = article_blocks(html)
+    kept = [b for b in blocks if _digest(*b) not in unimportant] if unimportant else blocks
+    if len(kept) < COPIED * len(blocks) and _in_article(blocks[0][0]):
+        kept = blocks
+    return "\n\n".join(text for _, text in kept)
 
 
 def site(url: Column) -> Column:
@@ -157,11 +163,11 @@ def unimportant_texts(pages: DataFrame) -> DataFrame:
             rows = []
             for host, html in zip(batch["host"], batch["html"]):
                 blocks = article_blocks(html)
-                texts = {(_digest(path), _digest(path, text)) for path, own, text in blocks if not own}
+                texts = {(_digest(path), _digest(path, text)) for path, text in blocks}
                 if texts:
                     texts |= {(node, node) for node, _ in texts}  # counts the pages that have the element
                     nodes, digests = zip(*texts)
-                    rows.append((host, _digest(*(part for path, _, text in blocks for part in (path, text))), nodes, digests))
+                    rows.append((host, _digest(*(part for block in blocks for part in block)), nodes, digests))
             yield pd.DataFrame(rows, columns=["host", "page", "nodes", "digests"])
 
     texts = (pages.select(site(F.col("url")).alias("host"), "html").filter("host IS NOT NULL")

@@ -99,6 +99,19 @@ def test_copies_of_a_page_keep_their_text(spark):
         assert r.text.split("\n\n") == [title, *(f"{title} {k}" for k in range(9)), *["x"] * 9]
 
 
+def test_repeated_lines_leave_articles_and_plain_pages(spark):
+    notice = "<p>Read more every week</p>"
+    rows = [(k, "http://a.example/", f"<article><h1>Title {k}</h1><p>Text {k}</p>{notice}</article>") for k in range(20)]
+    rows += [(k, "http://b.example/", f"<div><p>Text {k}</p></div><div><ul><li>Link {k % 3}<li>Link {3 + k % 2}</ul></div>")
+             for k in range(20, 60)]
+    edited = "<article>" + "".join(f"<p>Part {k}</p>" for k in range(9)) + "<p>Edit {}</p></article>"
+    rows += [(k, "http://c.example/", edited.format(k)) for k in range(60, 80)]
+    found = extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    want = [lambda k: f"Title {k}\n\nText {k}", lambda k: f"Text {k}",
+            lambda k: "\n\n".join([*(f"Part {n}" for n in range(9)), f"Edit {k}"])]
+    assert all(r.text == want[(r.page_id >= 20) + (r.page_id >= 60)](r.page_id) for r in found)
+
+
 def test_pipeline_on_odd_documents(spark, documents, tmp_path):
     folder = str(tmp_path)
     docs = documents.drop("score", "fp")

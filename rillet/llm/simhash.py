@@ -217,10 +217,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates.
 
-    Rows repeating a doc_id are one document.  A row without doc_id comes after
+    Rows with the same doc_id and text are one document; a doc_id used for
+    different texts names several.  A row without doc_id comes after
     all others of its group, so it stays only where none of them has one.
     """
-    named = docs.withColumn("_name", document_name())
+    named = docs.withColumn("_name", F.struct(document_name().alias("id"), F.xxhash64("text").alias("text")))
     groups = near_duplicates(named.select(F.col("_name").alias("doc_id"), "text"), shingle_words, radius)
     kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_name")).distinct()
     return named.join(kept, "_name", "left_semi").dropDuplicates(["_name"]).select(*docs.columns)

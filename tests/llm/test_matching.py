@@ -59,6 +59,12 @@ def test_one_document_of_each_group_stays(documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(groups)
 
 
+def test_texts_that_share_an_id_all_stay(spark):
+    rows = [(1, made_text(1)), (1, made_text(2)), (1, made_text(2)), (2, made_text(2)), (2, made_text(3))]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in kept.collect()) == sorted([rows[0], rows[1], rows[4]])
+
+
 def test_sketches_find_what_differs(documents):
     rows = {(r.doc_id, r.n_chars): r for r in sketches.compare_with_edits(documents).collect()}
     texts = sorted({(r.doc_id, r.text or "") for r in documents.collect() if r.doc_id is not None and r.doc_id != 21})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import decontamination, extraction, language, packing, pii, quality, simhash, sketches, warc
+from rillet.llm import clustering, decontamination, extraction, language, packing, phrases, pii, quality, simhash, sketches, tokens, warc
 from rillet.sources.tables import read_table
 from rillet.workspace import new_run_dir
 
@@ -82,3 +82,23 @@ def personal_data_job(spark: SparkSession, tables: str) -> DataFrame:
 def main_text_job(spark: SparkSession, tables: str) -> DataFrame:
     """The article of every page."""
     return extraction.extract_main_text(read_table(spark, tables, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def phrases_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The best phrases of every language."""
+    return phrases.find_phrases(read_table(spark, tables, "documents"))
+
+
+def token_files_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as token files, then read where each one lies."""
+    folder = new_run_dir(spark, "tokens")
+    tokens.write_tokens(read_table(spark, tables, "documents"), folder)
+    return tokens.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster all embeddings around sixteen centroids."""
+    found = clustering.cluster_vectors(read_table(spark, tables, "embeddings"))
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(components, 256).alias("centroid_sha256"))

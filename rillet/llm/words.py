@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 
 #: Words a worker remembers before it starts over, which bounds its memory.
 WORDS_KEPT = 1_000_000
+#: Longer words are worked out each time they occur.
+LONGEST_KEPT = 64
 #: Characters of text that are handled together.
 CHARS_AT_ONCE = 2_000_000
 
@@ -20,7 +22,9 @@ class WordMemo(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.kept:
             self.clear()
-        found = self[word] = self.make(word)
+        found = self.make(word)
+        if len(word) <= LONGEST_KEPT:
+            self[word] = found
         return found
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -28,7 +29,13 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*[f"`{c}`" for c in schema.names])
 
 
-def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def any_of(column: str, values: list) -> Column:
+    """The column has one of the values, NULL among them, in a form that prunes partitions."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
     """The table at `path`, or None if nothing was written there yet; other failures are raised."""
     try:
         return spark.read.schema(schema).parquet(path)

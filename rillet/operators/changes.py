@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rillet.functions import checks
 from rillet.functions.text import normalize_unicode
 from rillet.operators.quality import event_rules
+from rillet.operators.shape import truncated_seconds
 from rillet.schemas import CHANGE_DATA_COLUMNS
 from rillet.settings import Settings
 
@@ -116,25 +117,76 @@ def deleted_events(changes: DataFrame) -> DataFrame:
         F.col("_version").alias("deleted_version"), "_event_id", *DATA)
 
 
+def corrected_events(deciding: DataFrame, settings: Settings | None = None) -> DataFrame:
+    """The events that deciding changes leave in place, checked again: title and user are
+    NFC-normalized, and the future check compares with the commit time.
+
+    `_table` says whether an event passed.
+    """
+    cols = {c: F.col(c) for c in ["_event_id", *DATA]}
+    cols["_bronze_loaded_at"] = F.col("_commit_timestamp")
+    reasons = checks.failure_reasons(event_rules(cols, settings or Settings(), as_of=F.col("_commit_timestamp")))
+    return deciding.filter(F.col("_change_type") != "delete").select(
+        F.when(F.size(reasons) == 0, F.lit("valid")).otherwise(F.lit("rejected")).alias("_table"),
+        "_event_id",
+        *[normalize_unicode(c).alias(c) if c in ("title", "user") else F.col(c) for c in DATA],
+        reasons.alias("_dq_failure_reasons"))
+
+
 def apply_changes(tables: DataFrame, changes: DataFrame, settings: Settings | None = None) -> DataFrame:
     """Merge upstream changes into the silver tables.
 
     `tables` holds rows of both tables with `_table` and `_dq_failure_reasons`.
     A deciding delete removes the key; any other deciding change replaces all
-    rows of the key with one rechecked row (title and user NFC-normalized, the
-    future check against the commit time), placed by its verdict.  Applying
+    rows of the key with one rechecked row, placed by its verdict.  Applying
     the same changes twice gives the same result.
     """
-    settings = settings or Settings()
     win = deciding_changes(changes)
     kept = tables.join(win.select("_event_id"), "_event_id", "left_anti")
-    upserts = win.filter(F.col("_change_type") != "delete")
-    cols = {c: F.col(c) for c in ["_event_id", *DATA]}
-    cols["_bronze_loaded_at"] = F.col("_commit_timestamp")
-    reasons = checks.failure_reasons(event_rules(cols, settings, as_of=F.col("_commit_timestamp")))
-    fresh = upserts.select(
-        F.when(F.size(reasons) == 0, F.lit("valid")).otherwise(F.lit("rejected")).alias("_table"),
-        "_event_id",
-        *[normalize_unicode(c).alias(c) if c in ("title", "user") else F.col(c) for c in DATA],
-        reasons.alias("_dq_failure_reasons"))
+    fresh = corrected_events(win, settings)
     return kept.select(*fresh.columns).unionByName(fresh)
+
+
+def reconcile(tables: DataFrame, changes: DataFrame) -> DataFrame:
+    """Events on which the silver tables disagree with the upstream change log.
+
+    `tables` has the rows of both tables with `_table`.  status is `undeleted` for an
+    event that upstream deleted and a table still has, `missing` for one in neither
+    table, `rejected` for one in the rejected table only, and `outdated` for a valid
+    one with other values; `fields` names these.  Times are compared by whole seconds.
+    """
+    def comparable(row: str, normalize: bool) -> Column:
+        cols = {c: F.col(f"{row}.{c}" if row else c) for c in DATA}
+        cols |= {c: truncated_seconds(cols[c]) for c in ("timestamp", "meta_dt")}
+        if normalize:
+            cols |= {c: normalize_unicode(cols[c]) for c in ("title", "user")}
+        return F.struct(*[c.alias(n) for n, c in cols.items()])
+
+    upstream = deciding_changes(changes)
+    own = tables.join(upstream.select("_event_id"), "_event_id", "left_semi").groupBy("_event_id").agg(
+        F.max(F.when(F.col("_table") == "valid", comparable("", False))).alias("valid"))
+    both = upstream.select("_event_id", (F.col("_change_type") != "delete").alias("live"), comparable("", True).alias("wanted")).join(
+        own.withColumn("stored", F.lit(True)), "_event_id", "left")
+    fields = F.array_compact(F.array(*[F.when(~F.col(f"wanted.{c}").eqNullSafe(F.col(f"valid.{c}")), F.lit(c)) for c in DATA]))
+    status = (F.when(~F.col("live"), F.when(F.col("stored"), "undeleted")).when(F.col("stored").isNull(), "missing")
+              .when(F.col("valid").isNull(), "rejected").when(F.size(fields) > 0, "outdated"))
+    return both.select("_event_id", status.alias("status"), F.when(status == "outdated", fields).otherwise(
+        F.array().cast("array<string>")).alias("fields")).filter("status IS NOT NULL")
+
+
+def erase(bronze: DataFrame, changes: DataFrame) -> DataFrame:
+    """Bronze rows without the events that upstream deleted and the editor names that it hid.
+
+    An event whose deciding change is a delete loses all its rows; where another
+    deciding change has no user, the rows lose theirs.  All else stays as stored.
+    """
+    hidden = removals(changes)
+    marked = bronze.join(hidden, "_event_id", "left")
+    user = F.when(F.col("_deleted").isNull(), F.col("user")).alias("user")
+    return marked.filter(~F.coalesce("_deleted", F.lit(False))).select(*[user if c == "user" else F.col(f"`{c}`") for c in bronze.columns])
+
+
+def removals(changes: DataFrame) -> DataFrame:
+    """Event ids of which upstream removed something: everything (`_deleted`) or the editor's name."""
+    gone = F.col("_change_type") == "delete"
+    return deciding_changes(changes).filter(gone | F.col("user").isNull()).select("_event_id", gone.alias("_deleted"))

@@ -75,6 +75,16 @@ class EditSummary:
         self.changed(summarize_shares(own), self.read(spark, batch)).write.mode("overwrite").parquet(
             f"{self.path}/groups/{BATCH}={batch}")
 
+    def restated(self, spark: SparkSession, batch: int) -> DataFrame:
+        """The groups that a batch changed, with their values before and after; a side without edits has NULLs."""
+        names = ["edits", "editors", "net"]
+        after = self._stored(spark, "groups", SUMMARY).filter(F.col(BATCH) == batch).select(
+            *GROUP, *[F.when(F.col("total_edits") > 0, F.col(c)).alias(f"{n}_after") for n, c in zip(names, VALUES)])
+        before = self.read(spark, batch).toDF("_wiki", "_dt", *[f"{n}_before" for n in names])
+        both = after.join(before, after["wiki"].eqNullSafe(before["_wiki"]) & after["dt"].eqNullSafe(before["_dt"]), "left")
+        return both.filter("edits_before IS NOT NULL OR edits_after IS NOT NULL").select(
+            *GROUP, *[f"{n}_{side}" for n in names for side in ("before", "after")])
+
     @staticmethod
     def changed(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         """The rows of `fresh` whose values are not stored yet."""

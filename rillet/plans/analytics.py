@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import approx, graph, models
+from rillet.operators import approx, editors, graph, models
 from rillet.operators.quality import route_rejected
 from rillet.plans.changes import change_log
 from rillet.plans.silver import STAGED_EVENTS_SQL, staged_events, valid_from_bronze
@@ -99,6 +99,16 @@ def edit_volume_forecast_job(spark, tables_dir):
     return models.edit_volume_forecast(valid_from_bronze(spark, tables_dir, ["type", "wiki", "dt"]))
 
 
+def editor_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of first activity and day since then, how many of the people are active."""
+    return editors.editor_retention(valid_from_bronze(spark, tables_dir, ["user", "bot", "dt"]))
+
+
+def wiki_editor_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shared editors and similarity of every two wikis with any in common."""
+    return editors.wiki_overlap(valid_from_bronze(spark, tables_dir, ["user", "bot", "wiki"]))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _W = "WITH " + STAGED_EVENTS_SQL
@@ -107,3 +117,20 @@ HEAVY_HITTER_PAGES_SQL = _W + """
 SELECT wiki, title, count(*) AS est_events FROM valid GROUP BY wiki, title
 HAVING count(*) >= 0.001 * (SELECT count(*) FROM valid)
 """
+_PEOPLE = "WITH " + STAGED_EVENTS_SQL + """
+, people AS (SELECT DISTINCT "user", wiki, dt FROM valid WHERE "user" IS NOT NULL AND bot IS NOT TRUE)"""
+EDITOR_RETENTION_SQL = _PEOPLE + """,
+days AS (SELECT DISTINCT "user", dt, min(dt) OVER (PARTITION BY "user") AS cohort_dt FROM people WHERE dt IS NOT NULL),
+cohorts AS (SELECT cohort_dt, count(DISTINCT "user") AS cohort_size FROM days GROUP BY cohort_dt)
+SELECT cohort_dt, CAST(dt - cohort_dt AS INTEGER) AS day_number, cohort_size, count(*) AS active, count(*) / cohort_size AS retention
+FROM days JOIN cohorts USING (cohort_dt) GROUP BY cohort_dt, dt, cohort_size
+"""
+WIKI_EDITOR_OVERLAP_SQL = _PEOPLE + """,
+members AS (SELECT DISTINCT "user", wiki FROM people),
+sizes AS (SELECT wiki, count(*) AS editors FROM members GROUP BY wiki),
+pairs AS (SELECT a.wiki AS wiki_a, b.wiki AS wiki_b, count(*) AS shared
+          FROM members a JOIN members b ON a."user" = b."user" AND a.wiki < b.wiki GROUP BY a.wiki, b.wiki)
+SELECT wiki_a, wiki_b, shared, a.editors AS editors_a, b.editors AS editors_b,
+       shared / (a.editors + b.editors - shared) AS jaccard
+FROM pairs JOIN sizes a ON a.wiki = wiki_a JOIN sizes b ON b.wiki = wiki_b
+"""

@@ -75,6 +75,11 @@ def apply_changes_job(spark, tables_dir):
                            resolve(spark))
 
 
+def source_reconciliation_job(spark, tables_dir):
+    """Events on which the silver tables and the upstream change log disagree."""
+    return C.reconcile(silver_tables(spark, tables_dir), change_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _DATA_SQL = ('id, type, title, "user", bot, wiki, timezone(\'UTC\', "timestamp") AS "timestamp", '
@@ -188,3 +193,22 @@ def apply_changes_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 APPLY_CHANGES_STREAM_SQL = APPLY_CHANGES_SQL
+_NFC = "array_to_string(list_transform(string_split({0}, chr(0)), lambda p: nfc_normalize(p)), chr(0))"
+_FIELD_PAIRS = [(c, f'w."{c}"', f'v."{c}"') for c in C.DATA]
+_FIELD_PAIRS = [(c, *(f"trunc(epoch_us({x}) / 1000000)" for x in own)) if c in ("timestamp", "meta_dt")
+                else (c, _NFC.format(own[0]), own[1]) if c in ("title", "user") else (c, *own) for c, *own in _FIELD_PAIRS]
+SOURCE_RECONCILIATION_SQL = "WITH " + STAGED_EVENTS_SQL + ", " + _DECIDING + f""",
+w AS (SELECT * REPLACE (timezone('UTC', "timestamp") AS "timestamp", timezone('UTC', meta_dt) AS meta_dt) FROM after),
+compared AS (
+  SELECT w._event_id, CASE
+      WHEN w._change_type = 'delete' THEN
+        CASE WHEN v._event_id IS NOT NULL OR w._event_id IN (SELECT _event_id FROM rejected) THEN 'undeleted' END
+      WHEN v._event_id IS NULL THEN
+        CASE WHEN w._event_id IN (SELECT _event_id FROM rejected WHERE _event_id IS NOT NULL) THEN 'rejected' ELSE 'missing' END
+      ELSE 'outdated' END AS status,
+    list_filter([{', '.join(f"CASE WHEN {a} IS DISTINCT FROM {b} THEN '{c}' END" for c, a, b in _FIELD_PAIRS)}],
+                lambda x: x IS NOT NULL) AS fields
+  FROM w LEFT JOIN valid v ON v._event_id = w._event_id)
+SELECT _event_id, status, CASE WHEN status = 'outdated' THEN fields ELSE []::VARCHAR[] END AS fields
+FROM compared WHERE status IS NOT NULL AND (status <> 'outdated' OR len(fields) > 0)
+"""

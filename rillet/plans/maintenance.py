@@ -17,27 +17,41 @@ from rillet.plans.silver import (
     STAGED_EVENTS_SQL,
     rejected_events,
     valid_events,
+    write_silver_table,
 )
 from rillet.settings import Settings, resolve
 from rillet.sources.landing import to_bronze
 from rillet.sources.tables import read_table, table_path
-from rillet.streaming.silver import FlowPaths, register_flow_tables, run_flow
+from rillet.streaming.layers import Layers, follow_bronze, has_later_batches, rejected_table, valid_table
+from rillet.streaming.silver import register_silver_tables
+from rillet.streaming.sinks import BATCH_COL
 from rillet.workspace import new_run_dir, shared_root
 
 
 def full_refresh(spark: SparkSession, bronze_path: str, root: str, settings: Settings,
-                 glob: str | None = None) -> FlowPaths:
+                 glob: str | None = None) -> Layers:
     """Rebuild both silver tables from all of bronze, then repoint the catalog tables.
 
-    The flow runs into a new folder with new checkpoints, so nothing of the
-    previous build or its stream state is reused.  It takes all of bronze in one
-    micro-batch, which deduplicates events however far apart their copies are.
-    `run_flow` on the returned paths goes on with what arrives later.
+    The layers start in a new folder with new checkpoints, so nothing of the previous
+    build is reused.  They take all of bronze in one micro-batch, which keeps the first
+    arrival of each event however far apart its copies are.  `follow_bronze` on the
+    returned layers goes on with what arrives later, and `publish_layers` shows it.
     """
-    paths = FlowPaths(f"{root}/rebuilt-{uuid.uuid4().hex[:12]}")
-    run_flow(spark, bronze_path, paths, settings, glob)
-    register_flow_tables(spark, paths)
-    return paths
+    layers = Layers(f"{root}/rebuilt-{uuid.uuid4().hex[:12]}")
+    follow_bronze(spark, bronze_path, layers, settings, glob=glob)
+    publish_layers(spark, layers)
+    return layers
+
+
+def publish_layers(spark: SparkSession, layers: Layers) -> None:
+    """Name the silver tables in the catalog as the layers hold them now."""
+    folders = {name: f"{layers.table(name)}/{BATCH_COL}=0" for name in ("valid", "rejected")}
+    # A layer's first micro-batch is a plain table; later ones are merged into a new copy.
+    if has_later_batches(spark, layers):
+        folders = {name: f"{layers.root}/published-{uuid.uuid4().hex[:12]}/{name}" for name in folders}
+        write_silver_table(spark, valid_table(spark, layers), schemas.VALID, "valid", folders["valid"])
+        write_silver_table(spark, rejected_table(spark, layers), schemas.REJECTED, "rejected", folders["rejected"])
+    register_silver_tables(spark, *folders.values())
 
 
 def _rebuilt(spark: SparkSession, table: str, label: str) -> DataFrame:

@@ -100,14 +100,20 @@ def _check_events(layers: Layers, settings: Settings, as_of: dt.datetime | None)
 
 
 def _follow(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
-            take: Callable[[DataFrame, int], None], max_files: int | None = None) -> None:
+            take: Callable[[DataFrame, int], None], max_files: int | None = None, glob: str | None = None) -> None:
     """Hand every file of a layer that was not taken yet to `take`, in micro-batches."""
-    if read_if_written(spark, source, schema) is None:
+    if not glob and read_if_written(spark, source, schema) is None:
         return
-    rows = read_stream(spark, source, schema, max_files=max_files).select(*schema.names)
+    rows = read_stream(spark, source, schema, glob, max_files).select(*schema.names)
     run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take).trigger(availableNow=True).start())
 
 
+def follow_bronze(spark: SparkSession, bronze: str, layers: Layers, settings: Settings, as_of: dt.datetime | None = None,
+                  max_files: int | None = None, glob: str | None = None) -> None:
+    """Carry new bronze files into the valid and rejected layers."""
+    _follow(spark, bronze, schemas.BRONZE, layers.checkpoint("events"), _check_events(layers, settings, as_of), max_files, glob)
+
+
 def run_layers(spark: SparkSession, landing: str, snapshots: str, layers: Layers, settings: Settings,
                as_of: dt.datetime | None = None, max_files: int | None = None) -> None:
     """Carry new landing files and snapshot files through all layers.
@@ -119,11 +125,15 @@ def run_layers(spark: SparkSession, landing: str, snapshots: str, layers: Layers
     ingest_landing(spark, landing, layers.table("bronze"), layers.checkpoint("bronze"))
     files = spark.readStream.schema(schemas.DIMENSION_FILE).json(snapshots)
     run(write_batches(files, layers.table("dimension"), layers.checkpoint("dimension"), type_snapshot))
-    _follow(spark, layers.table("bronze"), schemas.BRONZE, layers.checkpoint("events"),
-            _check_events(layers, settings, as_of), max_files)
+    follow_bronze(spark, layers.table("bronze"), layers, settings, as_of, max_files)
     _follow(spark, layers.table("valid"), VALID_LOG, layers.checkpoint("edit_summary"), layers.summary.add, max_files)
 
 
+def has_later_batches(spark: SparkSession, layers: Layers) -> bool:
+    """Whether the silver layers hold more than their first micro-batch."""
+    return any(read_if_written(spark, f"{layers.table(name)}/{BATCH_COL}=1", "dt date") is not None for name in ("valid", "rejected"))
+
+
 def valid_table(spark: SparkSession, layers: Layers) -> DataFrame:
     """The valid events as they stand."""
     log = _log(spark, layers.table("valid"))

@@ -128,14 +128,19 @@ def run_flow(spark: SparkSession, bronze_path: str, paths: FlowPaths, settings:
     return [r for r in counts.rows.get(str(valid_q.runId), []) if r["staged_rows"]]
 
 
-def register_flow_tables(spark: SparkSession, paths: FlowPaths, prefix: str = "rillet") -> None:
-    """Name the flow's tables in the catalog, tagged with their layer."""
-    register_table(spark, f"{prefix}_silver_valid", paths.valid,
+def register_silver_tables(spark: SparkSession, valid: str, rejected: str, prefix: str = "rillet",
+                           partition_by: tuple[str, ...] = ("dt",)) -> None:
+    """Name the two silver tables in the catalog, tagged with their layer."""
+    register_table(spark, f"{prefix}_silver_valid", valid,
                    "Valid change events: passed every check, first arrival per event id", schemas.VALID,
-                   {"layer": "silver", "quality": "validated"}, ("dt",))
-    register_table(spark, f"{prefix}_silver_rejected", paths.rejected,
+                   {"layer": "silver", "quality": "silver"}, partition_by)
+    register_table(spark, f"{prefix}_silver_rejected", rejected,
                    "Change events failing a quality check, with their reasons", schemas.REJECTED,
-                   {"layer": "silver", "quality": "rejected"}, ("dt",))
+                   {"layer": "silver", "quality": "silver", "subtype": "rejected"}, partition_by)
+
+
+def register_flow_tables(spark: SparkSession, paths: FlowPaths, prefix: str = "rillet") -> None:
+    register_silver_tables(spark, paths.valid, paths.rejected, prefix)
 
 
 def read_table_rows(spark: SparkSession, path: str, schema) -> DataFrame:

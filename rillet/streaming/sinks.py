@@ -78,8 +78,10 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str, sche
     if any(c.isPartition for c in spark.catalog.listColumns(fresh)):
         spark.catalog.recoverPartitions(fresh)
     if exists:
-        spark.sql(f"DROP TABLE {name}")
+        # The data of both stays where it is, and both have a name until the switch is over.
+        spark.sql(f"ALTER TABLE {name} RENAME TO {fresh}_before")
         spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+        spark.sql(f"DROP TABLE {fresh}_before")
 
 
 def write_batches(df: DataFrame, path: str, checkpoint: str,

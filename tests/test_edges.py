@@ -14,10 +14,11 @@ from rillet.operators.models import edit_volume_forecast, editor_clusters
 from rillet.operators.percentiles import exact_percentiles
 from rillet.operators.reports import watermark_lag
 from rillet.operators.schema import enforce_not_null, strict_bigint
-from rillet.plans.maintenance import full_refresh
-from rillet.plans.silver import valid_from_bronze
+from rillet.plans.maintenance import full_refresh, publish_layers
+from rillet.plans.silver import silver_valid_job, valid_from_bronze
 from rillet.settings import Settings
-from rillet.streaming.silver import FlowPaths, read_table_rows, run_flow
+from rillet.streaming.layers import follow_bronze
+from rillet.streaming.silver import FlowPaths, read_table_rows
 from tests.rows import bronze_df, bronze_row
 
 
@@ -35,14 +36,21 @@ def test_refreshed_tables_may_be_empty_and_go_on(spark, tmp_path, rejected):
 
     bronze = str(tmp_path / "bronze")
     land("a", "b")
-    paths = full_refresh(spark, bronze, str(tmp_path), Settings())
+    layers = full_refresh(spark, bronze, str(tmp_path), Settings())
     empty, full = ("valid", "rejected") if rejected else ("rejected", "valid")
     assert spark.table(f"rillet_silver_{empty}").count() == 0 and spark.table(f"rillet_silver_{full}").count() == 2
-    land("c")
-    run_flow(spark, bronze, paths, Settings())
-    kept = read_table_rows(spark, getattr(paths, full), schemas.TABLES[full])
-    assert sorted(r._event_id for r in kept.collect()) == ["a", "b", "c"]
-    assert read_table_rows(spark, getattr(paths, empty), schemas.TABLES[empty]).count() == 0
+    land("c", *([] if rejected else ["a"]))
+    follow_bronze(spark, bronze, layers, Settings())
+    publish_layers(spark, layers)
+    assert sorted(r._event_id for r in spark.table(f"rillet_silver_{full}").collect()) == ["a", "b", "c"]
+    assert spark.table(f"rillet_silver_{empty}").count() == 0
+
+
+def test_refreshed_table_is_the_valid_table(spark, sf001, tmp_path):
+    full_refresh(spark, sf001, str(tmp_path), Settings(), glob="change_events.parquet")
+    columns = [c for c in schemas.VALID.names if c != "_silver_loaded_at"]
+    rebuilt, built = spark.table("rillet_silver_valid").select(columns), silver_valid_job(spark, sf001).select(columns)
+    assert rebuilt.exceptAll(built).count() == 0 and built.exceptAll(rebuilt).count() == 0 and built.count() > 5000
 
 
 def test_unreadable_table_is_an_error(spark, tmp_path):

@@ -60,6 +60,11 @@ JOBS = [
     ("changes", "deleted_events_job", "DELETED_EVENTS_SQL"),
     ("changes", "apply_changes_job", "APPLY_CHANGES_SQL"),
     ("changes", "apply_changes_stream_job", "APPLY_CHANGES_STREAM_SQL"),
+    ("changes", "source_reconciliation_job", "SOURCE_RECONCILIATION_SQL"),
+    ("upkeep", "summary_restatement_job", "SUMMARY_RESTATEMENT_SQL"),
+    ("upkeep", "bronze_erasure_job", "BRONZE_ERASURE_SQL"),
+    ("analytics", "editor_retention_job", "EDITOR_RETENTION_SQL"),
+    ("analytics", "wiki_editor_overlap_job", "WIKI_EDITOR_OVERLAP_SQL"),
     ("maintenance", "silver_full_refresh_job", "SILVER_FULL_REFRESH_SQL"),
     ("maintenance", "compact_files_job", "COMPACT_FILES_SQL"),
     ("maintenance", "cluster_files_job", "CLUSTER_FILES_SQL"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions import checks
 from rillet.functions.text import normalize_unicode
+from rillet.operators.dimension import bounded_broadcast
 from rillet.operators.quality import event_rules
 from rillet.operators.shape import truncated_seconds
 from rillet.schemas import CHANGE_DATA_COLUMNS
@@ -31,7 +32,8 @@ def _payload() -> Column:
     return F.struct("_change_type", "_version", "_commit_timestamp", *DATA)
 
 
-def _order(as_of: Column | None = None) -> Column:
+def change_order(as_of: Column | None = None) -> Column:
+    """The larger of two changes of an event decides; those after `as_of` do not count."""
     key = F.struct("_version", _rank())
     return key if as_of is None else F.when(F.col("_commit_timestamp") <= as_of, key)
 
@@ -39,7 +41,7 @@ def _order(as_of: Column | None = None) -> Column:
 def deciding_changes(changes: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Per key, the deciding change among those committed by `as_of` (all if None)."""
     rows = changes.filter(F.col("_change_type") != "update_before")
-    win = rows.groupBy("_event_id").agg(F.max_by(_payload(), _order(as_of)).alias("_win"))
+    win = rows.groupBy("_event_id").agg(F.max_by(_payload(), change_order(as_of)).alias("_win"))
     return win.filter(F.col("_win").isNotNull()).select("_event_id", "_win.*")
 
 
@@ -57,8 +59,8 @@ def change_feed(changes: DataFrame, before_as_of: Column, version: Column) -> Da
     """
     rows = changes.filter(F.col("_change_type") != "update_before")
     states = rows.groupBy("_event_id").agg(
-        F.max_by(_payload(), _order(before_as_of)).alias("b"),
-        F.max_by(_payload(), _order()).alias("a"))
+        F.max_by(_payload(), change_order(before_as_of)).alias("b"),
+        F.max_by(_payload(), change_order()).alias("a"))
     had = F.col("b").isNotNull() & (F.col("b._change_type") != "delete")
     has = F.col("a").isNotNull() & (F.col("a._change_type") != "delete")
     b_data = F.struct(*[F.col(f"b.{c}").alias(c) for c in DATA])
@@ -79,9 +81,8 @@ def change_feed(changes: DataFrame, before_as_of: Column, version: Column) -> Da
 
 def skip_change_commits(changes: DataFrame) -> DataFrame:
     """Rows of versions holding only inserts, as stored."""
-    touched = (changes.filter(F.col("_change_type") != "insert")
-               .select("_version").distinct())
-    return changes.join(touched, "_version", "left_anti").select(*changes.columns)
+    touched = changes.filter(F.col("_change_type") != "insert").select("_version").distinct()
+    return changes.join(bounded_broadcast(touched), "_version", "left_anti").select(*changes.columns)
 
 
 def commit_summary(changes: DataFrame) -> DataFrame:
@@ -117,11 +118,11 @@ def deleted_events(changes: DataFrame) -> DataFrame:
         F.col("_version").alias("deleted_version"), "_event_id", *DATA)
 
 
-def corrected_events(deciding: DataFrame, settings: Settings | None = None) -> DataFrame:
+def corrected_events(deciding: DataFrame, settings: Settings | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """The events that deciding changes leave in place, checked again: title and user are
     NFC-normalized, and the future check compares with the commit time.
 
-    `_table` says whether an event passed.
+    `_table` says whether an event passed; `extra` columns of the changes are kept.
     """
     cols = {c: F.col(c) for c in ["_event_id", *DATA]}
     cols["_bronze_loaded_at"] = F.col("_commit_timestamp")
@@ -130,7 +131,7 @@ def corrected_events(deciding: DataFrame, settings: Settings | None = None) -> D
         F.when(F.size(reasons) == 0, F.lit("valid")).otherwise(F.lit("rejected")).alias("_table"),
         "_event_id",
         *[normalize_unicode(c).alias(c) if c in ("title", "user") else F.col(c) for c in DATA],
-        reasons.alias("_dq_failure_reasons"))
+        reasons.alias("_dq_failure_reasons"), *extra)
 
 
 def apply_changes(tables: DataFrame, changes: DataFrame, settings: Settings | None = None) -> DataFrame:

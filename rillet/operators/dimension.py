@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from rillet import schemas
 from rillet.functions.time import parse_iso_timestamp
 from rillet.operators.schema import conform_schema, enforce_not_null
+from rillet.workspace import materialize
 
 ATTRIBUTES = ["language_name", "project_type", "is_closed"]
-# Most wiki codes a dimension may hold before it is joined without broadcasting.
-MAX_BROADCAST_ROWS = 1_000_000
+#: Size, written as JSON, up to which a table is sent to every task.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def type_snapshot(raw: DataFrame, loaded_at: Column | None = None) -> DataFrame:
@@ -69,10 +70,11 @@ def snapshot_quality(raw: DataFrame) -> DataFrame:
                       parse_iso_timestamp("_snapshot_fetched_at").isNotNull().alias("readable"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast `df` only after checking it holds at most `max_rows` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """`df`, computed once, and marked for broadcasting if it is small enough."""
+    df = materialize(df)
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def enrich_with_dimension(events: DataFrame, current: DataFrame,

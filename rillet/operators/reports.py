@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rillet.functions import checks
 from rillet.functions.text import is_ip_address, normalize_unicode
 from rillet.functions.time import parse_iso_timestamp, seconds_between, truncate_to_hour, utc_hour
+from rillet.operators.dimension import bounded_broadcast
 from rillet.operators.percentiles import exact_percentiles
 from rillet.operators.quality import REASONS, is_valid
 from rillet.operators.topk import top_k_per_group
@@ -233,7 +234,7 @@ def _batches(valid_staged: DataFrame, delay: str) -> DataFrame:
     earlier = Window.orderBy("batch_loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     newest_before = F.max("max_event_time").over(earlier)
     watermark = F.timestamp_micros(F.unix_micros(newest_before) - _delay_micros(delay))
-    return per.withColumn("watermark", watermark)
+    return materialize(per.withColumn("watermark", watermark))
 
 
 def _delay_micros(delay: str) -> Column:
@@ -249,7 +250,7 @@ def _narrow(valid_staged: DataFrame) -> DataFrame:
 def watermark_lag(valid_staged: DataFrame, delay: str = "2 hours") -> DataFrame:
     valid_staged = _narrow(valid_staged)
     batches = _batches(valid_staged, delay)
-    behind = (valid_staged.join(batches.select("batch_loaded_at", "watermark"),
+    behind = (valid_staged.join(bounded_broadcast(batches.select("batch_loaded_at", "watermark")),
                                 valid_staged["_bronze_loaded_at"] == F.col("batch_loaded_at"))
               .filter(F.col("meta_dt") <= F.col("watermark"))
               .groupBy("batch_loaded_at").agg(_count().alias("rows_behind")))
@@ -261,7 +262,7 @@ def watermark_lag(valid_staged: DataFrame, delay: str = "2 hours") -> DataFrame:
 
 def watermark_lost_rows(valid_staged: DataFrame, delay: str = "2 hours") -> DataFrame:
     valid_staged = _narrow(valid_staged)
-    batches = _batches(valid_staged, delay).select("batch_loaded_at", "watermark")
+    batches = bounded_broadcast(_batches(valid_staged, delay).select("batch_loaded_at", "watermark"))
     rows = (valid_staged.join(batches, valid_staged["_bronze_loaded_at"] == F.col("batch_loaded_at"))
             .withColumn("_behind", F.coalesce(F.col("meta_dt") <= F.col("watermark"), F.lit(False))))
     survivors = (rows.groupBy("_event_id")

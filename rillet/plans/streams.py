@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from rillet import schemas
 from rillet.operators.quality import route_valid, stage_events
+from rillet.operators.summary import ENTERS, EditSummary
 from rillet.plans.dimension import DIMENSION_CTE_SQL, current_dimension
 from rillet.plans.reports import EDIT_SUMMARY_SQL
 from rillet.plans.silver import STAGED_EVENTS_SQL
@@ -122,16 +123,13 @@ def late_arrivals_stream_job(spark, tables_dir):
 
 
 def edit_summary_stream_job(spark, tables_dir):
-    """Per-wiki, per-day edit summary kept current as valid rows stream in."""
+    """The per-wiki, per-day edit summary kept current from a stream of valid rows."""
     paths, _ = _valid_table(spark, tables_dir, "edit_summary_stream")
-    out = f"{paths.root}/edit_summary"
-    q = (gold.valid_table_stream(spark, paths.valid).writeStream
-         .option("checkpointLocation", paths.checkpoint("edit_summary"))
-         .foreachBatch(gold.edit_summary_refresher(spark, paths.valid, out))
-         .trigger(availableNow=True).start())
-    run(q)
-    return read_latest(spark, out, ["wiki", "dt"], _schema(
-        "wiki string, dt date, total_edits bigint, unique_editors bigint, net_content_change bigint"))
+    summary = EditSummary(f"{paths.root}/edit_summary")
+    run(gold.valid_table_stream(spark, paths.valid).withColumn(ENTERS, F.lit(True)).writeStream
+        .option("checkpointLocation", paths.checkpoint("edit_summary")).foreachBatch(summary.add)
+        .trigger(availableNow=True).start())
+    return summary.read(spark)
 
 
 # ---------------------------------------------------------------- reference SQL

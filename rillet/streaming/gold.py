@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from rillet import schemas
 from rillet.operators.dimension import ATTRIBUTES, bounded_broadcast
 from rillet.operators.quality import is_valid
-from rillet.operators.reports import edit_summary
 from rillet.streaming.sinks import BATCH_COL, read_stream
 
 
@@ -114,17 +113,3 @@ def late_arrivals(valid_staged: DataFrame) -> DataFrame:
     return valid_staged.groupBy("_producer_instance").agg(
         F.count(F.lit(1)).alias("valid_rows"), F.count_if("_is_late_arrival").alias("late_rows"),
         F.max("_ingestion_latency_seconds").alias("max_latency_s"))
-
-
-def edit_summary_refresher(spark: SparkSession, valid_path: str, out_path: str):
-    """foreachBatch body: recompute the summary of the (wiki, dt) groups a batch touched
-    from the stored valid table, so distinct editors stay exact across restarts."""
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.filter(F.col("type") == "edit").select("wiki", "dt").distinct()
-        table = spark.read.schema(schemas.VALID).parquet(valid_path)
-        rows = table.join(touched, table["wiki"].eqNullSafe(touched["wiki"])
-                          & table["dt"].eqNullSafe(touched["dt"]), "left_semi")
-        edit_summary(rows).write.mode("overwrite").parquet(f"{out_path}/{BATCH_COL}={batch_id}")
-
-    return refresh

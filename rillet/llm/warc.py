@@ -21,21 +21,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.llm.storage import open_folder
+
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "_manifest"
 #: Keys looked at for each shard border.
 KEYS_PER_SHARD = 8
 FILE_BYTES = 256 << 20
-SHARD_BYTES = 1 << 30
-
-
-def _files(folder: str):
-    """The folder's file system and its path there."""
-    from pyarrow import fs
-
-    if folder.startswith("file:/") and not folder.startswith("file://"):
-        folder = "file://" + folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(folder)
+SHARD_BYTES = 64 << 20
+#: Shards grow beyond SHARD_BYTES where there would be more; their borders pass through the driver.
+MOST_SHARDS = 10_000
 
 
 def _digest(data: bytes) -> str:
@@ -70,7 +65,7 @@ class _Shard:
     """The files of one shard, written one after the other."""
 
     def __init__(self, folder: str, shard: int, file_bytes: int, date: str):
-        self.files, self.folder = _files(folder)
+        self.files, self.folder = open_folder(folder)
         self.shard, self.file_bytes, self.date = shard, file_bytes, date
         self.number, self.out, self.done = 0, None, []
 
@@ -101,7 +96,7 @@ class _Shard:
 def _borders(pages: DataFrame, shard_bytes: int) -> list[tuple[str, int]]:
     """First keys of all shards but the first, about evenly apart."""
     size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    shards = -(-size // shard_bytes)
+    shards = min(-(-size // shard_bytes), MOST_SHARDS)
     if shards < 2:
         return []
     keys = pages.select(F.coalesce("url", F.lit("")).alias("url"), F.coalesce("page_id", F.lit(-1)).alias("page_id"))
@@ -121,40 +116,46 @@ def write_archive(pages: DataFrame, folder: str, date: str, revisit_bytes: int =
     Files end after `file_bytes` compressed bytes.  `date` is the capture time
     written to all records, such as 2026-01-31T00:00:00Z.
     """
-    _files(folder)[0].create_dir(_files(folder)[1], recursive=True)
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    digest = F.when(F.octet_length("html") >= revisit_bytes, F.sha1("html"))
-    order = F.struct(F.col("page_id").isNull().alias("last"), F.col("page_id").alias("id"), F.col("url").alias("url"))
-    copies = (rows.groupBy(digest.alias("digest")).agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
-              .filter("n > 1 AND digest IS NOT NULL").select("digest", "first"))
+    files, root = open_folder(folder)
+    files.create_dir(root, recursive=True)
     borders = pages.sparkSession.sparkContext.broadcast(_borders(pages, shard_bytes))
 
     @F.pandas_udf("int")
     def shard_of(urls: pd.Series, ids: pd.Series) -> pd.Series:
         return pd.Series([bisect_right(borders.value, key) for key in zip(urls, ids)], dtype="int32")
 
-    sharded = (rows.withColumn("digest", digest).join(copies, "digest", "left")
-               .withColumn("shard", shard_of(F.coalesce("url", F.lit("")), F.coalesce("page_id", F.lit(-1))))
-               .repartition("shard").sortWithinPartitions("shard", "url", "page_id", "digest")
-               .select("shard", F.col("page_id").cast("string"), "url", "html", F.col("first").isNotNull().alias("copied"),
-                       F.col("first.id").cast("string").alias("first_id"), F.col("first.url").alias("first_url")))
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
+        "shard", shard_of(F.coalesce("url", F.lit("")), F.coalesce("page_id", F.lit(-1))))
+    rows = rows.withColumn("digest", F.when(F.octet_length("html") >= revisit_bytes, F.sha1("html")))
+    # Pages travel once, to their shard.  Each shard is told apart from them which of
+    # its digests have copies, and where the first one is.
+    order = F.struct(F.col("page_id").isNull().alias("last"), F.col("page_id").alias("id"), F.col("url").alias("url"))
+    there = rows.filter("digest IS NOT NULL").groupBy("digest", "shard").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
+    copies = there.groupBy("digest").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.collect_list("shard").alias("shards"))
+    told = copies.filter("n > 1").select(F.explode("shards").alias("shard"), "digest", F.col("first.id").cast("string").alias("page_id"),
+                                         F.col("first.url").alias("url"), F.lit(None).cast("string").alias("html"))
+    sharded = (rows.select("shard", "digest", "page_id", "url", "html", F.col("page_id").cast("string").alias("name"))
+               .unionByName(told.withColumnRenamed("page_id", "name"), allowMissingColumns=True)
+               .repartition("shard").sortWithinPartitions("shard", F.col("html").isNotNull(), "url", "page_id", "digest")
+               .select("shard", "digest", "name", "url", "html"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out, stored = None, None
+        out, firsts, stored = None, {}, None
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                if out is None or out.shard != row.shard:
+            for shard, digest, name, url, html in batch.itertuples(index=False):
+                if out is None or out.shard != shard:
                     if out:
                         out.close()
                         yield pd.DataFrame(out.done, columns=["file", "records", "bytes"])
-                    out, stored = _Shard(folder, row.shard, file_bytes, date), None
-                payload, first = row.html.encode("utf-8", "surrogatepass"), None
-                if row.copied:
-                    first = (row.first_id, row.first_url)
-                    # Copies of a repeated row lie together: the first one is stored.
-                    if first == (row.page_id, row.url) and stored != (first, payload):
-                        stored, first = (first, payload), None
-                out.write(_page_record(row.page_id, row.url, payload, first, date))
+                    out, firsts, stored = _Shard(folder, shard, file_bytes, date), {}, None
+                if html is None:
+                    firsts[digest] = (name, url)
+                    continue
+                payload, first = html.encode("utf-8", "surrogatepass"), firsts.get(digest)
+                # Copies of a repeated row lie together: the first one is stored.
+                if first == (name, url) and stored != (first, digest):
+                    stored, first = (first, digest), None
+                out.write(_page_record(name, url, payload, first, date))
         if out:
             out.close()
             yield pd.DataFrame(out.done, columns=["file", "records", "bytes"])
@@ -187,7 +188,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import gzip
 
-        files, path = _files(folder)
+        files, path = open_folder(folder)
         for batch in batches:
             for name in batch["file"]:
                 rows, held = [], 0
@@ -210,7 +211,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                 yield pd.DataFrame(rows, columns=names)
 
     manifest = spark.read.schema("file string, records bigint, bytes bigint").parquet(f"{folder}/{MANIFEST}")
-    pages = manifest.select("file").repartition("file").mapInPandas(
+    pages = manifest.select("file").repartition(max(manifest.count(), 1)).mapInPandas(
         read, "page_id string, url string, payload binary, payload_bytes bigint, payload_digest string, "
               "record_type string, refers_to string")
     return pages.withColumns({c: F.col(c).cast("bigint") for c in ("page_id", "refers_to")})

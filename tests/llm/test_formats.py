@@ -1,5 +1,6 @@
 """Archives, packing, chat formatting and page text by round trips and small cases."""
 
+import base64
 import hashlib
 import json
 import os
@@ -8,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rillet.llm import chat, extraction, packing, warc
+from rillet.llm import chat, extraction, jobs, packing, warc
 
 DATE = "2026-01-31T00:00:00Z"
 
@@ -33,6 +34,21 @@ def test_archive_round_trip(spark, tmp_path):
     assert warc.read_archive(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_archived_pages_against_plain_digests(spark, tmp_path):
+    html = [None, "", "<p>é🙂", "x" * 70_000, *(f"<p>{k % 7}" for k in range(60))]
+    rows = [(900 - k, f"http://{k % 5}.example/{k}", text) for k, text in enumerate(html)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4).write.parquet(f"{tmp_path}/pages.parquet")
+    first = {}
+    for page_id, _, text in sorted(rows):
+        first.setdefault(text or "", page_id)
+    expected = []
+    for page_id, _, text in rows:
+        payload, origin = (text or "").encode(), first[text or ""]
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), digest, *(("response", None) if origin == page_id else ("revisit", origin))))
+    assert sorted(map(tuple, jobs.archive_pages_job(spark, str(tmp_path)).collect())) == sorted(expected)
+
+
 def test_curve_visits_neighbours():
     grid = np.array([[i, j, k] for i in range(8) for j in range(8) for k in range(8)])
     path = grid[np.argsort(packing.hilbert_key(grid, 3))]

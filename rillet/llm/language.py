@@ -9,18 +9,24 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.words import WORDS_KEPT, WordMemo, runs
 
-#: Letters in a row; longer runs, as in scripts without spaces, are cut.
+#: Letters in a row; longer runs, as in scripts without spaces, are scored in parts.
 WORD = re.compile(r"[^\W\d_]{1,24}")
+# The pattern above takes numbers such as ½ for letters, and cuts words at vowel signs and accents of their own.
+_NO_LETTERS = "".join(c for c in map(chr, range(0x80, 0x110000)) if unicodedata.category(c) in ("Nl", "No", "Mn", "Mc", "Me"))
+_UNUSUAL = re.compile(f"[{_NO_LETTERS}]")
+_ANY_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,23}")
 SMOOTHING = 0.5
 #: Probability of a character that no piece covers.
 UNKNOWN = 1e-9
@@ -28,6 +34,12 @@ BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 START = "▁"
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case: letters in a row, with the marks on them."""
+    text = (text or "").lower()
+    return (_ANY_WORD if _UNUSUAL.search(text) else WORD).findall(text)
+
+
 class Pieces:
     """The vocabulary's pieces, found by a hash of their characters."""
 
@@ -119,7 +131,7 @@ def learn_languages(labelled: DataFrame, vocabulary_file: str | None = None) ->
         pieces, counts = _pieces(path), {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                ids = b"".join(map(pieces.memo.__getitem__, WORD.findall(text.lower())))
+                ids = b"".join(map(pieces.memo.__getitem__, words_of(text)))
                 if lang not in counts:
                     counts[lang] = np.zeros(pieces.size, np.int64)
                 np.add.at(counts[lang], np.frombuffer(ids, np.uint16), 1)
@@ -141,7 +153,7 @@ def learn_languages(labelled: DataFrame, vocabulary_file: str | None = None) ->
 
 def identify_languages(docs: DataFrame, languages: dict[str, np.ndarray],
                        vocabulary_file: str | None = None) -> DataFrame:
-    """Add lang_pred and score, the language's share of the text's probability.
+    """Add lang_pred and score, the language's share of the text's probability, in place of columns of these names.
 
     The whole text counts.  A text that is NULL or has no letter is `und` with
     score 0, and so is every text when no language was learned.
@@ -158,7 +170,7 @@ def identify_languages(docs: DataFrame, languages: dict[str, np.ndarray],
         for texts in batches:
             found: list[tuple[str, float]] = []
             for part in runs([len(t or "") for t in texts]):
-                words = [WORD.findall((t or "").lower()) for t in texts.iloc[part]]
+                words = [words_of(t) for t in texts.iloc[part]]
                 new = list(set().union(*words) - known.keys())
                 if len(known) + len(new) > WORDS_KEPT:
                     known.clear()
@@ -176,5 +188,5 @@ def identify_languages(docs: DataFrame, languages: dict[str, np.ndarray],
                     found.append((names[best], float(1 / np.exp(total - total[best]).sum())))
             yield pd.DataFrame(found, columns=["lang_pred", "score"])
 
-    return docs.withColumn("_found", identify("text")).select(
-        *docs.columns, "_found.lang_pred", "_found.score")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    return docs.select(*kept, identify("text").alias("_found")).select(*kept, "_found.lang_pred", "_found.score")

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.words import WordMemo
@@ -122,8 +122,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, fitted_per_class: int = FI
     Rows that repeat a doc_id's label count once, with the majority's label.
     With one class only, every text scores as that class.
     """
-    known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(
-        (F.avg("quality") >= 0.5).cast("int").alias("quality"))
+    # Labels of other documents must not decide which ones are fitted.
+    known = labels.filter("quality IS NOT NULL").join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi").groupBy(
+        "doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("quality"))
     fitted = None
     for quality in (0, 1):
         own = (known.filter(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -167,15 +168,18 @@ def learn_quality(docs: DataFrame, labels: DataFrame, fitted_per_class: int = FI
     return QualityModel(ratios, *fit_linear_svm(vectors, rows["bad"].to_numpy(), FEATURES))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add score (0 to 1, higher for better) and predicted (1 from 0.5 on).
-
-    The whole text counts; NULL scores like an empty text.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+def quality_score(spark: SparkSession, text: str, model: QualityModel) -> Column:
+    """Quality of a text column, from 0 to 1; the whole text counts, and NULL scores like an empty text."""
+    sent = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([sent.value.score(t) for t in texts], dtype=float)
 
-    return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return score(text)
+
+
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Add score (0 to 1, higher for better) and predicted (1 from 0.5 on), in place of columns of these names."""
+    return docs.withColumn("score", quality_score(docs.sparkSession, "text", model)).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))

@@ -10,6 +10,7 @@ from rillet.operators.quality import route_rejected
 from rillet.plans.changes import change_log
 from rillet.plans.silver import STAGED_EVENTS_SQL, staged_events, valid_from_bronze
 from rillet.schemas import CHANGE_DATA_COLUMNS
+from rillet.sources.tables import read_table
 from rillet.workspace import shared_root
 
 
@@ -99,6 +100,12 @@ def edit_volume_forecast_job(spark, tables_dir):
     return models.edit_volume_forecast(valid_from_bronze(spark, tables_dir, ["type", "wiki", "dt"]))
 
 
+def damaging_edit_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits of the newer producer schema, scored by how likely they are damaging."""
+    shared_root(spark)
+    return models.damaging_edits(read_table(spark, tables_dir, "change_events_v2"))
+
+
 def editor_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day of first activity and day since then, how many of the people are active."""
     return editors.editor_retention(valid_from_bronze(spark, tables_dir, ["user", "bot", "dt"]))

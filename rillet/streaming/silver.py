@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import threading
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from rillet import schemas
 from rillet.operators.quality import route_rejected, route_valid, stage_events
@@ -102,30 +103,76 @@ class BatchCounts(StreamingQueryListener):
         self.ended[str(event.runId)].set()
 
 
-def run_flow(spark: SparkSession, bronze_path: str, paths: FlowPaths, settings: Settings,
-             glob: str | None = None, max_files: int | None = None) -> list[dict]:
-    """Start both branches of the flow and wait until they consume the available input.
+def run_counted(spark: SparkSession, start: Callable[[], list[StreamingQuery]]) -> list[dict]:
+    """Start queries, wait until they consumed their input, and count what the first one did.
 
-    Returns, for every micro-batch of the valid branch that had rows, its number,
-    the rows staged, valid and rejected, and those dropped behind the watermark.
+    Returns, for every micro-batch with rows, its number, the rows staged, valid and
+    rejected (see `observed_counts`), and those dropped behind the watermark.
     """
     counts = BatchCounts()
     spark.streams.addListener(counts)
     try:
-        staged_v = observed_counts(
-            stage_events(bronze_stream(spark, bronze_path, glob, max_files), settings), "staged")
-        staged_r = stage_events(bronze_stream(spark, bronze_path, glob, max_files), settings)
-        valid_q = append_to_table(valid_stream(staged_v, settings), paths.valid,
-                                  paths.checkpoint("valid"), partition_by=["dt"])
-        rejected_q = append_to_table(rejected_stream(staged_r), paths.rejected,
-                                     paths.checkpoint("rejected"), partition_by=["dt"])
-        run(valid_q, rejected_q)
+        queries = start()
+        run(*queries)
         # Progress is reported behind the query; its end is reported last.
-        if not counts.ended[str(valid_q.runId)].wait(timeout=300):
+        if not counts.ended[str(queries[0].runId)].wait(timeout=300):
             raise RuntimeError("the stream's progress was not reported")
     finally:
         spark.streams.removeListener(counts)
-    return [r for r in counts.rows.get(str(valid_q.runId), []) if r["staged_rows"]]
+    return [r for r in counts.rows.get(str(queries[0].runId), []) if r["staged_rows"]]
+
+
+def run_flow(spark: SparkSession, bronze_path: str, paths: FlowPaths, settings: Settings,
+             glob: str | None = None, max_files: int | None = None) -> list[dict]:
+    """Start both branches of the flow and wait until they consume the available input.
+
+    Returns the counts of the valid branch (see `run_counted`).
+    """
+    def start() -> list[StreamingQuery]:
+        staged_v = observed_counts(
+            stage_events(bronze_stream(spark, bronze_path, glob, max_files), settings), "staged")
+        staged_r = stage_events(bronze_stream(spark, bronze_path, glob, max_files), settings)
+        return [append_to_table(valid_stream(staged_v, settings), paths.valid,
+                                paths.checkpoint("valid"), partition_by=["dt"]),
+                append_to_table(rejected_stream(staged_r), paths.rejected,
+                                paths.checkpoint("rejected"), partition_by=["dt"])]
+
+    return run_counted(spark, start)
+
+
+def monitor_drops(spark: SparkSession, bronze_path: str, root: str, settings: Settings, max_files: int | None = None) -> DataFrame:
+    """What deduplication within a watermark loses and repeats, for each micro-batch of new bronze files.
+
+    A valid row that arrives behind the watermark is dropped.  A repeat that arrives
+    when the event's state has expired is emitted again; it is recognized by the ids
+    emitted so far, which are stored under `root`.  Returns batch_id, staged_rows,
+    valid_rows, rejected_rows, dropped_rows, emitted_rows and emitted_again.
+    """
+    ids = "_event_id string, again boolean, _batch_id bigint"
+
+    def note(batch: DataFrame, batch_id: int) -> None:
+        stored = read_if_written(spark, f"{root}/emitted", ids)
+        emitted = batch.select("_event_id")
+        if stored is None:
+            emitted = emitted.withColumn("again", F.lit(False))
+        else:
+            before = stored.filter(F.col("_batch_id") < batch_id).select("_event_id").distinct().withColumn("again", F.lit(True))
+            emitted = emitted.join(before, "_event_id", "left").select("_event_id", F.coalesce("again", F.lit(False)).alias("again"))
+        emitted.write.mode("overwrite").parquet(f"{root}/emitted/_batch_id={batch_id}")
+
+    def start() -> list[StreamingQuery]:
+        staged = observed_counts(stage_events(bronze_stream(spark, bronze_path, max_files=max_files), settings), "staged")
+        kept = dedup_within_watermark(route_valid(staged), settings.dedup_watermark)
+        return [kept.writeStream.option("checkpointLocation", f"{root}/_checkpoints/emitted").foreachBatch(note)
+                .trigger(availableNow=True).start()]
+
+    columns = "batch_id bigint, staged_rows bigint, valid_rows bigint, rejected_rows bigint, dropped_rows bigint"
+    names = [c.split()[0] for c in columns.split(", ")]
+    counts = spark.createDataFrame([[row[n] for n in names] for row in run_counted(spark, start)], columns)
+    stored = read_if_written(spark, f"{root}/emitted", ids)
+    emitted = (spark.createDataFrame([], ids) if stored is None else stored).groupBy(F.col("_batch_id").alias("batch_id")).agg(
+        F.count(F.lit(1)).alias("emitted_rows"), F.count_if("again").alias("emitted_again"))
+    return counts.join(emitted, "batch_id", "left").na.fill(0, ["emitted_rows", "emitted_again"])
 
 
 def register_silver_tables(spark: SparkSession, valid: str, rejected: str, prefix: str = "rillet",

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[a-zA-Z!?/][^>]*+>", re.S)
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|<[a-zA-Z!?/][^>]*+>", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is no text of the page.
@@ -34,6 +34,8 @@ ASIDE_NAMES = {
     "newsletter", "notice", "popup", "promo", "related", "replies", "share", "sidebar", "social", "sponsor",
     "sponsored", "subscribe", "widget",
 }
+#: Elements of running text, which only a whole name marks as such a part: an article-header is none.
+TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -58,7 +60,7 @@ def _signature(tag: str, attributes: str) -> tuple[str, bool]:
     if "=" not in attributes:
         return tag, tag in ASIDE
     names = sorted({n.lower() for m in NAMES.findall(attributes) for n in "".join(m).split()})
-    words = {w for n in names for w in re.split(r"[-_:]+", n)}
+    words = set(names) if tag in TEXT else {w for n in names for w in re.split(r"[-_:]+", n)}
     return ".".join([tag, *(re.sub(r"\d+", "0", n) for n in names)]), tag in ASIDE or (
         not words.isdisjoint(ASIDE_NAMES) and tag not in ("html", "body") and tag not in MAIN)
 

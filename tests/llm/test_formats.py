@@ -141,3 +141,9 @@ def test_pipeline_on_odd_documents(spark, documents, tmp_path):
     assert json.loads(packed.schema.json())["fields"][0]["name"] == "doc_id"
     kept = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert 14 not in kept and 0 in kept and 7 * 30 not in kept
+
+
+def test_odd_attributes_and_names_lose_no_text():
+    html = ("<article><h2 class=article-header>Head</h2><p title=it's>He didn't go</p><p class='related-work'>Work = \"x\"</p>"
+            "<p class=ad>Buy</p><p data-x='a>b' title=\"c'd\">End</p></article>")
+    assert extraction.main_text(html) == "Head\n\nHe didn't go\n\nWork = \"x\"\n\nEnd"

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import approx, editors, graph, models
+from rillet.operators import approx, editors, graph, models, profile
 from rillet.operators.quality import route_rejected
 from rillet.plans.changes import change_log
-from rillet.plans.silver import STAGED_EVENTS_SQL, staged_events, valid_from_bronze
-from rillet.schemas import CHANGE_DATA_COLUMNS
+from rillet.plans.silver import STAGED_EVENTS_SQL, bronze, staged_events, valid_from_bronze
+from rillet.schemas import BRONZE, CHANGE_DATA_COLUMNS
 from rillet.sources.tables import read_table
-from rillet.workspace import shared_root
+from rillet.workspace import materialize, shared_root
 
 
 # Columns of valid rows the editor profiles read.
@@ -106,6 +106,16 @@ def damaging_edit_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.damaging_edits(read_table(spark, tables_dir, "change_events_v2"))
 
 
+def similar_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles on one wiki that differ by a single character."""
+    return profile.similar_titles(materialize(valid_from_bronze(spark, tables_dir, ["wiki", "title"])))
+
+
+def bronze_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, empty, distinct, extreme and most frequent values of every bronze column."""
+    return profile.profile_columns(bronze(spark, tables_dir))
+
+
 def editor_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day of first activity and day since then, how many of the people are active."""
     return editors.editor_retention(valid_from_bronze(spark, tables_dir, ["user", "bot", "dt"]))
@@ -141,3 +151,22 @@ SELECT wiki_a, wiki_b, shared, a.editors AS editors_a, b.editors AS editors_b,
        shared / (a.editors + b.editors - shared) AS jaccard
 FROM pairs JOIN sizes a ON a.wiki = wiki_a JOIN sizes b ON b.wiki = wiki_b
 """
+
+
+def _profile_sql(name: str, kind: str) -> str:
+    column = ".".join(f'"{part}"' for part in name.split("."))
+    shown = f"strftime(timezone('UTC', {column}), '%Y-%m-%d %H:%M:%S.%f')" if kind == "timestamp" else f"CAST({column} AS VARCHAR)"
+    empty = f"count(*) FILTER (WHERE {column} = '')" if kind == "string" else "0"
+    return f"""
+SELECT '{name}' AS column_name, count(*) FILTER (WHERE {column} IS NULL) AS nulls, {empty} AS empty, count(DISTINCT {column}) AS distinct_values,
+       (SELECT {shown} FROM change_events WHERE {column} IS NOT NULL ORDER BY {column} LIMIT 1) AS min_value,
+       (SELECT {shown} FROM change_events WHERE {column} IS NOT NULL ORDER BY {column} DESC LIMIT 1) AS max_value,
+       (SELECT {shown} FROM change_events WHERE {column} IS NOT NULL GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1) AS top_value,
+       (SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM change_events WHERE {column} IS NOT NULL GROUP BY {column})) AS top_rows
+FROM change_events"""
+
+
+BRONZE_PROFILE_SQL = " UNION ALL ".join(
+    _profile_sql(name, kind) for f in BRONZE.fields for name, kind in (
+        [(f"{f.name}.{g.name}", g.dataType.simpleString()) for g in f.dataType.fields] if hasattr(f.dataType, "fields")
+        else [(f.name, f.dataType.simpleString())]))

@@ -1,10 +1,13 @@
 """The drop monitor on scripted micro-batches and damage scores on held-out edits (all rows made up for the tests)."""
 
+import itertools
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from rillet.operators.models import SCORED_EDIT, bot_classifier, damaging_edits
+from rillet.operators.profile import similar_titles
 from rillet.settings import Settings
 from rillet.streaming.silver import monitor_drops
 from tests.rows import A, bronze_df, bronze_row, iso
@@ -57,6 +60,21 @@ def test_damage_scores_without_much_to_learn_from(spark):
     assert damaging_edits(made_edits(spark, 60, lambda bad, rng: None)).count() == 0
 
 
+def test_similar_titles_equal_a_full_comparison(spark):
+    def near(a, b):  # one insertion, deletion or replacement
+        k = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        return a != b and (a[k + 1:] == b[k + 1:] or a[k:] == b[k + 1:] or a[k + 1:] == b[k:])
+
+    rng = random.Random(1)
+    titles = ["", "a", "A", "🙂", "ab", "ba", "aa", "aab", "aba", "x\n", "x"] + ["".join(rng.choices("ab ü", k=rng.randint(1, 6))) for _ in range(150)]
+    rows = [(w, t) for w in ("w1", "w2") for t in titles if w == "w1" or len(t) < 4] + [(None, "a"), ("w1", None)]
+    counts = Counter(rows)
+    expected = {(w, a, b, counts[w, a], counts[w, b]) for w in ("w1", "w2") for a, b in itertools.combinations(sorted({t for v, t in rows if v == w and t is not None}), 2)
+                if near(a, b)}
+    got = [tuple(r) for r in similar_titles(spark.createDataFrame(rows, "wiki string, title string")).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
 def test_bots_without_labelled_editors(spark):
     valid = spark.createDataFrame([], "user string, type string, meta_dt timestamp, dt date, wiki string, title string, "
                                       "length_old bigint, length_new bigint, bot boolean")

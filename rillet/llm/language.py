@@ -24,8 +24,9 @@ from rillet.llm.words import WORDS_KEPT, WordMemo, runs
 #: Letters in a row; longer runs, as in scripts without spaces, are scored in parts.
 WORD = re.compile(r"[^\W\d_]{1,24}")
 # The pattern above takes numbers such as ½ for letters, and cuts words at vowel signs and accents of their own.
-_NO_LETTERS = "".join(c for c in map(chr, range(0x80, 0x110000)) if unicodedata.category(c) in ("Nl", "No", "Mn", "Mc", "Me"))
-_UNUSUAL = re.compile(f"[{_NO_LETTERS}]")
+# Beyond the first plane, which Python looks up at once, every character counts as unusual.
+_NO_LETTERS = "".join(c for c in map(chr, range(0x80, 0x10000)) if unicodedata.category(c) in ("Nl", "No", "Mn", "Mc", "Me"))
+_UNUSUAL = re.compile(f"[{_NO_LETTERS}\U00010000-\U0010FFFF]")
 _ANY_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,23}")
 SMOOTHING = 0.5
 #: Probability of a character that no piece covers.

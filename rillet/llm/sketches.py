@@ -1,11 +1,15 @@
 """Document fingerprints as invertible Bloom lookup sketches of their paragraphs.
 
-A sketch hashes every distinct paragraph into three of its cells; a cell holds
-the exclusive or of its digests.  Subtracting the sketches of two versions
-cancels what they share.  Peeling then recovers the digests that differ: a
-digest carries its own check, so a cell with one digest left gives it away, and
-taking that digest out of its other cells frees the next.  A sketch too small
-for the difference fails, and the two are compared again in larger ones.
+A sketch hashes every distinct paragraph into one cell of each of its rows; a
+cell holds the exclusive or of its digests.  Subtracting the sketches of two
+versions cancels what they share.  Peeling then recovers the digests that
+differ: a digest carries its own check, so a cell with one digest left gives it
+away, and taking that digest out of its other cells frees the next.
+
+A fingerprint is the smallest sketch that gives back all digests of its text,
+so it grows with the text, and two fingerprints are enough to tell which
+paragraphs differ: where their difference does not peel, both are made larger
+from the digests they give back, and subtracted again.
 """
 
 from __future__ import annotations
@@ -19,13 +23,14 @@ from rillet.workspace import materialize
 
 #: A paragraph is a line; long ones end at a sentence end after 120 characters, at 400 at the latest.
 PARAGRAPH = r"[^\n]{120,400}?[.!?](?=\s)|[^\n]{1,400}"
-#: Cells of one part of a sketch, in rows; a digest is in one cell of every row.
+#: Rows of a sketch, and the cells that each has in the smallest one; every size up has twice as many.
 ROWS, COLUMNS = 3, 16
+COLUMN_BITS = COLUMNS.bit_length() - 1
+SIZES = 24
+#: Digests per column of the smallest sketch that a text may get.
+LOAD = 2
 CHECK_BITS = 24
-PEELING_ROUNDS = 12
-#: Digests of both versions for which a sketch has a further part.
-DIGESTS_PER_PART = 16
-DOUBLINGS = 12
+PEELING_ROUNDS = 64
 #: Neighbouring doc_ids that one task orders at once.
 IDS_AT_ONCE = 1024
 
@@ -53,77 +58,96 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _cells(digests: Column) -> list[Column]:
-    """For each cell, its digests combined."""
-    def combined(row: int, column: int) -> Column:
-        own = F.filter(digests, lambda d: F.shiftright(d, CHECK_BITS + 4 * row).bitwiseAND(
-            F.lit(COLUMNS - 1)) == F.lit(column))
-        return F.aggregate(own, F.lit(0).cast("bigint"), lambda cell, d: cell.bitwiseXOR(d))
+def _row(digests: Column, row: int, size: Column) -> Column:
+    """Cells of one row: the digests are halved by one bit of their hash after the other, then combined."""
+    def halved(groups: Column, bit: Column) -> Column:
+        def side(group: Column, value: int) -> Column:
+            return F.filter(group, lambda d: F.getbit(d["place"], bit) == value)
 
-    return [combined(row, column) for row in range(ROWS) for column in range(COLUMNS)]
+        return F.flatten(F.transform(groups, lambda group: F.array(side(group, 0), side(group, 1))))
 
+    placed = F.transform(digests, lambda d: F.struct(F.hash(d, F.lit(row)).alias("place"), d.alias("digest")))
+    groups = F.aggregate(F.sequence(F.lit(0), size + (COLUMN_BITS - 1)), F.array(placed), halved)
+    return F.transform(groups, lambda group: F.aggregate(
+        group, F.lit(0).cast("bigint"), lambda cell, d: cell.bitwiseXOR(d["digest"])))
 
-def sketch(digests: Column, part: Column | None = None, parts: Column | None = None) -> Column:
-    """Cells of one part of the sketch of an array of digests, or of the whole as one part."""
-    if part is None:
-        return F.array(*_cells(digests))
-    own = F.when(parts == 1, digests).otherwise(F.filter(
-        digests, lambda d: F.pmod(F.shiftright(d, CHECK_BITS + 4 * ROWS), parts) == part))
-    return _once(own, lambda one: F.array(*_cells(one)))
 
+def _cells(digests: Column, size: Column) -> Column:
+    return F.concat(*(_row(digests, row, size) for row in range(ROWS)))
 
-def _peeled(difference: Column) -> Column:
-    """Number of digests recovered from subtracted cells, or NULL if some stay hidden."""
+
+def _size(cells: Column) -> Column:
+    return F.round(F.log2(F.size(cells) / (ROWS * COLUMNS))).cast("int")
+
+
+def _subtracted(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
+
+
+def _peeled(cells: Column) -> Column:
+    """The digests in cells, or NULL if some stay hidden."""
     def peel(state: Column, _: Column) -> Column:
         def take_out(pure: Column) -> Column:
-            left = [state["cells"][k].bitwiseXOR(taken) for k, taken in enumerate(_cells(pure))]
-            return F.struct(F.array(*left).alias("cells"), (state["found"] + F.size(pure)).alias("found"),
-                            (F.size(pure) > 0).alias("going"))
+            return F.struct(_subtracted(state["cells"], _cells(pure, _size(state["cells"]))).alias("cells"),
+                            F.concat(state["found"], pure).alias("found"), F.lit(True).alias("going"))
 
         pure = F.array_distinct(F.filter(state["cells"], lambda c: (c != 0) & (
             _check(c) == c.bitwiseAND(F.lit((1 << CHECK_BITS) - 1)))))
-        return F.when(state["going"], _once(pure, take_out)).otherwise(state)
+        stopped = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("going"))
+        return F.when(state["going"], _once(pure, lambda one: F.when(F.size(one) > 0, take_out(one)).otherwise(
+            stopped))).otherwise(state)
 
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"), F.lit(True).alias("going"))
+    start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"), F.lit(True).alias("going"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, peel, lambda state: F.when(
         F.forall(state["cells"], lambda c: c == 0), state["found"]))
 
 
-def differing_paragraphs(a: Column, b: Column) -> Column:
-    """How many digests are in only one of two arrays, by subtracting and peeling sketches.
+def _first_size(attempt: Callable[[Column], Column], kind: str) -> Column:
+    """The first result that is not NULL, trying one size after the other."""
+    return F.aggregate(F.sequence(F.lit(0), F.lit(SIZES)), F.lit(None).cast(kind),
+                       lambda found, size: F.coalesce(found, attempt(size)))
 
-    The sketches have a part for every DIGESTS_PER_PART digests.  A part that
-    fails is peeled again with eight times the cells; if that fails too, the
-    whole is, with twice the parts.
-    """
-    total = F.size(a) + F.size(b)
 
-    def peeled(part: Column, parts: Column) -> Column:
-        return _once(F.zip_with(sketch(a, part, parts), sketch(b, part, parts), lambda x, y: x.bitwiseXOR(y)), _peeled)
+def sketch(digests: Column) -> Column:
+    """The number of digests, and the cells of the smallest sketch that gives all of them back."""
+    def attempt(size: Column) -> Column:
+        large_enough = F.size(digests) <= LOAD * COLUMNS * F.pow(F.lit(2), size)
+        return F.when(large_enough, _once(_cells(digests, size), lambda cells: F.when(_peeled(cells).isNotNull(), cells)))
+
+    return F.struct(F.size(digests).alias("digests"), _first_size(attempt, "array<bigint>").alias("cells"))
+
+
+def differing_paragraphs(a: Column, b: Column) -> Column:
+    """Digests of the paragraphs that only one of two texts has, in order, from the sketches of both."""
+    def attempt(more: Column) -> Column:
+        def grown(cells: Column, size: Column) -> Column:
+            return F.when(_size(cells) == size, cells).otherwise(_cells(_peeled(cells), size))
+
+        largest = F.greatest(_size(a["cells"]), _size(b["cells"]))
+        return _once(largest + more, lambda size: _once(
+            _subtracted(grown(a["cells"], size), grown(b["cells"], size)), _peeled))
 
-    def attempt(level: Column) -> Column:
-        def add(found: Column, part: Column, parts: Column) -> Column:
-            larger = F.aggregate(F.sequence(F.lit(0), F.lit(7)), F.lit(0),
-                                 lambda n, k: n + peeled(part + k * parts, parts * 8))
-            return F.when(found.isNotNull(), found + F.coalesce(peeled(part, parts), larger))
+    return F.array_sort(_first_size(attempt, "array<bigint>"))
 
-        parts = F.greatest(F.ceil(total / DIGESTS_PER_PART), F.lit(1)) * F.pow(F.lit(2), level)
-        return _once(parts.cast("int"), lambda n: F.aggregate(
-            F.sequence(F.lit(0), n - 1), F.lit(0), lambda found, part: add(found, part, n)))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(DOUBLINGS)), F.lit(None).cast("int"),
-                       lambda found, level: F.coalesce(found, attempt(level)))
+def likeness(a: Column, b: Column, differing: Column | None = None) -> Column:
+    """Shared paragraphs over all paragraphs of two texts, from their sketches; 1 for two empty texts."""
+    both = a["digests"] + b["digests"]
+    return F.when(both == 0, 1.0).otherwise(_once(
+        F.size(differing_paragraphs(a, b) if differing is None else differing), lambda n: (both - n) / (both + n)))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Shared paragraphs over all paragraphs of two digest arrays; 1 for two empty ones."""
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(_once(
-        differing_paragraphs(a, b), lambda other: (F.size(a) + F.size(b) - other) / (F.size(a) + F.size(b) + other)))
+def fingerprint(sketched: Column) -> Column:
+    """A sketch as hexadecimal text: 8 digits for the number of digests, then 16 for each cell."""
+    return F.concat(F.lpad(F.hex(sketched["digests"]), 8, "0"), F.array_join(
+        F.transform(sketched["cells"], lambda cell: F.lpad(F.hex(cell), 16, "0")), ""))
 
 
-def fingerprint(digests: Column) -> Column:
-    """The smallest sketch as hexadecimal text."""
-    return F.array_join(F.transform(sketch(digests), lambda cell: F.lpad(F.hex(cell), 16, "0")), "")
+def read_fingerprint(text: Column) -> Column:
+    """The sketch that a fingerprint was written from."""
+    cells = F.regexp_extract_all(F.substr(text, F.lit(9)), F.lit("[0-9A-F]{16}"), F.lit(0))
+    return F.struct(F.conv(F.substring(text, 1, 8), 16, 10).cast("int").alias("digests"),
+                    F.transform(cells, lambda cell: F.conv(cell, 16, -10).cast("bigint")).alias("cells"))
 
 
 def _following(ids: DataFrame) -> DataFrame:
@@ -167,16 +191,19 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     The edited text has its last half replaced by as much of the beginning of
     the next document.  near_edited and near_next are the likeness of the
-    document to its edited version and to the next document.
+    document's fingerprint to those of its edited version and of the next
+    document; changed_paragraphs has the digests that only one version has.
     """
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half),
                       F.substring(F.col("next_text"), F.lit(1), half))
-    digests = with_next_text(docs).withColumn("edited", edited).select(
+    sketches = with_next_text(docs).withColumn("edited", edited).select(
         "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("other"),
-        paragraph_digests(F.col("next_text")).alias("next"))
-    return digests.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
-                          fingerprint(F.col("other")).alias("edited_fingerprint"),
-                          likeness(F.col("own"), F.col("other")).alias("near_edited"),
-                          likeness(F.col("own"), F.col("next")).alias("near_next"))
+        *(_once(paragraph_digests(F.col(text)), sketch).alias(name)
+          for text, name in (("text", "own"), ("edited", "other"), ("next_text", "next"))))
+    own, other = F.col("own"), F.col("other")
+    return sketches.withColumn("changed_paragraphs", differing_paragraphs(own, other)).select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint(own).alias("fingerprint"),
+        fingerprint(other).alias("edited_fingerprint"),
+        likeness(own, other, F.col("changed_paragraphs")).alias("near_edited"),
+        likeness(own, F.col("next")).alias("near_next"), "changed_paragraphs")

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from rillet.llm import decontamination, simhash, sketches
 from tests.llm.conftest import made_text
@@ -86,6 +87,23 @@ def test_sketches_find_what_differs(documents):
         assert abs(row.near_next - share(text, after)) < 1e-9
 
 
+def test_fingerprints_alone_tell_which_paragraphs_differ(spark):
+    lines = [f"line {k} of the made-up text" for k in range(3000)]
+    # Small and large changes, unrelated texts, texts of very different length, empty ones.
+    pairs = [(lines[:n], lines[k:m]) for n, k, m in (
+        (0, 0, 0), (5, 0, 6), (20, 10, 30), (40, 40, 80), (300, 0, 299), (500, 250, 750), (3, 0, 3000), (1500, 1500, 3000))]
+    rows = spark.createDataFrame([(k, "\n".join(a), "\n".join(b)) for k, (a, b) in enumerate(pairs)], "id int, a string, b string")
+    digests = {r.text: r.digest for r in spark.createDataFrame([(x,) for x in lines], "text string").select(
+        "text", sketches.paragraph_digests(F.col("text"))[0].alias("digest")).collect()}
+    prints = rows.select("id", *(sketches.fingerprint(sketches.sketch(sketches.paragraph_digests(F.col(c)))).alias(c) for c in "ab"))
+    stored = spark.createDataFrame(prints.collect(), "id int, a string, b string")
+    a, b = (sketches.read_fingerprint(F.col(c)) for c in "ab")
+    for row in stored.select("id", sketches.differing_paragraphs(a, b).alias("found"), sketches.likeness(a, b).alias("near")).collect():
+        one, other = map(set, pairs[row.id])
+        assert row.found == sorted(digests[x] for x in one ^ other)
+        assert abs(row.near - (len(one & other) / len(one | other) if one | other else 1)) < 1e-9
+
+
 def test_contained_items_match_brute_force(spark, documents):
     inside = documents.filter("doc_id = 14").first().text.split()
     items = [(1, " ".join(inside[5:40]).upper()), (2, " ".join(inside[:30] + ["other"] * 4)), (3, "two words"),

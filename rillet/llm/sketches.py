@@ -28,7 +28,7 @@ ROWS, COLUMNS = 3, 16
 COLUMN_BITS = COLUMNS.bit_length() - 1
 SIZES = 24
 #: Digests per column of the smallest sketch that a text may get.
-LOAD = 2
+LOAD = 1
 CHECK_BITS = 24
 PEELING_ROUNDS = 64
 #: Neighbouring doc_ids that one task orders at once.
@@ -66,7 +66,7 @@ def _row(digests: Column, row: int, size: Column) -> Column:
 
         return F.flatten(F.transform(groups, lambda group: F.array(side(group, 0), side(group, 1))))
 
-    placed = F.transform(digests, lambda d: F.struct(F.hash(d, F.lit(row)).alias("place"), d.alias("digest")))
+    placed = F.transform(digests, lambda d: F.struct(F.hash(F.lit(row), d).alias("place"), d.alias("digest")))
     groups = F.aggregate(F.sequence(F.lit(0), size + (COLUMN_BITS - 1)), F.array(placed), halved)
     return F.transform(groups, lambda group: F.aggregate(
         group, F.lit(0).cast("bigint"), lambda cell, d: cell.bitwiseXOR(d["digest"])))
@@ -121,7 +121,8 @@ def differing_paragraphs(a: Column, b: Column) -> Column:
     """Digests of the paragraphs that only one of two texts has, in order, from the sketches of both."""
     def attempt(more: Column) -> Column:
         def grown(cells: Column, size: Column) -> Column:
-            return F.when(_size(cells) == size, cells).otherwise(_cells(_peeled(cells), size))
+            return F.when(_size(cells) == size, cells).otherwise(
+                _once(_peeled(cells), lambda digests: _cells(digests, size)))
 
         largest = F.greatest(_size(a["cells"]), _size(b["cells"]))
         return _once(largest + more, lambda size: _once(

@@ -126,6 +126,12 @@ def wiki_editor_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return editors.wiki_overlap(valid_from_bronze(spark, tables_dir, ["user", "bot", "wiki"]))
 
 
+def edit_context_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earlier activity of each edit's editor and page, as input for patrol tools."""
+    columns = ["_event_id", "type", "timestamp", "user", "wiki", "title"]
+    return editors.edit_context(valid_from_bronze(spark, tables_dir, columns))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _W = "WITH " + STAGED_EVENTS_SQL
@@ -142,6 +148,18 @@ cohorts AS (SELECT cohort_dt, count(DISTINCT "user") AS cohort_size FROM days GR
 SELECT cohort_dt, CAST(dt - cohort_dt AS INTEGER) AS day_number, cohort_size, count(*) AS active, count(*) / cohort_size AS retention
 FROM days JOIN cohorts USING (cohort_dt) GROUP BY cohort_dt, dt, cohort_size
 """
+EDIT_CONTEXT_SQL = _W + """,
+edits AS (SELECT *, CAST(floor(epoch(timestamp)) AS BIGINT) AS second FROM valid WHERE type = 'edit' AND timestamp IS NOT NULL)
+SELECT _event_id,
+       CASE WHEN "user" IS NOT NULL THEN count(*) OVER editor END AS editor_edits,
+       CASE WHEN "user" IS NOT NULL THEN count(*) OVER (
+           PARTITION BY "user" ORDER BY second RANGE BETWEEN 3600 PRECEDING AND 1 PRECEDING) END AS editor_edits_hour,
+       CASE WHEN "user" IS NOT NULL THEN second - max(second) OVER editor END AS editor_idle_seconds,
+       count(*) OVER page AS page_edits, count(DISTINCT "user") OVER page AS page_editors,
+       second - max(second) OVER page AS page_idle_seconds
+FROM edits WINDOW editor AS (PARTITION BY "user" ORDER BY second RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                  page AS (PARTITION BY wiki, title ORDER BY second RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
 WIKI_EDITOR_OVERLAP_SQL = _PEOPLE + """,
 members AS (SELECT DISTINCT "user", wiki FROM people),
 sizes AS (SELECT wiki, count(*) AS editors FROM members GROUP BY wiki),

@@ -64,6 +64,7 @@ JOBS = [
     ("upkeep", "summary_restatement_job", "SUMMARY_RESTATEMENT_SQL"),
     ("upkeep", "bronze_erasure_job", "BRONZE_ERASURE_SQL"),
     ("analytics", "bronze_profile_job", "BRONZE_PROFILE_SQL"),
+    ("analytics", "edit_context_job", "EDIT_CONTEXT_SQL"),
     ("analytics", "editor_retention_job", "EDITOR_RETENTION_SQL"),
     ("analytics", "wiki_editor_overlap_job", "WIKI_EDITOR_OVERLAP_SQL"),
     ("maintenance", "silver_full_refresh_job", "SILVER_FULL_REFRESH_SQL"),

@@ -3,13 +3,14 @@
 import datetime as dt
 import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from rillet import schemas
 from rillet.operators import changes as C
-from rillet.operators.editors import editor_retention, wiki_overlap
+from rillet.operators.editors import edit_context, editor_retention, wiki_overlap
 from rillet.operators.quality import stage_events
 from rillet.operators.rescued import recover_fields
 from rillet.plans import upkeep
@@ -117,6 +118,24 @@ def test_retention_counts_every_person_once(spark):
         (day[0], 0, 2, 2, 1.0), (day[0], 3, 2, 1, 0.5), (day[1], 0, 1, 1, 1.0), (day[1], 1, 1, 1, 1.0)]
 
 
+def test_edit_context_matches_brute_force(spark):
+    rng = random.Random(5)
+    # One editor and one page have most edits; seconds repeat, and some gaps last for hours.
+    times = [rng.choice((0, 3599, 3600, 3601, 7200, 40000)) + rng.randint(0, 40) for _ in range(300)]
+    rows = [(k, "edit", rng.choice(("busy", "busy", "busy", "b", "c", None)), "w", rng.choice(("hot", "hot", "x", None)), t)
+            for k, t in enumerate(times)]
+    frame = spark.createDataFrame(rows + [(900, "log", "busy", "w", "hot", 1), (901, "edit", "busy", "w", "hot", None)],
+                                  "_event_id int, type string, user string, wiki string, title string, second long")
+    got = {r[0]: tuple(r)[1:] for r in edit_context(frame.withColumn("timestamp", F.timestamp_seconds("second"))).collect()}
+    want = {}
+    for key, _, user, _, title, t in rows:
+        own = [r[5] for r in rows if r[2] == user and r[5] < t]
+        page = [r for r in rows if r[4] == title and r[5] < t]
+        editor = (len(own), sum(s >= t - 3600 for s in own), t - max(own) if own else None) if user else (None,) * 3
+        want[key] = (*editor, len(page), len({r[2] for r in page} - {None}), t - max(r[5] for r in page) if page else None)
+    assert got == want
+
+
 @pytest.mark.parametrize("table,key,status,fields", [
     ("valid", "same", None, None), ("valid", "old", "outdated", ["length_old"]), ("valid", "deleted", "undeleted", []),
     ("rejected", "deleted", "undeleted", []), ("rejected", "same", "rejected", []), (None, "same", "missing", []), (None, "deleted", None, None)])

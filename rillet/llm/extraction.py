@@ -40,6 +40,8 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Names that mark an inline element as an advert.
+ADVERTS = {"ad", "ads", "advert", "advertisement", "adverts", "promo", "sponsor", "sponsored"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: An element that begins ends an open one of these just above it.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
@@ -55,11 +57,15 @@ COPIED = 0.25
 SHARES = 32
 
 
+def _names(attributes: str) -> set[str]:
+    return {n.lower() for m in NAMES.findall(attributes) for n in "".join(m).split()} if "=" in attributes else set()
+
+
 def _signature(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's step in the path, and whether it is named as no part of the article."""
     if "=" not in attributes:
         return tag, tag in ASIDE
-    names = sorted({n.lower() for m in NAMES.findall(attributes) for n in "".join(m).split()})
+    names = sorted(_names(attributes))
     words = set(names) if tag in TEXT else {w for n in names for w in re.split(r"[-_:]+", n)}
     return ".".join([tag, *(re.sub(r"\d+", "0", n) for n in names)]), tag in ASIDE or (
         not words.isdisjoint(ASIDE_NAMES) and tag not in ("html", "body") and tag not in MAIN)
@@ -68,7 +74,8 @@ def _signature(tag: str, attributes: str) -> tuple[str, bool]:
 def text_blocks(html: str | None) -> list[tuple[str, str]]:
     """Blocks of a page in order: path and text.
 
-    Blocks in named menus, headers, adverts and the like are left out.
+    Blocks in named menus, headers, adverts and the like are left out, and so are
+    adverts within a block.
     """
     html = html or ""
     blocks: list[tuple[str, str]] = []
@@ -77,11 +84,16 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
     hidden, at = 0, 0
 
     def finish() -> None:
+        while in_advert():  # it ends with its block at the latest
+            close(len(open_tags) - 1)
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
             blocks.append(("/".join(s for _, s, _ in open_tags), text))
 
+    def in_advert() -> bool:
+        return bool(open_tags) and open_tags[-1][0] in INLINE
+
     def close(n: int) -> None:
         nonlocal hidden
         hidden -= sum(aside for _, _, aside in open_tags[n:])
@@ -100,6 +112,17 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
                 at = end.end() if end else len(html)
             continue
         if tag in INLINE:
+            # Only adverts are followed, with the elements of the same kind inside them.
+            same = in_advert() and open_tags[-1][0] == tag
+            if m[1]:
+                n = len(open_tags)
+                while n and open_tags[n - 1][0] in INLINE and open_tags[n - 1][0] != tag:
+                    n -= 1
+                if n and open_tags[n - 1][0] == tag:
+                    close(n - 1)
+            elif tag not in VOID and (same or not _names(m[3]).isdisjoint(ADVERTS)):
+                open_tags.append((tag, tag, not same))
+                hidden += not same
             continue
         if tag == "br":
             parts.append(" ")

@@ -147,3 +147,10 @@ def test_odd_attributes_and_names_lose_no_text():
     html = ("<article><h2 class=article-header>Head</h2><p title=it's>He didn't go</p><p class='related-work'>Work = \"x\"</p>"
             "<p class=ad>Buy</p><p data-x='a>b' title=\"c'd\">End</p></article>")
     assert extraction.main_text(html) == "Head\n\nHe didn't go\n\nWork = \"x\"\n\nEnd"
+
+
+def test_adverts_within_a_block_go_and_the_text_around_them_stays():
+    html = ("<article><p>One <span class=ad>Buy <span>this</span> now</span> two <b class=lead>three</b></p>"
+            "<p>Four <a class='x sponsored' href=/>Sale <b class=ad>!</a> five <i class=ad>never closed</p><p>Six</p>"
+            "<p>Seven </b></span>eight</p></article>")
+    assert extraction.main_text(html) == "One two three\n\nFour five\n\nSix\n\nSeven eight"

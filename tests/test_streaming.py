@@ -144,3 +144,19 @@ def test_windows_are_appended_once_over_restarts(spark):
         assert sorted((r.window_start.hour, r.events, r.edits) for r in out.collect()) == want
     finished = spark.read.parquet(f"{root}/out").filter("_batch_id >= 0")
     assert {r.window_start.hour for r in finished.collect()} == {10, 11, 15}
+
+
+def _stored_in_files(spark, *files):
+    """A folder of tables whose change events are a folder of several files."""
+    tables = tempfile.mkdtemp(prefix="rillet-tables-")
+    for i, rows in enumerate(files):
+        _write_file(spark, f"{tables}/change_events.parquet", i, rows)
+    return tables
+
+
+def test_alerts_read_every_file_of_a_table(spark):
+    from rillet.plans import streams
+
+    halves = [[event(f"{k}-{i}", "10:00", type="Edit" if i < 5 else "edit") for i in range(10)] for k in "ab"]
+    out = streams.rejection_alert_stream_job(spark, _stored_in_files(spark, *halves))
+    assert [(r.rows, r.rejected, r.rejected_share) for r in out.collect()] == [(20, 10, 0.5)]

@@ -160,3 +160,10 @@ def test_alerts_read_every_file_of_a_table(spark):
     halves = [[event(f"{k}-{i}", "10:00", type="Edit" if i < 5 else "edit") for i in range(10)] for k in "ab"]
     out = streams.rejection_alert_stream_job(spark, _stored_in_files(spark, *halves))
     assert [(r.rows, r.rejected, r.rejected_share) for r in out.collect()] == [(20, 10, 0.5)]
+
+
+def test_full_refresh_reads_every_file_of_a_table(spark):
+    from rillet.plans.maintenance import silver_full_refresh_job
+
+    tables = _stored_in_files(spark, [event("a", "10:00"), event("b", "10:00", type="Edit")], [event("a", "10:00"), event("c", "10:00")])
+    assert sorted(tuple(r) for r in silver_full_refresh_job(spark, tables).collect()) == [("rejected", 1, 1, 0), ("valid", 2, 2, 0)]

@@ -167,3 +167,18 @@ def test_full_refresh_reads_every_file_of_a_table(spark):
 
     tables = _stored_in_files(spark, [event("a", "10:00"), event("b", "10:00", type="Edit")], [event("a", "10:00"), event("c", "10:00")])
     assert sorted(tuple(r) for r in silver_full_refresh_job(spark, tables).collect()) == [("rejected", 1, 1, 0), ("valid", 2, 2, 0)]
+
+
+def test_sliding_windows_read_every_file_of_a_table(spark):
+    from rillet.plans import streams
+
+    out = streams.sliding_activity_stream_job(spark, _stored_in_files(spark, [event("a", "10:00", bot=True)], [event("b", "10:20")]))
+    got = sorted((f"{r.window_start:%H:%M}", r.events, r.bot_events) for r in out.collect())
+    assert got == [("09:15", 1, 1), ("09:30", 2, 1), ("09:45", 2, 1), ("10:00", 2, 1), ("10:15", 1, 0)]
+
+
+def test_windows_without_any_valid_row(spark):
+    from rillet.plans import streams
+
+    out = streams.sliding_activity_stream_job(spark, _stored_in_files(spark, [event("a", "10:00", type="Edit")]))
+    assert out.count() == 0 and out.columns == ["wiki", "window_start", "window_end", "events", "bot_events"]

@@ -182,3 +182,10 @@ def test_windows_without_any_valid_row(spark):
 
     out = streams.sliding_activity_stream_job(spark, _stored_in_files(spark, [event("a", "10:00", type="Edit")]))
     assert out.count() == 0 and out.columns == ["wiki", "window_start", "window_end", "events", "bot_events"]
+
+
+def test_hourly_windows_read_every_file_of_a_table(spark):
+    from rillet.plans import streams
+
+    out = streams.wiki_hourly_window_stream_job(spark, _stored_in_files(spark, [event("a", "10:00")], [event("b", "10:20", type="log"), event("c", "11:00")]))
+    assert sorted((r.window_start.hour, r.events, r.edits) for r in out.collect()) == [(10, 2, 1), (11, 1, 1)]

@@ -56,18 +56,21 @@ def similar_titles(valid: DataFrame) -> DataFrame:
 
     Two such titles agree once a character is left out of one or both, so titles meet
     by the hashes of these shorter forms and never all with all; a pair that met is
-    then compared in full.
+    then compared in full.  There are as many forms as characters in all titles, which
+    Spark does not foresee: they are merged in order, and never sent whole to each task.
     """
     titles = valid.filter("wiki IS NOT NULL AND title IS NOT NULL").groupBy("wiki", "title").agg(F.count(F.lit(1)).alias("events"))
     places = F.sequence(F.lit(1), F.char_length("title"))
-    shorter = titles.filter("title <> ''").select("wiki", "title", F.explode(places).alias("at")).select(
-        "wiki", "title", "at", F.xxhash64(F.concat(F.expr("left(title, at - 1)"), F.expr("substring(title, at + 1)"))).alias("form"))
+    shorter = titles.filter("title <> ''").select("*", F.explode(places).alias("at")).select(
+        "*", F.xxhash64(F.concat(F.expr("left(title, at - 1)"), F.expr("substring(title, at + 1)"))).alias("form")).hint("merge")
     replaced = shorter.alias("a").join(shorter.alias("b"), F.expr("a.wiki = b.wiki AND a.at = b.at AND a.form = b.form AND a.title < b.title"))
-    whole = titles.select("wiki", "title", F.xxhash64("title").alias("form"))
+    whole = titles.select("*", F.xxhash64("title").alias("form"))
     deleted = shorter.alias("a").join(whole.alias("b"), F.expr("a.wiki = b.wiki AND a.form = b.form"))
-    pairs = replaced.select("a.wiki", F.col("a.title").alias("title_a"), F.col("b.title").alias("title_b")).unionByName(
-        deleted.select("a.wiki", F.least("a.title", "b.title").alias("title_a"), F.greatest("a.title", "b.title").alias("title_b")))
-    pairs = pairs.distinct().filter(F.levenshtein("title_a", "title_b") == 1)
-    for side in "ab":
-        pairs = pairs.join(titles.select("wiki", F.col("title").alias(f"title_{side}"), F.col("events").alias(f"events_{side}")), ["wiki", f"title_{side}"])
-    return pairs.select("wiki", "title_a", "title_b", "events_a", "events_b")
+    one, other = F.struct("a.title", "a.events"), F.struct("b.title", "b.events")
+    pairs = replaced.select("a.wiki", one.alias("a"), other.alias("b")).unionByName(
+        deleted.select("a.wiki", F.least(one, other).alias("a"), F.greatest(one, other).alias("b")))
+    # Titles also meet themselves, so their order is looked at before they are compared.
+    near = F.when(F.col("a.title") < F.col("b.title"), F.levenshtein("a.title", "b.title", 1)) == 1
+    return pairs.filter(near).distinct().select(
+        "wiki", F.col("a.title").alias("title_a"), F.col("b.title").alias("title_b"),
+        F.col("a.events").alias("events_a"), F.col("b.events").alias("events_b"))

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -75,6 +76,14 @@ def test_similar_titles_equal_a_full_comparison(spark):
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_long_titles_are_not_compared_with_themselves(spark):
+    title = "ab" * 1000
+    titles = spark.createDataFrame([("w", title), ("w", title + "c"), ("w", "x")], "wiki string, title string")
+    began = time.monotonic()
+    assert [tuple(r) for r in similar_titles(titles).collect()] == [("w", title, title + "c", 1, 1)]
+    assert time.monotonic() - began < 20
+
+
 def test_bots_without_labelled_editors(spark):
     valid = spark.createDataFrame([], "user string, type string, meta_dt timestamp, dt date, wiki string, title string, "
                                       "length_old bigint, length_new bigint, bot boolean")

@@ -148,17 +148,10 @@ def monitor_drops(spark: SparkSession, bronze_path: str, root: str, settings: Se
     emitted so far, which are stored under `root`.  Returns batch_id, staged_rows,
     valid_rows, rejected_rows, dropped_rows, emitted_rows and emitted_again.
     """
-    ids = "_event_id string, again boolean, _batch_id bigint"
+    ids = "_event_id string, _batch_id bigint"
 
     def note(batch: DataFrame, batch_id: int) -> None:
-        stored = read_if_written(spark, f"{root}/emitted", ids)
-        emitted = batch.select("_event_id")
-        if stored is None:
-            emitted = emitted.withColumn("again", F.lit(False))
-        else:
-            before = stored.filter(F.col("_batch_id") < batch_id).select("_event_id").distinct().withColumn("again", F.lit(True))
-            emitted = emitted.join(before, "_event_id", "left").select("_event_id", F.coalesce("again", F.lit(False)).alias("again"))
-        emitted.write.mode("overwrite").parquet(f"{root}/emitted/_batch_id={batch_id}")
+        batch.select("_event_id").write.mode("overwrite").parquet(f"{root}/emitted/_batch_id={batch_id}")
 
     def start() -> list[StreamingQuery]:
         staged = observed_counts(stage_events(bronze_stream(spark, bronze_path, max_files=max_files), settings), "staged")
@@ -170,9 +163,12 @@ def monitor_drops(spark: SparkSession, bronze_path: str, root: str, settings: Se
     names = [c.split()[0] for c in columns.split(", ")]
     counts = spark.createDataFrame([[row[n] for n in names] for row in run_counted(spark, start)], columns)
     stored = read_if_written(spark, f"{root}/emitted", ids)
-    emitted = (spark.createDataFrame([], ids) if stored is None else stored).groupBy(F.col("_batch_id").alias("batch_id")).agg(
-        F.count(F.lit(1)).alias("emitted_rows"), F.count_if("again").alias("emitted_again"))
-    return counts.join(emitted, "batch_id", "left").na.fill(0, ["emitted_rows", "emitted_again"])
+    # A micro-batch emits an event once; all but the event's first emission are repeats.
+    emissions = (spark.createDataFrame([], ids) if stored is None else stored).withColumnRenamed("_batch_id", "batch_id")
+    emitted = emissions.groupBy("batch_id").agg(F.count(F.lit(1)).alias("emitted_rows"))
+    first = emissions.groupBy("_event_id").agg(F.min("batch_id").alias("batch_id")).groupBy("batch_id").agg(F.count(F.lit(1)).alias("new"))
+    return (counts.join(emitted, "batch_id", "left").join(first, "batch_id", "left").na.fill(0, ["emitted_rows", "new"])
+            .withColumn("emitted_again", F.col("emitted_rows") - F.col("new")).drop("new"))
 
 
 def register_silver_tables(spark: SparkSession, valid: str, rejected: str, prefix: str = "rillet",

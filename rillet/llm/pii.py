@@ -14,20 +14,33 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, fields
+from functools import partial
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rillet.operators.topk import top_k_per_group
+from rillet.workspace import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind string, start int, end int, strict boolean>>"
 
+DEPTH = 3
+#: Each part of the examples is scored by trees that learned from the others.
+PARTS = 3
+#: Trees split between these: all numbers up to 64, then sixteen for each doubling.
+STEPS = np.concatenate([np.arange(-1, 64), *((16 + np.arange(16)) * 2**k for k in range(2, 28))])
+MOST_FEATURES = 16
+UNIT = 2.0**20
+#: Thresholds are multiples of one in so many.
+SCORES = 10_000
+
 _DIGIT = re.compile(r"[0-9]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -114,12 +127,12 @@ def span_features(text: str, span: Span) -> list[float]:
     own, before, after = text[span.start:span.end], text[max(0, span.start - 24):span.start], text[span.end:span.end + 12]
     if span.kind == "email":
         local, domain = _AT.split(own, maxsplit=1)
-        return [KINDS.index(span.kind), len(local), float(re.split(r"[\W_]+", domain.rstrip(")]"))[-1].isalpha()),
+        return [len(local), float(re.split(r"[\W_]+", domain.rstrip(")]"))[-1].isalpha()),
                 len(re.findall(r"\w\.\s", domain)), float(bool(_NEAR.search(before))), float(after[:1].isspace() or not after)]
     digits = "".join(_DIGIT.findall(own))
     groups = re.findall(r"\w+", own)
     return [
-        KINDS.index(span.kind), len(own), len(digits), len(groups), max(map(len, groups), default=0),
+        len(own), len(digits), len(groups), max(map(len, groups), default=0),
         min(map(len, groups), default=0), len(set(re.findall(r"[^\w]", own))), own.count("."), own.count(" "),
         float(span.kind == "card" and _luhn(digits)), max((int(g) for g in groups if g.isdecimal() and len(g) < 5), default=-1),
         len(groups[-1]) if groups else 0, float(bool(_NEAR.search(before))), float(before[-1:].isspace() or not before),
@@ -129,59 +142,152 @@ def span_features(text: str, span: Span) -> list[float]:
 
 @dataclass
 class Trees:
-    """Regression trees on the logistic loss, each a list of (feature, border, left, right) or a value."""
-    start: float = 0.0
-    trees: list[list] = field(default_factory=list)
+    """Regression trees on the logistic loss, one a row.
+
+    Node k leads to node 2k up to its border of a feature and to node 2k + 1 above.
+    Nodes that do not split lead to 2k always.
+    """
+    feature: np.ndarray
+    border: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def unsplit(cls, trees: int) -> Trees:
+        return cls(np.zeros((trees, 2**DEPTH), int), np.full((trees, 2**DEPTH), np.inf), np.zeros((trees, 2 * 2**DEPTH)))
+
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        first = np.arange(len(self.feature)) * 2**DEPTH
+        row = np.arange(len(rows))[:, None] * rows.shape[1]
+        node = np.ones((len(rows), len(first)), int)
+        for _ in range(DEPTH):
+            at = first + node
+            node = 2 * node + (rows.take(row + self.feature.take(at)) > self.border.take(at))
+        return node
 
     def raw(self, rows: np.ndarray) -> np.ndarray:
-        return self.start + sum((_leaf_values(tree, rows) for tree in self.trees), np.zeros(len(rows)))
+        return self.value.take(np.arange(len(self.value)) * 2 * 2**DEPTH + self.leaves(rows)).sum(axis=1)
 
     def chance(self, rows: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.raw(rows)))
+        return _chance(self.raw(rows))
 
 
-def _leaf_values(tree: list, rows: np.ndarray) -> np.ndarray:
-    if len(tree) == 1:
-        return np.full(len(rows), tree[0])
-    feature, border, left, right = tree
-    below = rows[:, feature] <= border
-    out = np.empty(len(rows))
-    out[below], out[~below] = _leaf_values(left, rows[below]), _leaf_values(right, rows[~below])
-    return out
+def _chance(raw: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-raw))
+
+
+class Examples(NamedTuple):
+    """Different examples of one kind, by position in KINDS.
+
+    They have the steps of their features, a part, the number of wrong and right
+    ones, and what the trees of each model say so far.
+    """
+    kind: int
+    steps: np.ndarray
+    part: np.ndarray
+    n: np.ndarray
+    raw: np.ndarray
+
+
+def _blocks(examples: Iterator[tuple[Row, int]]) -> Iterator[Examples]:
+    """Numbered examples as arrays; parts are dealt in turn."""
+    for kind, own in groupby(examples, lambda e: e[0].kind):
+        while block := list(islice(own, 20_000)):
+            steps = np.searchsorted(STEPS, np.array([e.features for e, _ in block]), side="right") - 1
+            yield Examples(KINDS.index(kind), steps.astype(np.int16), np.array([k % PARTS for _, k in block]),
+                           np.array([(e.wrong, e.right) for e, _ in block], float), np.zeros((len(block), PARTS + 1)))
+
+
+def _by_key(keys: np.ndarray, *values: np.ndarray) -> np.ndarray:
+    """Different keys in order, and the sums of each one's values."""
+    found, at = np.unique(keys, return_inverse=True)
+    return np.stack([found, *(np.bincount(at, v) for v in values)])
+
+
+def _add(blocks: RDD, sums: Callable[[Examples], np.ndarray]) -> np.ndarray:
+    """Sums by key over all examples."""
+    return blocks.map(sums).reduce(lambda a, b: _by_key(*np.hstack([a, b])))
 
 
-def _grow(rows: np.ndarray, slope: np.ndarray, bend: np.ndarray, depth: int, rate: float) -> list:
-    """Split where it lowers the loss most; a leaf takes a shortened Newton step."""
+def _split(node: np.ndarray, rate: float) -> tuple[int, float, float, float]:
+    """Feature and border that lower the loss most, and the shortened Newton steps of both sides.
+
+    `node` has the slope and bend of the loss by feature and step.
+    """
     def gain(s: np.ndarray | float, b: np.ndarray | float):
         return s * s / (b + 1.0)
 
-    best, split = 1e-6, None
-    if depth and len(rows) > 1:
-        for feature in range(rows.shape[1]):
-            order = np.argsort(rows[:, feature], kind="stable")
-            values, s, b = rows[order, feature], np.cumsum(slope[order]), np.cumsum(bend[order])
-            cut = np.flatnonzero(values[1:] > values[:-1])
-            if len(cut):
-                won = gain(s[cut], b[cut]) + gain(s[-1] - s[cut], b[-1] - b[cut]) - gain(s[-1], b[-1])
-                k = int(won.argmax())
-                if won[k] > best:
-                    best, split = won[k], (feature, (values[cut[k]] + values[cut[k] + 1]) / 2)
-    if split is None:
-        return [rate * float(slope.sum() / (bend.sum() + 1.0))]
-    below = rows[:, split[0]] <= split[1]
-    return [*split, *(_grow(rows[side], slope[side], bend[side], depth - 1, rate) for side in (below, ~below))]
-
-
-def boost(rows: np.ndarray, right: np.ndarray, weight: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3) -> Trees:
-    """Gradient boosting: each tree fits what the ones before leave unexplained."""
-    share = min(max(float(np.average(right, weights=weight)), 1e-3), 1 - 1e-3)
-    model = Trees(float(np.log(share / (1 - share))))
-    raw = np.full(len(rows), model.start)
+    feature, step = np.divmod(node[0].astype(int), len(STEPS))
+    slope, bend = node[1:, feature == 0].sum(axis=1)
+    below = np.cumsum(node[1:], axis=1) - feature * np.array([[slope], [bend]])  # every feature has the same total
+    won = gain(*below) + gain(slope - below[0], bend - below[1]) - gain(slope, bend)
+    won[np.append(feature[1:] != feature[:-1], True)] = 0
+    k = int(won.argmax())
+    if won[k] <= 1e-6:
+        return 0, np.inf, rate * slope / (bend + 1.0), 0.0
+    (s, b), border = below[:, k], (STEPS[step[k] + 1] - 1 + STEPS[step[k + 1]]) / 2
+    return int(feature[k]), border, rate * s / (b + 1.0), rate * (slope - s) / (bend - b + 1.0)
+
+
+Models = dict[tuple[int, int], Trees]  # by kind and the part that is left out
+
+
+def _slopes(block: Examples, weights: dict[tuple[int, int], np.ndarray], grown: Models, level: int) -> np.ndarray:
+    """Slope and bend of the loss by model, node, feature and step."""
+    rows, width = STEPS[block.steps], block.steps.shape[1]
+    out = [np.empty((3, 0))]
+    for at, (kind, part) in enumerate(grown):
+        used = block.part != part
+        if kind != block.kind or not used.any():
+            continue
+        chance = _chance(block.raw[used, part])
+        wrong, right = (block.n[used] * weights[kind, part]).T
+        # Whole numbers, so that sums do not depend on their order.
+        slope = np.rint((right * (1 - chance) - wrong * chance) * UNIT)
+        bend = np.rint((right + wrong) * chance * (1 - chance) * UNIT)
+        node = grown[kind, part].leaves(rows[used]) >> (DEPTH - level)
+        keys = ((node * MOST_FEATURES + np.arange(width)) * len(STEPS) + block.steps[used]).ravel()
+        found = np.flatnonzero(np.bincount(keys))
+        out.append(np.stack([found + at * 2**DEPTH * MOST_FEATURES * len(STEPS),
+                             *(np.bincount(keys, np.repeat(v, width))[found] for v in (slope, bend))]))
+    return np.hstack(out)
+
+
+def _with_trees(block: Examples, grown: Models) -> Examples:
+    rows, raw = STEPS[block.steps], block.raw.copy()
+    for (kind, part), tree in grown.items():
+        if kind == block.kind:
+            raw[:, part] += tree.raw(rows)
+    return block._replace(raw=raw)
+
+
+def boost(blocks: RDD, weights: dict[tuple[int, int], np.ndarray], trees: int = 40, rate: float = 0.3) -> tuple[Models, RDD]:
+    """Gradient boosting: each tree fits what the ones before leave unexplained.
+
+    `weights` has those of wrong and right examples for each model.  All models
+    grow together, a level with each pass over the examples.  Also returns the
+    examples with what the models say.
+    """
+    models: dict[tuple[int, int], list[Trees]] = {name: [] for name in weights}
+    names, before = list(models), None
     for _ in range(trees):
-        chance = 1 / (1 + np.exp(-raw))
-        model.trees.append(_grow(rows, weight * (right - chance), weight * chance * (1 - chance), depth, rate))
-        raw += _leaf_values(model.trees[-1], rows)
-    return model
+        grown = {name: Trees.unsplit(1) for name in names}
+        for level in range(DEPTH):
+            sums = _add(blocks, partial(_slopes, weights=weights, grown=grown, level=level))
+            sums[1:] /= UNIT
+            place, sums[0] = np.divmod(sums[0], MOST_FEATURES * len(STEPS))
+            for node in np.split(np.vstack([place, sums]), np.flatnonzero(np.diff(place)) + 1, axis=1):
+                at, k = divmod(int(node[0, 0]), 2**DEPTH)
+                tree = grown[names[at]]
+                tree.feature[0, k], tree.border[0, k], *values = _split(node[1:], rate)
+                if level == DEPTH - 1:
+                    tree.value[0, 2 * k:2 * k + 2] = values
+            if before:
+                before.unpersist()
+        for name in names:
+            models[name].append(grown[name])
+        before, blocks = blocks, blocks.map(partial(_with_trees, grown=grown)).persist(StorageLevel.MEMORY_AND_DISK)
+    return {name: Trees(*(np.vstack([getattr(t, f.name) for t in own]) for f in fields(Trees)))
+            for name, own in models.items()}, blocks
 
 
 @dataclass
@@ -223,63 +329,77 @@ def _told(text: str | None) -> list[tuple[str, bool, list[float]]]:
     return rows + [("email", False, span_features(text, s)) for s in runs]
 
 
-def _fit(rows: np.ndarray, right: np.ndarray, n: np.ndarray) -> Trees:
-    """Trees for which right and wrong examples weigh the same in total."""
-    sums = np.where(right == 1, n[right == 1].sum(), n[right == 0].sum())
-    return boost(rows, right, n / sums * len(rows) / 2)
-
-
-def _calibrate(rows: np.ndarray, right: np.ndarray, n: np.ndarray, precision: float) -> float | None:
-    """Lowest score from which held-out examples were right often enough; each third is scored by trees of the others."""
-    part = np.unique(rows, axis=0, return_index=True, return_inverse=True)
-    part = np.argsort(np.argsort(part[1]))[part[2].ravel()] % 3
-    chances = np.zeros(len(rows))
-    for k in range(3):
-        if 0 < right[part != k].sum() < (part != k).sum():
-            chances[part == k] = _fit(rows[part != k], right[part != k], n[part != k]).chance(rows[part == k])
-    order = np.argsort(-chances, kind="stable")
-    share = np.cumsum((right * n)[order]) / np.cumsum(n[order])
-    last = np.append(np.diff(chances[order]) != 0, True)  # equal scores are taken together
-    enough = np.flatnonzero((share >= precision) & last & (chances[order] > 0))
-    return max(0.5, float(chances[order][enough[-1]])) if len(enough) else None
+def _thresholds(blocks: RDD, models: Models, further: set[str], precision: float) -> dict[str, float]:
+    """Lowest score of each kind from which held-out examples were right often enough; each part is scored by trees of the others."""
+    there = [[part for part in range(PARTS) if (kind, part) in models] for kind in range(len(KINDS))]
+
+    def scores(block: Examples) -> np.ndarray:
+        chance = _chance(block.raw[np.arange(len(block.part)), block.part])
+        chance[~np.isin(block.part, there[block.kind])] = 0
+        return _by_key(block.kind * SCORES + np.minimum(chance * SCORES, SCORES - 1).astype(int), *block.n.T)
+
+    place, wrong, right = _add(blocks, scores)[:, ::-1]
+    out = {}
+    for k, kind in enumerate(KINDS):
+        own = place // SCORES == k
+        score, n_wrong, n_right = place[own] % SCORES, np.cumsum(wrong[own]), np.cumsum(right[own])
+        if (k, PARTS) in models:
+            if kind in further:  # not proposals, so their number says nothing of how often one is wrong
+                n_wrong *= n_right[-1] / n_wrong[-1]
+            enough = score[(n_right >= precision * (n_right + n_wrong)) & (score > 0)]
+            if len(enough):
+                out[kind] = max(0.5, float(enough[-1]) / SCORES)
+    return out
 
 
-def learn_spans(docs: DataFrame, examples: int = 20_000, precision: float = 0.98) -> SpanModel:
+def learn_spans(docs: DataFrame, precision: float = 0.98) -> SpanModel:
     """Fit trees for each kind on all its right and wrong examples, counted by their features.
 
-    Of more than `examples` different ones of a kind, right or wrong, the most
-    frequent are taken.  A kind's threshold is such that at least `precision` of
-    the held-out proposals above were right.  A kind of number without wrong
-    examples is told from the other kinds.  Where no threshold does, or without
-    right examples, a kind gets no spans beyond the strict ones.
+    Right and wrong examples weigh the same in total.  A kind's threshold is such
+    that at least `precision` of the held-out proposals above were right.  A kind
+    of number without wrong examples is told from the other kinds.  Where no
+    threshold does, or without right examples, a kind gets no spans beyond the
+    strict ones.
     """
     @F.pandas_udf("array<struct<kind string, right boolean, features array<double>>>")
     def told(texts: pd.Series) -> pd.Series:
         return texts.map(_told, na_action=None)
 
-    counted = docs.select(F.inline(told("text"))).groupBy("kind", "right", "features").agg(F.count(F.lit(1)).alias("n"))
-    order = [F.desc("n"), F.xxhash64("features"), F.asc("features")]
-    table = (top_k_per_group(counted, ["kind", "right"], order, examples, "place")
-             .orderBy(F.desc("right"), "place").toPandas())
-    trees, thresholds = {}, {}
-    for kind in KINDS:
-        own = table[table["kind"] == kind]
-        found, wrong = own[own["right"]], own[~own["right"]]
-        further = kind == "email" or wrong.empty
-        if wrong.empty and kind != "email":
-            wrong = table[table["right"] & ~table["kind"].isin([kind, "email"])].assign(right=False)
-        if found.empty or wrong.empty:
-            continue
-        features = np.array([*found["features"], *wrong["features"]])
-        features[:, 0] = KINDS.index(kind)
-        right = np.repeat([1.0, 0.0], [len(found), len(wrong)])
-        n = np.concatenate([found["n"], wrong["n"]]).astype(float)
-        if further:  # not proposals, so their number says nothing of how often one is wrong
-            n[len(found):] *= found["n"].sum() / wrong["n"].sum()
-        threshold = _calibrate(features, right, n, precision)
-        if threshold is not None:
-            trees[kind], thresholds[kind] = _fit(features, right, n), threshold
-    return SpanModel(trees, thresholds) if trees else SpanModel()
+    counted = materialize(docs.select(F.inline(told("text"))).groupBy("kind", "right", "features").agg(F.count(F.lit(1)).alias("n")))
+    there = {(r.kind, r.right) for r in counted.select("kind", "right").distinct().collect()}
+    others = {kind for kind in KINDS[1:] if (kind, False) not in there}
+    examples = counted
+    for kind in others:
+        examples = examples.unionByName(counted.filter(F.col("right") & ~F.col("kind").isin(kind, "email"))
+                                        .withColumns({"kind": F.lit(kind), "right": F.lit(False)}))
+    examples = examples.groupBy("kind", "features").agg(
+        *(F.sum(F.when(F.col("right") == right, F.col("n")).otherwise(0)).alias(name)
+          for name, right in (("wrong", False), ("right", True))))
+    # Right ones first, so that each part gets its share of them.
+    blocks = (examples.orderBy("kind", F.col("right") == 0, "features").rdd.zipWithIndex()
+              .coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapPartitions(_blocks)
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    weights = _weights(blocks) if there else {}
+    if not weights:
+        return SpanModel()
+    models, scored = boost(blocks, weights)
+    thresholds = _thresholds(scored, models, {"email", *others}, precision)
+    scored.unpersist()
+    return SpanModel({kind: models[KINDS.index(kind), PARTS] for kind in thresholds}, thresholds) if thresholds else SpanModel()
+
+
+def _weights(blocks: RDD) -> dict[tuple[int, int], np.ndarray]:
+    """Weights of wrong and right examples for a model without each part, and one of all parts, where there are both."""
+    kind_part, *sums = _add(blocks, lambda b: _by_key(b.kind * PARTS + b.part, *(b.n > 0).T, *b.n.T))
+    different, n = np.array(sums[:2]), np.array(sums[2:])
+    out = {}
+    for kind in range(len(KINDS)):
+        for part in range(PARTS + 1):
+            used = (kind_part // PARTS == kind) & (kind_part % PARTS != part)
+            total = n[:, used].sum(axis=1)
+            if total.all():
+                out[kind, part] = different[:, used].sum() / 2 / total
+    return out
 
 
 def find_spans(text: Column, model: SpanModel) -> Column:

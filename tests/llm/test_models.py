@@ -1,5 +1,6 @@
 """Classifiers by their accuracy on held-out, made-up text, and personal data by plain patterns."""
 
+import random
 import re
 import time
 
@@ -118,5 +119,26 @@ def test_frequent_formats_leave_room_for_rare_kinds(spark):
     # Invented numbers: very many cards in 30 formats, few phone numbers.
     cards = [f"4111 1111 {5000 + 7 * k} 111{c}" for k in range(30) for c in range(10)]
     few = [(f"{'call' if k % 2 else 'or'} +1 (212) 555-{1000 + 37 * k} or 12{k % 10} 555 {100 + k}",) for k in range(30)]
-    model = pii.learn_spans(spark.createDataFrame([(c,) for c in cards * 20] + few, "text string"), examples=40)
+    model = pii.learn_spans(spark.createDataFrame([(c,) for c in cards * 20] + few, "text string"))
     assert "phone" in model.thresholds
+
+
+def test_rare_examples_count_beside_very_many_frequent_ones(spark):
+    # Invented numbers: cards, as many formats with a wrong check digit, and a few numbers that are only too short.
+    rng = random.Random(5)
+
+    def number(digits, right):
+        while True:
+            lengths = [rng.randint(3, 6), *(rng.randint(2, 6) for _ in range(rng.randint(2, 5)))]
+            groups = ["".join(rng.choices("0123456789", k=k)) for k in lengths]
+            if sum(lengths) in digits and pii._luhn("".join(groups)) == right:
+                return " ".join(groups)
+
+    frequent = [number(range(14, 20), False) for _ in range(24_000)]
+    assert len({tuple(pii.span_features(n, pii.Span(0, len(n), "card"))) for n in frequent}) > 20_000
+    rare = [number(range(9, 13), True) for _ in range(900)]
+    cards = [number(range(14, 20), True) for _ in range(900)]
+    texts = [(", ".join(part),) for numbers in (frequent * 2, rare, cards) for part in (numbers[k::60] for k in range(60))]
+    model = pii.learn_spans(spark.createDataFrame(texts, "text string"))
+    assert "card" in model.thresholds
+    assert not [n for n in rare if any(s[0] == "card" for s in model.spans(n))]

@@ -7,6 +7,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rillet.llm import language, pii, quality
 from tests.llm.conftest import made_text
 
@@ -139,6 +140,10 @@ def test_rare_examples_count_beside_very_many_frequent_ones(spark):
     rare = [number(range(9, 13), True) for _ in range(900)]
     cards = [number(range(14, 20), True) for _ in range(900)]
     texts = [(", ".join(part),) for numbers in (frequent * 2, rare, cards) for part in (numbers[k::60] for k in range(60))]
-    model = pii.learn_spans(spark.createDataFrame(texts, "text string"))
+    docs = spark.createDataFrame(texts, "text string")
+    model = pii.learn_spans(docs)
     assert "card" in model.thresholds
     assert not [n for n in rare if any(s[0] == "card" for s in model.spans(n))]
+    redacted = [r.text for r in corpus_pipeline.redact_personal_data(spark, docs, "").collect()]
+    assert not [text for text in redacted[60:120] if "[CARD]" in text]  # those of the rare numbers
+    assert all("[CARD]" in text for text in redacted[120:])

@@ -11,6 +11,7 @@ how often a suffix occurs; a shorter phrase occurs as often as its leaves togeth
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,10 @@ SUFFIXES_PER_TASK = 10_000_000
 PARTS_PER_TASK = 8
 #: Bytes of text whose suffixes are counted together before they are sent.
 BYTES_AT_ONCE = 16_000_000
+#: Words that are numbered together: with two more after them, three of their numbers fit in 64 bits.
+WORDS_AT_ONCE = 2_600_000
+#: Counted suffixes that are spelled out and sent together.
+ROWS_AT_ONCE = 100_000
 
 # Texts are UTF-8, where these bytes only ever stand for these characters.
 _FOLDED = bytes(0x0A if chr(b) in BREAKS else 0x20 if b == 0x09 else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
@@ -43,20 +48,48 @@ def _folded(texts: pa.Array) -> pa.Array:
     return pa.StringArray.from_buffers(len(texts), ends, data, offset=texts.offset)
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of folded texts, and the number of each one's piece."""
+    pieces = pc.split_pattern(pc.list_flatten(pc.split_pattern(texts, "\n")), " ")
+    words = pc.list_flatten(pieces)
+    there = pc.greater(pc.binary_length(words), 0)
+    return words.filter(there), pc.list_parent_indices(pieces).filter(there).to_numpy()
+
+
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
-    """Language, different words, and for each word in the text its number there and its piece's."""
+    """Language, different words, and for each word in the text its number there and its piece's.
+
+    Beyond WORDS_AT_ONCE there are up to two words more, with which the next ones begin.
+    """
     for batch in batches:
         texts, langs = _folded(batch.column("text")), batch.column("lang").dictionary_encode()
         for code, lang in enumerate(langs.dictionary.to_pylist()):
             own = texts.filter(pc.equal(langs.indices, code))
             for part in runs(pc.binary_length(own).to_pylist(), BYTES_AT_ONCE):
-                pieces = pc.split_pattern(pc.list_flatten(pc.split_pattern(own[part], "\n")), " ")
-                words = pc.list_flatten(pieces)
-                there = pc.greater(pc.binary_length(words), 0)
-                words = words.filter(there).dictionary_encode()
-                if len(words):
-                    yield (lang, words.dictionary, words.indices.to_numpy().astype("i8"),
-                           pc.list_parent_indices(pieces).filter(there).to_numpy())
+                words, pieces = _split(own[part])
+                for begin in range(0, len(words), WORDS_AT_ONCE):
+                    now = slice(begin, begin + WORDS_AT_ONCE + 2)
+                    coded = words[now].dictionary_encode()
+                    yield lang, coded.dictionary, coded.indices.to_numpy().view("u4"), pieces[now]
+
+
+def _count_suffixes(codes: np.ndarray, pieces: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different suffixes of two words and more, and how often each occurs.
+
+    A suffix is one number, with its three words as digits to the base `end` + 1;
+    the last is `end` where the piece has no third word.
+    """
+    size, goes_on = np.uint64(end + 1), pieces[1:] == pieces[:-1]
+    third = np.full(len(goes_on), end, "u4")
+    np.copyto(third[:-1], codes[2:], where=goes_on[1:])
+    found = codes[:-1] * size
+    found += codes[1:]
+    found *= size
+    found += third
+    found = found[:WORDS_AT_ONCE][goes_on[:WORDS_AT_ONCE]]
+    found.sort()
+    begins = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+    return found[begins], np.diff(begins, append=len(found))
 
 
 def _batch(lang: str, **columns) -> pa.RecordBatch:
@@ -68,30 +101,23 @@ def count_words(docs: DataFrame) -> DataFrame:
     """lang, phrase and n: how often each single word occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, codes, _ in _words(batches):
-            yield _batch(lang, phrase=words, n=np.bincount(codes, minlength=len(words)))
+            yield _batch(lang, phrase=words, n=np.bincount(codes[:WORDS_AT_ONCE], minlength=len(words)))
 
     return docs.mapInArrow(count, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _suffixes(docs: DataFrame, frequent: dict[str, list[str]]) -> DataFrame:
+def _suffixes(batches: Iterator[pa.RecordBatch], frequent: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
     """Suffixes of two words and more: the first two as `pair`, the `third` (empty at the end of a piece), their count, and how many words name the task."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, codes, pieces in _words(batches):
-            first = np.flatnonzero(pieces[1:] == pieces[:-1])
-            goes_on = np.append(pieces[2:] == pieces[:-2], False)[first]
-            third = np.where(goes_on, codes[np.minimum(first + 2, len(codes) - 1)], len(words))
-            size = len(words) + 1
-            pairs, pair_of = np.unique(codes[first] * size + codes[first + 1], return_inverse=True)
-            found, n = np.unique(pair_of * size + third, return_counts=True)
-            often = pc.is_in(words, pa.array(frequent.get(lang, []), pa.string())).to_numpy(zero_copy_only=False)
-            a, b = pairs // size, pairs % size
-            names = pc.binary_join_element_wise(words.take(pa.array(a)), words.take(pa.array(b)), " ")
-            named_by = (1 + often[a] + (often[a] & often[b])).astype("i1")
-            ends = pa.concat_arrays([words, pa.array([""])])
-            yield _batch(lang, pair=names.take(pa.array(found // size)), third=ends.take(pa.array(found % size)), n=n,
-                         named_by=named_by[found // size])
-
-    return docs.mapInArrow(cut, "lang string, pair string, third string, n bigint, named_by tinyint")
+    for lang, words, codes, pieces in _words(batches):
+        found, n = _count_suffixes(codes, pieces, len(words))
+        often = pc.is_in(words, pa.array(frequent.get(lang, []), pa.string())).to_numpy(zero_copy_only=False)
+        ends = pa.concat_arrays([words, pa.array([""])])
+        for at in range(0, len(found), ROWS_AT_ONCE):
+            pair, third = np.divmod(found[at:at + ROWS_AT_ONCE], np.uint64(len(ends)))
+            a, b = np.divmod(pair, np.uint64(len(ends)))
+            yield _batch(lang, pair=pc.binary_join_element_wise(words.take(pa.array(a)), words.take(pa.array(b)), " "),
+                         third=ends.take(pa.array(third)), n=n[at:at + ROWS_AT_ONCE],
+                         named_by=(1 + often[a] + (often[a] & often[b])).astype("i1"))
 
 
 class _Level:
@@ -155,7 +181,8 @@ def count_phrases(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
 
     name = (F.when(F.col("named_by") == 1, F.substring_index("pair", " ", 1)).when(F.col("named_by") == 2, F.col("pair"))
             .otherwise(F.concat_ws(" ", "pair", "third")))
-    subtrees = (_suffixes(docs, frequent).repartition(tasks, "lang", name)
+    suffixes = docs.mapInArrow(partial(_suffixes, frequent=frequent), "lang string, pair string, third string, n bigint, named_by tinyint")
+    subtrees = (suffixes.repartition(tasks, "lang", name)
                 .sortWithinPartitions("pair", "lang", "third").mapInArrow(build, "lang string, phrase string, n bigint"))
     return subtrees.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
 

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rillet.llm import clustering, jobs, phrases, tokens
@@ -61,6 +62,21 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, tasks, rows_at_once):
     assert phrases.find_phrases(docs.limit(0)).count() == 0
 
 
+def test_suffixes_are_sent_in_small_parts(monkeypatch):
+    monkeypatch.setattr(phrases, "WORDS_AT_ONCE", 7, raising=False)
+    monkeypatch.setattr(phrases, "ROWS_AT_ONCE", 5, raising=False)
+    words = [f"w{k * k % 11}" for k in range(60)]  # made-up words, with a break after each tenth
+    pieces = [words[k:k + 10] for k in range(0, 60, 10)]
+    docs = pa.RecordBatch.from_pydict({"text": [". ".join(map(" ".join, pieces))], "lang": ["en"]})
+    sent = list(phrases._suffixes(iter([docs]), {"en": ["w1"]}))
+    assert max(map(len, sent)) <= 5
+    found = Counter()
+    for row in pa.Table.from_batches(sent).to_pylist():
+        found[row["pair"], row["third"]] += row["n"]
+        assert row["named_by"] == 1 + row["pair"].startswith("w1 ") + (row["pair"] == "w1 w1")
+    assert found == Counter((f"{a} {b}", c) for piece in pieces for a, b, c in zip(piece, piece[1:], [*piece[2:], ""]))
+
+
 def test_byte_tokens_equal_the_tokenizer():
     own = tokens.ByteTokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     assert own.width == 2

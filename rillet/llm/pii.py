@@ -12,18 +12,20 @@ enough; below it, a proposal is dropped.
 
 from __future__ import annotations
 
+import pickle
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, fields
-from functools import partial
-from itertools import groupby, islice
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.workspace import materialize
@@ -178,23 +180,31 @@ def _chance(raw: np.ndarray) -> np.ndarray:
 class Examples(NamedTuple):
     """Different examples of one kind, by position in KINDS.
 
-    They have the steps of their features, a part, the number of wrong and right
-    ones, and what the trees of each model say so far.
+    They have the steps of their features, a part, and the number of wrong and right ones.
     """
     kind: int
     steps: np.ndarray
     part: np.ndarray
     n: np.ndarray
-    raw: np.ndarray
 
 
-def _blocks(examples: Iterator[tuple[Row, int]]) -> Iterator[Examples]:
-    """Numbered examples as arrays; parts are dealt in turn."""
-    for kind, own in groupby(examples, lambda e: e[0].kind):
-        while block := list(islice(own, 20_000)):
-            steps = np.searchsorted(STEPS, np.array([e.features for e, _ in block]), side="right") - 1
-            yield Examples(KINDS.index(kind), steps.astype(np.int16), np.array([k % PARTS for _, k in block]),
-                           np.array([(e.wrong, e.right) for e, _ in block], float), np.zeros((len(block), PARTS + 1)))
+def _dealt(examples: DataFrame) -> DataFrame:
+    """Examples with a `part`, dealt in turn over their order."""
+    # The upper bits of a place are a partition's number, and the lower 33 count its rows.
+    partition, row = F.shiftright("place", 33).cast("int"), F.col("place").bitwiseAND((1 << 33) - 1)
+    sizes = dict(examples.groupBy(partition).count().collect())
+    firsts = np.cumsum([0, *(sizes.get(k, 0) for k in range(max(sizes, default=0)))])
+    return examples.withColumn("part", (row + F.get(F.lit([int(k) for k in firsts % PARTS]), partition)) % PARTS)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Examples]:
+    for batch in batches:
+        for kind, name in enumerate(KINDS):
+            own = batch.filter(pc.equal(batch["kind"], name))
+            if len(own):
+                features = pc.list_flatten(own["features"]).to_numpy(zero_copy_only=False).reshape(len(own), -1)
+                yield Examples(kind, np.searchsorted(STEPS, features, side="right") - 1, own["part"].to_numpy(),
+                               np.stack([own[n].to_numpy() for n in ("wrong", "right")], axis=1).astype(float))
 
 
 def _by_key(keys: np.ndarray, *values: np.ndarray) -> np.ndarray:
@@ -203,9 +213,18 @@ def _by_key(keys: np.ndarray, *values: np.ndarray) -> np.ndarray:
     return np.stack([found, *(np.bincount(at, v) for v in values)])
 
 
-def _add(blocks: RDD, sums: Callable[[Examples], np.ndarray]) -> np.ndarray:
+def _both(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return _by_key(*np.hstack([a, b]))
+
+
+def _add(examples: DataFrame, sums: Callable[[Examples], np.ndarray]) -> np.ndarray:
     """Sums by key over all examples."""
-    return blocks.map(sums).reduce(lambda a, b: _by_key(*np.hstack([a, b])))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = map(sums, _blocks(batches))
+        for first in parts:
+            yield pa.RecordBatch.from_pydict({"sums": [pickle.dumps(reduce(_both, parts, first))]})
+
+    return reduce(_both, (pickle.loads(r.sums) for r in examples.mapInArrow(add, "sums binary").collect()))
 
 
 def _split(node: np.ndarray, rate: float) -> tuple[int, float, float, float]:
@@ -231,15 +250,15 @@ def _split(node: np.ndarray, rate: float) -> tuple[int, float, float, float]:
 Models = dict[tuple[int, int], Trees]  # by kind and the part that is left out
 
 
-def _slopes(block: Examples, weights: dict[tuple[int, int], np.ndarray], grown: Models, level: int) -> np.ndarray:
-    """Slope and bend of the loss by model, node, feature and step."""
+def _slopes(block: Examples, weights: dict[tuple[int, int], np.ndarray], models: Models, grown: Models, level: int) -> np.ndarray:
+    """Slope and bend of the loss that `models` leave, by model, node of the tree that grows, feature and step."""
     rows, width = STEPS[block.steps], block.steps.shape[1]
     out = [np.empty((3, 0))]
     for at, (kind, part) in enumerate(grown):
         used = block.part != part
         if kind != block.kind or not used.any():
             continue
-        chance = _chance(block.raw[used, part])
+        chance = models[kind, part].chance(rows[used])
         wrong, right = (block.n[used] * weights[kind, part]).T
         # Whole numbers, so that sums do not depend on their order.
         slope = np.rint((right * (1 - chance) - wrong * chance) * UNIT)
@@ -252,27 +271,17 @@ def _slopes(block: Examples, weights: dict[tuple[int, int], np.ndarray], grown:
     return np.hstack(out)
 
 
-def _with_trees(block: Examples, grown: Models) -> Examples:
-    rows, raw = STEPS[block.steps], block.raw.copy()
-    for (kind, part), tree in grown.items():
-        if kind == block.kind:
-            raw[:, part] += tree.raw(rows)
-    return block._replace(raw=raw)
-
-
-def boost(blocks: RDD, weights: dict[tuple[int, int], np.ndarray], trees: int = 40, rate: float = 0.3) -> tuple[Models, RDD]:
+def boost(examples: DataFrame, weights: dict[tuple[int, int], np.ndarray], trees: int = 40, rate: float = 0.3) -> Models:
     """Gradient boosting: each tree fits what the ones before leave unexplained.
 
     `weights` has those of wrong and right examples for each model.  All models
-    grow together, a level with each pass over the examples.  Also returns the
-    examples with what the models say.
+    grow together, a level with each pass over the examples.
     """
-    models: dict[tuple[int, int], list[Trees]] = {name: [] for name in weights}
-    names, before = list(models), None
+    names, models = list(weights), {name: Trees.unsplit(0) for name in weights}
     for _ in range(trees):
         grown = {name: Trees.unsplit(1) for name in names}
         for level in range(DEPTH):
-            sums = _add(blocks, partial(_slopes, weights=weights, grown=grown, level=level))
+            sums = _add(examples, partial(_slopes, weights=weights, models=models, grown=grown, level=level))
             sums[1:] /= UNIT
             place, sums[0] = np.divmod(sums[0], MOST_FEATURES * len(STEPS))
             for node in np.split(np.vstack([place, sums]), np.flatnonzero(np.diff(place)) + 1, axis=1):
@@ -281,13 +290,9 @@ def boost(blocks: RDD, weights: dict[tuple[int, int], np.ndarray], trees: int =
                 tree.feature[0, k], tree.border[0, k], *values = _split(node[1:], rate)
                 if level == DEPTH - 1:
                     tree.value[0, 2 * k:2 * k + 2] = values
-            if before:
-                before.unpersist()
-        for name in names:
-            models[name].append(grown[name])
-        before, blocks = blocks, blocks.map(partial(_with_trees, grown=grown)).persist(StorageLevel.MEMORY_AND_DISK)
-    return {name: Trees(*(np.vstack([getattr(t, f.name) for t in own]) for f in fields(Trees)))
-            for name, own in models.items()}, blocks
+        models = {name: Trees(*(np.vstack([getattr(t, f.name) for t in (models[name], grown[name])]) for f in fields(Trees)))
+                  for name in names}
+    return models
 
 
 @dataclass
@@ -329,16 +334,17 @@ def _told(text: str | None) -> list[tuple[str, bool, list[float]]]:
     return rows + [("email", False, span_features(text, s)) for s in runs]
 
 
-def _thresholds(blocks: RDD, models: Models, further: set[str], precision: float) -> dict[str, float]:
+def _thresholds(examples: DataFrame, models: Models, further: set[str], precision: float) -> dict[str, float]:
     """Lowest score of each kind from which held-out examples were right often enough; each part is scored by trees of the others."""
-    there = [[part for part in range(PARTS) if (kind, part) in models] for kind in range(len(KINDS))]
-
     def scores(block: Examples) -> np.ndarray:
-        chance = _chance(block.raw[np.arange(len(block.part)), block.part])
-        chance[~np.isin(block.part, there[block.kind])] = 0
+        chance = np.zeros(len(block.part))
+        for part in range(PARTS):
+            if (block.kind, part) in models:
+                own = block.part == part
+                chance[own] = models[block.kind, part].chance(STEPS[block.steps[own]])
         return _by_key(block.kind * SCORES + np.minimum(chance * SCORES, SCORES - 1).astype(int), *block.n.T)
 
-    place, wrong, right = _add(blocks, scores)[:, ::-1]
+    place, wrong, right = _add(examples, scores)[:, ::-1]
     out = {}
     for k, kind in enumerate(KINDS):
         own = place // SCORES == k
@@ -361,11 +367,16 @@ def learn_spans(docs: DataFrame, precision: float = 0.98) -> SpanModel:
     threshold does, or without right examples, a kind gets no spans beyond the
     strict ones.
     """
-    @F.pandas_udf("array<struct<kind string, right boolean, features array<double>>>")
-    def told(texts: pd.Series) -> pd.Series:
-        return texts.map(_told, na_action=None)
-
-    counted = materialize(docs.select(F.inline(told("text"))).groupBy("kind", "right", "features").agg(F.count(F.lit(1)).alias("n")))
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = Counter((kind, right, tuple(features)) for text in batch["text"] for kind, right, features in _told(text.as_py()))
+            if n:
+                kinds, rights, features = zip(*n)
+                yield pa.RecordBatch.from_pydict({"kind": kinds, "right": rights, "features": pa.array(features, pa.list_(pa.float64())),
+                                                  "n": list(n.values())})
+
+    counted = materialize(docs.select("text").mapInArrow(told, "kind string, right boolean, features array<double>, n bigint")
+                          .groupBy("kind", "right", "features").agg(F.sum("n").alias("n")))
     there = {(r.kind, r.right) for r in counted.select("kind", "right").distinct().collect()}
     others = {kind for kind in KINDS[1:] if (kind, False) not in there}
     examples = counted
@@ -375,22 +386,22 @@ def learn_spans(docs: DataFrame, precision: float = 0.98) -> SpanModel:
     examples = examples.groupBy("kind", "features").agg(
         *(F.sum(F.when(F.col("right") == right, F.col("n")).otherwise(0)).alias(name)
           for name, right in (("wrong", False), ("right", True))))
-    # Right ones first, so that each part gets its share of them.
-    blocks = (examples.orderBy("kind", F.col("right") == 0, "features").rdd.zipWithIndex()
-              .coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapPartitions(_blocks)
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    weights = _weights(blocks) if there else {}
-    if not weights:
+    if not there:
         return SpanModel()
-    models, scored = boost(blocks, weights)
-    thresholds = _thresholds(scored, models, {"email", *others}, precision)
-    scored.unpersist()
+    # Right ones first, so that each part gets its share of them.
+    kept = (examples.orderBy("kind", F.col("right") == 0, "features").withColumn("place", F.monotonically_increasing_id())
+            .coalesce(docs.sparkSession.sparkContext.defaultParallelism).persist())
+    examples = _dealt(kept)
+    weights = _weights(examples)
+    models = boost(examples, weights) if weights else {}
+    thresholds = _thresholds(examples, models, {"email", *others}, precision) if models else {}
+    kept.unpersist()
     return SpanModel({kind: models[KINDS.index(kind), PARTS] for kind in thresholds}, thresholds) if thresholds else SpanModel()
 
 
-def _weights(blocks: RDD) -> dict[tuple[int, int], np.ndarray]:
+def _weights(examples: DataFrame) -> dict[tuple[int, int], np.ndarray]:
     """Weights of wrong and right examples for a model without each part, and one of all parts, where there are both."""
-    kind_part, *sums = _add(blocks, lambda b: _by_key(b.kind * PARTS + b.part, *(b.n > 0).T, *b.n.T))
+    kind_part, *sums = _add(examples, lambda b: _by_key(b.kind * PARTS + b.part, *(b.n > 0).T, *b.n.T))
     different, n = np.array(sums[:2]), np.array(sums[2:])
     out = {}
     for kind in range(len(KINDS)):

@@ -63,7 +63,8 @@ _AT = re.compile(r"\s?(?:@|[\[(]at[\])])\s?|\s", re.I)
 #: Words over a sentence's end and numbers after a word look like an address, but for the at sign and a domain.
 _NO_ADDRESS = (re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+\s[\w-]{1,63}+\.\s[\w-]{1,63}"),
                re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+\s[0-9]{1,63}+(?:\.[0-9]{1,63}+){1,4}(?!\w)"))
-_NEAR = re.compile(r"mail|phone|tel|call|fax|card|visa|address|server|host|contact|mobil|\bip\b", re.I)
+_NEAR = ("mail", "phone", "tel", "call", "fax", "card", "visa", "address", "server", "host", "contact", "mobil")
+_IP, _APART, _SENTENCE_END = re.compile(r"\bip\b"), re.compile(r"[\W_]+"), re.compile(r"\w\.\s")
 
 
 class Span(NamedTuple):
@@ -124,20 +125,26 @@ def proposals(text: str) -> list[Span]:
     return found
 
 
+def _announced(before: str) -> bool:
+    """Whether a word before a proposal says what follows."""
+    before = before.lower()
+    return any(word in before for word in _NEAR) or "ip" in before and bool(_IP.search(before))
+
+
 def span_features(text: str, span: Span) -> list[float]:
     """Format and surroundings of a proposal, without what only the strict format has."""
     own, before, after = text[span.start:span.end], text[max(0, span.start - 24):span.start], text[span.end:span.end + 12]
     if span.kind == "email":
         local, domain = _AT.split(own, maxsplit=1)
-        return [len(local), float(re.split(r"[\W_]+", domain.rstrip(")]"))[-1].isalpha()),
-                len(re.findall(r"\w\.\s", domain)), float(bool(_NEAR.search(before))), float(after[:1].isspace() or not after)]
+        return [len(local), float(_APART.split(domain.rstrip(")]"))[-1].isalpha()),
+                len(_SENTENCE_END.findall(domain)), float(_announced(before)), float(after[:1].isspace() or not after)]
     digits = "".join(_DIGIT.findall(own))
     groups = re.findall(r"\w+", own)
     return [
         len(own), len(digits), len(groups), max(map(len, groups), default=0),
         min(map(len, groups), default=0), len(set(re.findall(r"[^\w]", own))), own.count("."), own.count(" "),
         float(span.kind == "card" and _luhn(digits)), max((int(g) for g in groups if g.isdecimal() and len(g) < 5), default=-1),
-        len(groups[-1]) if groups else 0, float(bool(_NEAR.search(before))), float(before[-1:].isspace() or not before),
+        len(groups[-1]) if groups else 0, float(_announced(before)), float(before[-1:].isspace() or not before),
         float(after[:1].isspace() or not after), float(before[-2:-1].isalpha()), float(bool(_DIGIT.search(after))),
     ]
 
@@ -330,7 +337,7 @@ def _told(text: str | None) -> list[tuple[str, bool, list[float]]]:
     rows = [(s.kind, True, span_features(text, s)) for s in strict]
     rows += [(s.kind, False, span_features(text, s)) for s in proposals(text)
              if s.kind != "email" and s not in strict and ((s.start, s.end) in places or not _valid(s.kind, text[s.start:s.end]))]
-    runs = [Span(*m.span(), "email") for m in (pattern.search(text) for pattern in _NO_ADDRESS) if m]
+    runs = [Span(*m.span(), "email") for pattern in _NO_ADDRESS for m in pattern.finditer(text)]
     return rows + [("email", False, span_features(text, s)) for s in runs]
 
 

@@ -147,3 +147,10 @@ def test_rare_examples_count_beside_very_many_frequent_ones(spark):
     redacted = [r.text for r in corpus_pipeline.redact_personal_data(spark, docs, "").collect()]
     assert not [text for text in redacted[60:120] if "[CARD]" in text]  # those of the rare numbers
     assert all("[CARD]" in text for text in redacted[120:])
+
+
+def test_every_plain_run_of_a_text_is_an_example():
+    # Made-up sentences: each end of one looks like an address, and so does each number after a word.
+    text = "We saw it. Then longer words came. And nothing followed. See pages 12.5 and lines 3.75 there"
+    runs = [features[0] for kind, right, features in pii._told(text) if kind == "email" and not right]
+    assert runs == [len(word) for word in ("saw", "words", "nothing", "pages", "lines")]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -32,10 +33,8 @@ _ROWS = 1 - 2 * (np.arange(1 << DIMENSIONS)[:, None] >> np.arange(DIMENSIONS) &
 def text_vector(text: str | None) -> np.ndarray:
     """Projected counts of all runs of four bytes, scaled to length 1; zeros for shorter texts."""
     data = (text or "").encode("utf-8", "surrogatepass")
-    counts = np.zeros(len(_ROWS), np.int64)
-    for offset in range(min(4, len(data) - 3)):
-        grams = np.frombuffer(data, "<u4", (len(data) - offset) // 4, offset)
-        counts += np.bincount(grams * np.uint32(0x9E3779B1) >> np.uint32(32 - DIMENSIONS), minlength=len(_ROWS))
+    grams = np.ndarray(max(len(data) - 3, 0), "<u4", data.ljust(4), strides=(1,))  # one begins at each byte
+    counts = np.bincount(grams * np.uint32(0x9E3779B1) >> np.uint32(32 - DIMENSIONS), minlength=len(_ROWS))
     total = counts @ _ROWS
     return total / max(float(np.sqrt((total ** 2).sum())), 1.0)
 
@@ -82,7 +81,8 @@ class WordTokens:
     """Token ids of texts by a tokenizer that drops white space.
 
     No token spans a space or a line break, so each word between them is
-    tokenized once and remembered.
+    tokenized once and remembered.  Where the tokenizer only spells out letters and
+    never parts them, new words of plain letters go straight to its model.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -90,11 +90,25 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.lowers = "Lowercase" in str(self.tokenizer.normalizer)
+        self.spelling = self._spelling()
         self.memo = WordMemo(self._encoded)
 
+    def _spelling(self) -> dict[int, str] | None:
+        """How the model gets each small Latin letter; None if it may get a word of them in another way."""
+        letters = "".join(c for c in map(chr, range(ord("ɐ"))) if c.isalpha() and c == c.lower())
+        normalizer, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if not cut or normalizer and normalizer.normalize_str(letters) != letters or any(t.content.isalpha() for t in added):
+            return None
+        spelled = {ord(c): "".join(piece for piece, _ in cut.pre_tokenize_str(c)) for c in letters}
+        whole = [piece for piece, _ in cut.pre_tokenize_str(letters)]
+        return spelled if whole == [letters.translate(spelled)] else None
+
     def _encoded(self, word: str) -> bytes:
         # "The," has the ids of "the" and of ",": letters and marks are never one token.
-        stem, low = word.rstrip(".,"), word.lower()
+        stem, low = word.rstrip(punctuation), word.lower()
+        if self.spelling and word == low and word.isalpha() and max(word) < "ɐ":
+            return np.array([t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))], "<u4").tobytes()
         if self.lowers and stem.isalpha() and max(low) < "ɐ" and (stem != word or low != word):
             return self.memo[low[:len(stem)]] + (self.memo[word[len(stem):]] if stem != word else b"")
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import json
 import os
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -77,6 +78,22 @@ def test_packing_keeps_every_token(documents):
     assert packing.pack_documents(documents.limit(0), file).count() == 0
 
 
+def test_plain_words_go_straight_to_the_model(tmp_path):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = packing.WordTokens(file)
+    whole, text = tokens.tokenizer, "Große straßenfest, AÑOS élève&&& unheard\nofword"
+    expected = np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    marks = {mark: tokens.memo[mark] for mark in (",", "&&&")}
+    tokens.memo.clear()
+    tokens.memo.update(marks)
+    tokens.tokenizer = SimpleNamespace(model=whole.model)  # cannot encode
+    assert tokens(text) == expected
+    whole.add_tokens(["heard"])  # now a word of letters may hold a token that the model does not know
+    whole.save(str(tmp_path / "added.json"))
+    added = packing.WordTokens(str(tmp_path / "added.json"))
+    assert added(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes() != expected
+
+
 def test_preferences_share_their_first_turns(spark):
     # Invented turns.
     rows = [(1, c, 0, "user", "hi") for c in (True, False)] + [

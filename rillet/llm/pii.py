@@ -396,8 +396,10 @@ def learn_spans(docs: DataFrame, precision: float = 0.98) -> SpanModel:
     if not there:
         return SpanModel()
     # Right ones first, so that each part gets its share of them.
-    kept = (examples.orderBy("kind", F.col("right") == 0, "features").withColumn("place", F.monotonically_increasing_id())
-            .coalesce(docs.sparkSession.sparkContext.defaultParallelism).persist())
+    ordered = (examples.orderBy("kind", F.col("right") == 0, "features").withColumn("place", F.monotonically_increasing_id())
+               .coalesce(docs.sparkSession.sparkContext.defaultParallelism))
+    # Stored first, or the plan of each of the many passes would repeat how the examples were made.
+    kept = materialize(ordered).persist()
     examples = _dealt(kept)
     weights = _weights(examples)
     models = boost(examples, weights) if weights else {}

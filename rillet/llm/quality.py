@@ -8,7 +8,7 @@ these vectors by dual coordinate descent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -86,22 +86,28 @@ class QualityModel:
         return float(1 / (1 + np.exp(-STEEPNESS * self.margin(text_features(text)))))
 
 
-def fit_linear_svm(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int,
+def fit_linear_svm(rows: Sequence[np.ndarray], labels: np.ndarray, ratios: np.ndarray,
                    penalty: float = PENALTY, epochs: int = EPOCHS) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the hinge loss, one dual variable at a time.
 
-    Each row is its feature numbers and their values.  Classes weigh the same.
+    Each row is its feature numbers; their values are the ratios, scaled to length 1
+    when a row's turn comes, as all of them would take much more memory.  Classes
+    weigh the same.
     """
+    def values(k: np.ndarray) -> np.ndarray:
+        scaled = ratios[k]
+        return scaled / max(np.sqrt(scaled @ scaled), 1e-9)
+
     sign = np.where(labels > 0, 1.0, -1.0)
     share = np.where(labels > 0, (labels > 0).mean(), (labels <= 0).mean())
     most = penalty / (2 * np.maximum(share, 1e-9))
-    weights, bias, dual = np.zeros(size), 0.0, np.zeros(len(rows))
-    squares = [float(v @ v) + 1 for _, v in rows]
+    weights, bias, dual = np.zeros(len(ratios)), 0.0, np.zeros(len(rows))
+    squares = [float(v @ v) + 1 for v in map(values, rows)]
     order = np.random.default_rng(0)
     for _ in range(epochs):
         changed = 0.0
         for i in order.permutation(len(rows)):
-            k, v = rows[i]
+            k, v = rows[i], values(rows[i])
             slope = sign[i] * (v @ weights[k] + bias) - 1
             step = min(max(dual[i] - slope / squares[i], 0.0), most[i]) - dual[i]
             if step:
@@ -152,20 +158,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, fitted_per_class: int = FI
                         .mapInPandas(count, "feature int, bad bigint, good bigint, row binary"))
     sums = found.filter("feature >= 0").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     counts = np.full((2, FEATURES + 1), SMOOTHING)
-    table = sums.toPandas()
+    table = sums.toArrow().to_pandas()  # a Python object for each value would fill the driver's memory
     counts[:, table["feature"]] += table[["bad", "good"]].to_numpy(float).T
     shares = counts[:, :-1] / counts[:, -1:]
     ratios = np.log(shares[1] / shares[0])
     ratios[counts[:, :-1].sum(axis=0) <= 2 * SMOOTHING] = 0
-    rows = found.filter("feature < 0").select("bad", "row").toPandas().sort_values(["bad", "row"])
+    rows = found.filter("feature < 0").select("bad", "row").toArrow().to_pandas().sort_values(["bad", "row"])
     if rows["bad"].nunique() < 2:
         return QualityModel(ratios, np.zeros(FEATURES), 1.0 if rows["bad"].eq(1).any() or rows.empty else -1.0)
-    vectors = []
-    for row in rows["row"]:
-        features = np.frombuffer(row, np.int32)
-        scaled = ratios[features]
-        vectors.append((features, scaled / max(np.sqrt(scaled @ scaled), 1e-9)))
-    return QualityModel(ratios, *fit_linear_svm(vectors, rows["bad"].to_numpy(), FEATURES))
+    vectors = [np.frombuffer(row, np.int32) for row in rows["row"]]
+    return QualityModel(ratios, *fit_linear_svm(vectors, rows["bad"].to_numpy(), ratios))
 
 
 def quality_score(spark: SparkSession, text: str, model: QualityModel) -> Column:

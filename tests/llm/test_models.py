@@ -3,6 +3,7 @@
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -154,3 +155,21 @@ def test_every_plain_run_of_a_text_is_an_example():
     text = "We saw it. Then longer words came. And nothing followed. See pages 12.5 and lines 3.75 there"
     runs = [features[0] for kind, right, features in pii._told(text) if kind == "email" and not right]
     assert runs == [len(word) for word in ("saw", "words", "nothing", "pages", "lines")]
+
+
+def test_fitting_holds_no_values_of_all_rows():
+    rows, labels = [np.arange(2000, dtype=np.int32)] * 2000, np.arange(2000) % 2
+    tracemalloc.start()
+    quality.fit_linear_svm(rows, labels, np.ones(2000), epochs=1)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 4_000_000  # the values of all rows take 32 MB
+
+
+def test_passes_do_not_plan_the_examples_again(spark, monkeypatch, capsys):
+    monkeypatch.setattr(pii, "boost", lambda examples, weights: examples.explain() or {})
+    # Numbers made up for the test.
+    texts = [(f"call +49 30 1234{n:04d} or 030 1234 {n:04d} and 1234 5678 9012 {n:04d}",) for n in range(50)]
+    pii.learn_spans(spark.createDataFrame(texts, "text string"))
+    plan = capsys.readouterr().out
+    assert "InMemoryTableScan" in plan and "Aggregate" not in plan
